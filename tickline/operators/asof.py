@@ -113,15 +113,20 @@ def future_closes(
 
 def evaluate_forward(
     items: DataFrame,
-    obs: DataFrame,
+    panel: DataFrame,
     cutoff: dt.date | str,
     horizon: int = HORIZON,
 ) -> DataFrame:
     """Forward outcome of items priced at an observation of their series.
 
     ``items`` carries dataset_version, symbol, price_date and
-    reference_price; ``obs`` is an observation series (with ``obs``).  Later
-    observations are those with ``price_date < trade_date <= cutoff``.
+    reference_price; ``panel`` is a close panel.  Later observations are
+    those with ``price_date < trade_date <= cutoff``; prices after the
+    cutoff are filtered out before any window, so they can never leak in.
+
+    Every observation is annotated once, in the series window, with the
+    count of later observations up to the cutoff and the 20th of them; the
+    items then need a single equi-join on (version, symbol, price_date).
     Adds evaluation_as_of_date, future_observations_found, status
     (COMPLETED/PENDING), future_price_date, future_close_price and
     forward_return (from the stored reference price).
@@ -129,36 +134,22 @@ def evaluate_forward(
     from tickline.functions.decimals import change_ratio
 
     cut = F.lit(str(cutoff)).cast("date")
-    upto = obs.where(F.col("trade_date") <= cut)
-    counts = upto.groupBy(*SERIES_KEY).agg(F.max("obs").alias("_n_cut"))
-    idx = upto.select(*SERIES_KEY, F.col("trade_date").alias("price_date"), F.col("obs").alias("_i"))
-    # the price date is normally an observation; otherwise count from the
-    # latest observation before it
-    probe = items.select(*SERIES_KEY, "price_date").distinct()
-    exact = probe.join(idx, [*SERIES_KEY, "price_date"], "left")
-    missing = exact.where(F.col("_i").isNull()).select(*SERIES_KEY, "price_date")
-    swept = asof_lookup(missing, upto.withColumnRenamed("obs", "_i"), ["_i"], probe_date="price_date").select(
-        *SERIES_KEY, "price_date", F.coalesce(F.col("_i"), F.lit(0)).alias("_i")
-    )
-    index = exact.where(F.col("_i").isNotNull()).unionByName(swept)
-    found = F.least(F.lit(horizon), F.coalesce(F.col("_n_cut"), F.lit(0)) - F.col("_i"))
-    base = (
-        items.join(index, [*SERIES_KEY, "price_date"], "left")
-        .join(counts, list(SERIES_KEY), "left")
-        .withColumn("_found", F.greatest(F.lit(0), found).cast("long"))
-        .withColumn("_target", F.col("_i") + F.lit(horizon))
-    )
-    target = upto.select(
+    upto = panel.where(F.col("trade_date") <= cut)
+    w = Window.partitionBy(*SERIES_KEY).orderBy("trade_date")
+    series_n = F.count(F.lit(1)).over(Window.partitionBy(*SERIES_KEY))
+    ann = upto.select(
         *SERIES_KEY,
-        F.col("obs").alias("_target"),
-        F.col("trade_date").alias("_fdate"),
-        F.col("close_price").alias("_fclose"),
+        F.col("trade_date").alias("price_date"),
+        (series_n - F.row_number().over(w)).alias("_later"),
+        F.lead("trade_date", horizon).over(w).alias("_fdate"),
+        F.lead("close_price", horizon).over(w).alias("_fclose"),
     )
-    done = F.col("_found") >= horizon
-    joined = base.join(target, [*SERIES_KEY, "_target"], "left")
+    found = F.least(F.lit(horizon), F.coalesce(F.col("_later"), F.lit(0))).cast("long")
+    done = found >= horizon
+    joined = items.join(ann, [*SERIES_KEY, "price_date"], "left")
     return (
         joined.withColumn("evaluation_as_of_date", cut)
-        .withColumn("future_observations_found", F.col("_found"))
+        .withColumn("future_observations_found", found)
         .withColumn("status", F.when(done, "COMPLETED").otherwise("PENDING"))
         .withColumn("future_price_date", F.when(done, F.col("_fdate")))
         .withColumn("future_close_price", F.when(done, F.col("_fclose")))
@@ -166,5 +157,5 @@ def evaluate_forward(
             "forward_return",
             F.when(done, change_ratio(F.col("_fclose"), F.col("reference_price"))),
         )
-        .drop("_i", "_n_cut", "_found", "_target", "_fdate", "_fclose")
+        .drop("_later", "_fdate", "_fclose")
     )

@@ -24,7 +24,7 @@ from tickline.operators.panel import (
     observations,
     with_signal,
 )
-from tickline.operators.stats import exact_mean, exact_median, hit
+from tickline.operators.stats import exact_mean, hit, median_of, with_median_rank
 
 
 def _d(x: dt.date | str) -> F.Column:
@@ -87,14 +87,13 @@ def backtest_summary(observations_df: DataFrame) -> DataFrame:
     keys = ["symbol", "action"]
     ret = F.col("forward_return")
     directional = F.col("action").isin("BUY", "SELL")
-    agg = observations_df.groupBy(*keys).agg(
+    out = with_median_rank(observations_df, keys, "forward_return").groupBy(*keys).agg(
         F.count(F.lit(1)).alias("observation_count"),
         exact_mean(ret).alias("mean_forward_return"),
+        median_of("forward_return").alias("median_forward_return"),
         F.count_if(directional).alias("directional_count"),
         F.count_if(hit(F.col("action"), ret)).alias("hit_count"),
     )
-    med = exact_median(observations_df, keys, "forward_return", "median_forward_return")
-    out = agg.join(med, keys, "left")
     rate = F.when(F.col("directional_count") > 0, F.col("hit_count") / F.col("directional_count"))
     return out.select(
         "symbol", "action",
@@ -346,15 +345,13 @@ def ranking_backtest_summary(completed: DataFrame, attempted: int) -> DataFrame:
     """Attempted and completed dates, positive-spread share, mean and median
     spread of a rolling ranking backtest."""
     spread = F.col("spread")
-    agg = completed.agg(
+    ranked = with_median_rank(completed.withColumn("_g", F.lit(1)), ["_g"], "spread")
+    out = ranked.agg(
         F.count(F.lit(1)).alias("completed_dates"),
         F.count_if(spread > 0).alias("positive_spread_count"),
         F.avg(spread).alias("mean_spread"),
-    ).withColumn("_g", F.lit(1))
-    med = exact_median(
-        completed.withColumn("_g", F.lit(1)), ["_g"], "spread", "median_spread", decimal=False
+        median_of("spread", decimal=False).alias("median_spread"),
     )
-    out = agg.join(med, "_g", "left")
     rate = F.when(F.col("completed_dates") > 0, F.col("positive_spread_count") / F.col("completed_dates"))
     return out.select(
         F.lit(attempted).cast("long").alias("attempted_dates"),

@@ -1,10 +1,11 @@
 """Exact summary statistics over decimal returns.
 
 Means are exact decimal sums divided once, then cast to double.  Medians
-are exact: the middle value, or the mean of the two middle values, found by
-numbering each group's values in order.  The numbering is a sort-based
-window, which spills to disk, so a large group never has to fit in memory
-the way a collected list would.
+are exact: the middle value, or the mean of the two middle values.  Values
+are numbered within their group by a sort-based window (which spills to
+disk, unlike a collected list), and the middle rows are then picked by
+conditional aggregates, so a median sits in the same ``groupBy`` as the
+other measures and no second pass or self-join is needed.
 """
 
 from __future__ import annotations
@@ -18,23 +19,25 @@ def exact_mean(c: Column) -> Column:
     return (F.sum(c.cast("decimal(38,8)")) / F.count(c)).cast("double")
 
 
-def exact_median(
-    df: DataFrame, keys: list[str], value: str, alias: str, decimal: bool = True
-) -> DataFrame:
-    """One row per group of ``keys`` with the exact median of ``value``.
-
-    With ``decimal`` the two middle values are averaged in decimal
-    arithmetic before the cast to double; otherwise in double.
-    """
-    vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
-    w = Window.partitionBy(*keys).orderBy("_v")
-    n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    ranked = vals.withColumn("_rn", F.row_number().over(w)).withColumn("_n", n)
-    lo = F.floor((F.col("_n") + 1) / 2)
-    hi = F.floor(F.col("_n") / 2) + 1
-    middle = ranked.where((F.col("_rn") == lo) | (F.col("_rn") == hi))
-    v = F.col("_v").cast("decimal(38,8)") if decimal else F.col("_v").cast("double")
-    return middle.groupBy(*keys).agg((F.sum(v) / F.count(F.lit(1))).cast("double").alias(alias))
+def with_median_rank(df: DataFrame, keys: list[str], value: str, tag: str = "m") -> DataFrame:
+    """Number ``value`` within each group of ``keys`` (NULLs last, not
+    counted) so :func:`median_of` can pick the middle rows."""
+    order = Window.partitionBy(*keys).orderBy(F.col(value).asc_nulls_last())
+    size = F.count(F.col(value)).over(Window.partitionBy(*keys))
+    return df.withColumn(f"_{tag}_rn", F.row_number().over(order)).withColumn(f"_{tag}_n", size)
+
+
+def is_middle(tag: str = "m") -> Column:
+    rn, n = F.col(f"_{tag}_rn"), F.col(f"_{tag}_n")
+    return (rn == F.floor((n + 1) / 2)) | (rn == F.floor(n / 2) + 1)
+
+
+def median_of(value: str, tag: str = "m", where: Column | None = None, decimal: bool = True) -> Column:
+    """Aggregate expression: exact median of ``value`` over rows annotated
+    by :func:`with_median_rank` (optionally restricted by ``where``)."""
+    cond = is_middle(tag) if where is None else (is_middle(tag) & where)
+    v = F.col(value).cast("decimal(38,8)") if decimal else F.col(value).cast("double")
+    return (F.sum(F.when(cond, v)) / F.count(F.when(cond, F.lit(1)))).cast("double")
 
 
 def hit(action: Column, ret: Column) -> Column:
