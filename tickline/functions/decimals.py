@@ -16,12 +16,13 @@ PRICE = "decimal(20,8)"
 SCORE = "decimal(10,8)"
 VALUE = "decimal(38,16)"
 
-_UNITS = F.lit(100000000).cast("decimal(9,0)")
+def _scale() -> Column:
+    return F.lit(100000000).cast("decimal(9,0)")
 
 
 def _units(c: Column) -> Column:
     """Value of a scale-8 decimal as a whole number of 1e-8 units."""
-    return (c.cast(PRICE) * _UNITS).cast("decimal(38,0)")
+    return (c.cast(PRICE) * _scale()).cast("decimal(38,0)")
 
 
 def ratio_half_up(numerator: Column, denominator: Column) -> Column:
@@ -31,12 +32,15 @@ def ratio_half_up(numerator: Column, denominator: Column) -> Column:
     """
     n = _units(numerator)
     d = _units(denominator)
-    twice = (F.abs(n) * _UNITS * F.lit(2)).cast("decimal(38,0)") + d
+    twice = (F.abs(n) * _scale() * F.lit(2)).cast("decimal(38,0)") + d
     dd = (d * F.lit(2)).cast("decimal(38,0)")
     # integer division without a rounded intermediate: subtract the remainder
     q = ((twice - twice % dd) / dd).cast("decimal(38,0)")
     signed = F.when(n < 0, -q).otherwise(q)
-    out = (signed / _UNITS).cast(PRICE)
+    # a narrow integer times 1e-8 keeps all 8 places (a wide quotient would
+    # have its scale cut to 6 by Spark's precision rules)
+    unit = F.lit("0.00000001").cast("decimal(9,8)")
+    out = (signed.cast("decimal(28,0)") * unit).cast(PRICE)
     return F.when(d > 0, out)
 
 

@@ -163,3 +163,17 @@ def inventory_symbol_history_job(spark: SparkSession, root: str, json_path: str
         nested.write.mode("overwrite").json(f"{json_path}/files")
         H.inventory_totals(inv).write.mode("overwrite").json(f"{json_path}/totals")
     return inv
+
+
+# DuckDB SQL stating what the manifest job returns; used by the tests.
+
+FILE_MANIFEST_SQL = """
+WITH c AS (
+  SELECT file_name, 'daily_report' AS feed, count(*) AS n FROM report_lines GROUP BY 1
+  UNION ALL
+  SELECT file_name, 'symbol_history' AS feed, count(*) AS n FROM history_lines GROUP BY 1)
+SELECT s.file_name, s.feed, s.size_bytes, s.content_sha256,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS line_count, coalesce(c.n, 0) > 0 AS readable
+FROM source_files s LEFT JOIN c USING (file_name, feed)
+ORDER BY s.file_name
+"""

@@ -164,3 +164,46 @@ def dq_apply_actions_job(spark: SparkSession, root: str) -> DataFrame:
     suite = price_suite()
     report = Q.run_checks(df, suite)
     return Q.apply_actions(df, report, suite, P.survivor_sort(), strict=False).select(*PRICE_COLUMNS)
+
+
+# DuckDB SQL stating what some of these jobs return; used by the tests.
+
+DEDUPE_PRICES_SQL = """
+SELECT exchange, symbol, trade_date, open_price, high_price, low_price, close_price, volume_qty, currency,
+       price_basis, source_name, source_file, source_hash, ingested_at, run_id, dataset_version
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY dataset_version, exchange, symbol, trade_date
+    ORDER BY ingested_at DESC NULLS LAST, source_file DESC NULLS LAST, close_price DESC NULLS LAST,
+             open_price ASC NULLS FIRST, high_price ASC NULLS FIRST, low_price ASC NULLS FIRST,
+             volume_qty ASC NULLS FIRST, currency ASC NULLS FIRST, price_basis ASC NULLS FIRST,
+             source_name ASC NULLS FIRST, source_hash ASC NULLS FIRST, run_id ASC NULLS FIRST) AS rn
+  FROM eod_prices)
+WHERE rn = 1
+"""
+
+PRICE_COVERAGE_SQL = """
+WITH k AS (SELECT exchange, dataset_version, symbol, trade_date, count(*) AS n FROM eod_prices GROUP BY ALL)
+SELECT exchange, dataset_version, CAST(sum(n) AS BIGINT) AS row_count,
+       CAST(count(DISTINCT symbol) AS BIGINT) AS symbol_count,
+       min(trade_date) AS first_trade_date, max(trade_date) AS last_trade_date,
+       CAST(count(*) FILTER (WHERE n > 1) AS BIGINT) AS duplicated_keys
+FROM k GROUP BY ALL
+"""
+
+DUPLICATE_KEY_ROWS_SQL = """
+SELECT t.*, CAST(c.key_count AS BIGINT) AS key_count
+FROM trades t
+JOIN (SELECT transaction_id, count(*) AS key_count FROM trades GROUP BY 1 HAVING count(*) > 1) c
+  ON t.transaction_id IS NOT DISTINCT FROM c.transaction_id
+"""
+
+NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_count FROM trades"
+    for c in ("transaction_id", "account_id", "symbol", "trade_date", "side", "quantity", "unit_price", "fees")
+)
+
+NEGATIVE_PROFILE_SQL = "SELECT * FROM (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} < 0) AS BIGINT) AS negative_count FROM trades"
+    for c in ("quantity", "unit_price", "fees")
+) + ") WHERE negative_count > 0"

@@ -149,3 +149,101 @@ def asof_close_job(spark: SparkSession, root: str, max_age_days: int = 7) -> Dat
 def future_closes_job(spark: SparkSession, root: str, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:
     """First 20 closes after every requested date, up to a cutoff."""
     return A.future_closes(read_table(spark, root, "advice_requests"), _eod(spark, root), cutoff)
+
+
+# DuckDB SQL stating what some of these jobs return, over the stored tables
+# registered as views under their names; used by the tests.
+
+PANEL_SQL = """
+panel AS (
+  SELECT dataset_version, symbol, trade_date, close_price FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY dataset_version, symbol, trade_date
+      ORDER BY ingested_at DESC, source_file DESC, close_price DESC) AS rn
+    FROM eod_prices WHERE close_price > 0)
+  WHERE rn = 1)
+"""
+
+MOMENTUM_SIGNALS_SQL = "WITH " + PANEL_SQL + """,
+obs AS (
+  SELECT *, lag(close_price, 20) OVER (PARTITION BY dataset_version, symbol ORDER BY trade_date) AS prev
+  FROM panel),
+units AS (
+  SELECT *, CAST(close_price * 100000000 AS HUGEINT) AS cu, CAST(prev * 100000000 AS HUGEINT) AS pu
+  FROM obs WHERE prev IS NOT NULL),
+m AS (
+  SELECT *, CAST(sign(cu - pu) * ((2 * abs(cu - pu) * 100000000 + pu) // (2 * pu)) AS DECIMAL(38,0))
+            * CAST(0.00000001 AS DECIMAL(10,8)) AS mom
+  FROM units)
+SELECT dataset_version, symbol, trade_date, close_price,
+       CAST(mom AS DECIMAL(20,8)) AS momentum_return,
+       CAST(greatest(0, least(1, 0.5 + 5 * mom)) AS DECIMAL(10,8)) AS score,
+       CASE WHEN mom >= 0.02 THEN 'BUY' WHEN mom <= -0.02 THEN 'SELL' ELSE 'HOLD' END AS action
+FROM m
+"""
+
+FORWARD_RETURNS_SQL = "WITH " + PANEL_SQL + """,
+obs AS (
+  SELECT *, lead(close_price, 20) OVER w AS fut, lead(trade_date, 20) OVER w AS fdate
+  FROM panel WINDOW w AS (PARTITION BY dataset_version, symbol ORDER BY trade_date)),
+units AS (
+  SELECT *, CAST(fut * 100000000 AS HUGEINT) AS fu, CAST(close_price * 100000000 AS HUGEINT) AS cu
+  FROM obs WHERE fut IS NOT NULL)
+SELECT dataset_version, symbol, trade_date, close_price, fdate AS future_date, fut AS future_close_price,
+       CAST(CAST(sign(fu - cu) * ((2 * abs(fu - cu) * 100000000 + cu) // (2 * cu)) AS DECIMAL(38,0))
+            * CAST(0.00000001 AS DECIMAL(10,8)) AS DECIMAL(20,8)) AS forward_return
+FROM units
+"""
+
+RANK_MOMENTUM_SQL = """
+WITH panel AS (
+  SELECT symbol, trade_date, close_price FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY dataset_version, symbol, trade_date
+      ORDER BY ingested_at DESC, source_file DESC, close_price DESC) AS rn
+    FROM eod_prices
+    WHERE close_price > 0 AND dataset_version = 'nse_eod_v1' AND trade_date <= DATE '2025-06-30')
+  WHERE rn = 1),
+obs AS (
+  SELECT *, row_number() OVER w AS k, lag(close_price, 20) OVER w AS prev,
+         count(*) OVER (PARTITION BY symbol) AS n
+  FROM panel WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)),
+units AS (
+  SELECT *, CAST(close_price * 100000000 AS HUGEINT) AS cu, CAST(prev * 100000000 AS HUGEINT) AS pu
+  FROM obs WHERE k = n AND k > 20 AND DATE '2025-06-30' - trade_date <= 7),
+m AS (
+  SELECT *, CAST(sign(cu - pu) * ((2 * abs(cu - pu) * 100000000 + pu) // (2 * pu)) AS DECIMAL(38,0))
+            * CAST(0.00000001 AS DECIMAL(10,8)) AS mom
+  FROM units)
+SELECT CAST(row_number() OVER (ORDER BY mom DESC, symbol ASC) AS BIGINT) AS rank,
+       symbol, trade_date AS price_date, close_price,
+       CAST(mom AS DECIMAL(20,8)) AS momentum_return,
+       CAST(greatest(0, least(1, 0.5 + 5 * mom)) AS DECIMAL(10,8)) AS score,
+       CASE WHEN mom >= 0.02 THEN 'BUY' WHEN mom <= -0.02 THEN 'SELL' ELSE 'HOLD' END AS action
+FROM m
+"""
+
+RECENT_CLOSES_SQL = "WITH " + PANEL_SQL + """
+SELECT symbol, trade_date, close_price, CAST(least(21, n) - rn + 1 AS BIGINT) AS position
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY trade_date DESC) AS rn,
+         count(*) OVER (PARTITION BY symbol) AS n
+  FROM panel WHERE dataset_version = 'nse_eod_v1')
+WHERE rn <= 21
+"""
+
+CLOSE_SERIES_CHECK_SQL = """
+WITH d AS (
+  SELECT dataset_version, symbol, trade_date, count(*) AS nd
+  FROM (SELECT DISTINCT * FROM eod_prices WHERE close_price > 0)
+  GROUP BY ALL)
+SELECT dataset_version, symbol, CAST(count(*) AS BIGINT) AS observations,
+       min(trade_date) AS first_date, max(trade_date) AS last_date,
+       CAST(count(*) FILTER (WHERE nd > 1) AS BIGINT) AS duplicated_dates,
+       count(*) FILTER (WHERE nd > 1) = 0 AS usable
+FROM d GROUP BY ALL
+"""
+
+QUERY_PRICES_SQL = """
+SELECT symbol, trade_date, close_price, dataset_version FROM eod_prices ORDER BY symbol, trade_date
+"""
