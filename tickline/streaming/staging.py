@@ -75,7 +75,9 @@ def current_rows(spark: SparkSession, state_root: str) -> DataFrame:
     versions = spark.read.parquet(p["versions"])
     latest = versions.groupBy("folder", "trade_date").agg(F.max("increment_id").alias("increment_id"))
     rows = spark.read.parquet(p["rows"]).withColumn("folder", folder_of(F.col("source_file")))
-    return rows.join(latest, ["folder", "trade_date", "increment_id"], "left_semi").drop("folder", "increment_id")
+    cols = ["exchange", "symbol", "trade_date", "open_price", "high_price", "low_price", "close_price",
+            "volume_qty", "source_file", "source_hash"]
+    return rows.join(latest, ["folder", "trade_date", "increment_id"], "left_semi").select(*cols)
 
 
 def staged_files(spark: SparkSession, state_root: str) -> DataFrame:
