@@ -209,3 +209,24 @@ def test_exact_median_even_count(spark):
     df = spark.createDataFrame([("g", D(x)) for x in ("1", "2", "3", "10")], "g string, v decimal(20,8)")
     r = stats.with_median_rank(df, ["g"], "v").groupBy("g").agg(stats.median_of("v").alias("m")).collect()[0]
     assert r["m"] == pytest.approx(2.5)
+
+
+def test_generic_transforms(spark):
+    from pyspark.sql.types import StructType, StructField, StringType, IntegerType
+
+    from tickline.functions import transforms as T
+
+    df = spark.createDataFrame([(" x ", "", "12", '{"k": 1}', "05-Jan-2024")], ["A Col", "B", "n", "m", "d"])
+    df = T.trim_nullify(T.normalize_names(df))
+    assert df.columns == ["a_col", "b", "n", "m", "d"]
+    r = df.collect()[0]
+    assert r["a_col"] == "x" and r["b"] is None
+    df = T.parse_dates(df, ["d"], "d-MMM-yyyy")
+    df = T.cast_rename(df, {"n": ("num", "int"), "m": ("props", "map<string,int>"), "zz": ("q", "int")})
+    r = df.collect()[0]
+    assert r["num"] == 12 and r["props"] == {"k": 1} and r["d"] == dt.date(2024, 1, 5)
+    schema = StructType([StructField("num", IntegerType()), StructField("extra", StringType())])
+    out, added = T.enforce_schema(df, schema)
+    assert out.columns == ["num", "extra"] and added == ["extra"]
+    with pytest.raises(ValueError):
+        T.enforce_schema(df, schema, strict=True)
