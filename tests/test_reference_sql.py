@@ -7,7 +7,7 @@ from tickline.plans import advice, files, monitoring, quality, research
 from conftest import duckdb_rows, normalize_rows
 
 TABLES = ["eod_prices", "trades", "watchlists", "source_files", "report_lines", "history_lines",
-          "refresh_log", "job_events", "run_log"]
+          "refresh_log", "job_events", "run_log", "advice_requests"]
 
 CASES = [
     (research.momentum_signals_job, research.MOMENTUM_SIGNALS_SQL),
@@ -25,6 +25,12 @@ CASES = [
     (monitoring.refresh_summary_job, monitoring.REFRESH_SUMMARY_SQL),
     (monitoring.job_watermark_job, monitoring.JOB_WATERMARK_SQL),
     (advice.universe_hash_job, advice.UNIVERSE_HASH_SQL),
+    (monitoring.latest_run_states_job, monitoring.LATEST_RUN_STATES_SQL),
+    (monitoring.job_audit_job, monitoring.JOB_AUDIT_SQL),
+    (monitoring.freshness_job, monitoring.FRESHNESS_SQL),
+    (quality.price_profile_job, quality.PRICE_PROFILE_SQL),
+    (quality.dedupe_split_job, quality.DEDUPE_SPLIT_SQL),
+    (research.asof_close_job, research.ASOF_CLOSE_SQL),
 ]
 
 

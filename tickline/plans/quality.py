@@ -207,3 +207,27 @@ NEGATIVE_PROFILE_SQL = "SELECT * FROM (" + " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} < 0) AS BIGINT) AS negative_count FROM trades"
     for c in ("quantity", "unit_price", "fees")
 ) + ") WHERE negative_count > 0"
+
+PRICE_PROFILE_SQL = """
+SELECT 'total' AS level, CAST(NULL AS VARCHAR) AS symbol, CAST(NULL AS DATE) AS trade_date,
+       CAST(count(*) AS BIGINT) AS row_count, CAST(NULL AS DATE) AS first_date, CAST(NULL AS DATE) AS last_date
+FROM eod_prices
+UNION ALL
+SELECT 'symbol', symbol, NULL, CAST(count(*) AS BIGINT), min(trade_date), max(trade_date)
+FROM eod_prices GROUP BY symbol
+UNION ALL
+SELECT 'date', NULL, trade_date, CAST(count(*) AS BIGINT), NULL, NULL FROM eod_prices GROUP BY trade_date
+"""
+
+DEDUPE_SPLIT_SQL = """
+SELECT dataset_version, exchange, symbol, trade_date, source_file, ingested_at, close_price,
+       rn = 1 AS kept, CAST(rn AS BIGINT) AS duplicate_rank
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY dataset_version, exchange, symbol, trade_date
+    ORDER BY ingested_at DESC NULLS LAST, source_file DESC NULLS LAST, close_price DESC NULLS LAST,
+             open_price ASC NULLS FIRST, high_price ASC NULLS FIRST, low_price ASC NULLS FIRST,
+             volume_qty ASC NULLS FIRST, currency ASC NULLS FIRST, price_basis ASC NULLS FIRST,
+             source_name ASC NULLS FIRST, source_hash ASC NULLS FIRST, run_id ASC NULLS FIRST) AS rn
+  FROM eod_prices)
+"""

@@ -247,3 +247,18 @@ FROM d GROUP BY ALL
 QUERY_PRICES_SQL = """
 SELECT symbol, trade_date, close_price, dataset_version FROM eod_prices ORDER BY symbol, trade_date
 """
+
+ASOF_CLOSE_SQL = "WITH " + PANEL_SQL + """,
+probes AS (
+  SELECT DISTINCT input_dataset_version, symbol, as_of_date FROM advice_requests WHERE as_of_date IS NOT NULL),
+m AS (
+  SELECT p.*, x.trade_date, x.close_price,
+         row_number() OVER (PARTITION BY p.input_dataset_version, p.symbol, p.as_of_date
+                            ORDER BY x.trade_date DESC NULLS LAST) AS rn
+  FROM probes p LEFT JOIN panel x
+    ON x.dataset_version = p.input_dataset_version AND x.symbol = p.symbol AND x.trade_date <= p.as_of_date)
+SELECT input_dataset_version, symbol, as_of_date, trade_date AS price_date, close_price,
+       CAST(as_of_date - trade_date AS INTEGER) AS age_days,
+       CASE WHEN trade_date IS NULL THEN 'NO_PRICE' WHEN as_of_date - trade_date > 7 THEN 'STALE' ELSE 'OK' END AS status
+FROM m WHERE rn = 1
+"""
