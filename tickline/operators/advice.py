@@ -190,9 +190,12 @@ def ranking_snapshots(
     A run id carried by more than one distinct request, or with nothing
     eligible, yields no rows.  Keeps ``input_dataset_version``.
     """
-    req = requests.select("ranking_run_id", "as_of_date", "list_name", "input_dataset_version").distinct()
+    # a run id is refused when carried by more than one distinct request
+    req = requests.select(
+        "ranking_run_id", "as_of_date", "list_name", "generated_at", "input_dataset_version"
+    ).distinct()
     reused = req.groupBy("ranking_run_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    req = req.join(reused, "ranking_run_id", "left_anti").withColumn(
+    req = req.join(reused, "ranking_run_id", "left_anti").drop("generated_at").withColumn(
         "dataset_version", F.col("input_dataset_version")
     )
     versions = req.select("dataset_version").distinct()

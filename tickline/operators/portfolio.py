@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickline.functions.decimals import PRICE, VALUE, exact_product
-from tickline.functions.text import norm_code, norm_symbol
+from tickline.functions.text import norm_code
 
 QTY = "decimal(17,8)"
 SERIES = ["account_id", "symbol"]
@@ -34,7 +34,7 @@ def parse_transactions(trades: DataFrame) -> DataFrame:
     """
     norm = trades.select(
         "transaction_id", "account_id",
-        F.coalesce(norm_symbol(F.col("symbol")), F.lit("")).alias("symbol"),
+        norm_code(F.col("symbol")).alias("symbol"),
         "trade_date",
         norm_code(F.col("side")).alias("side"),
         "quantity", "unit_price", "fees",
@@ -46,7 +46,7 @@ def parse_transactions(trades: DataFrame) -> DataFrame:
         (F.col("quantity") > 0, "quantity must be > 0"),
         (F.col("unit_price") > 0, "unit_price must be > 0"),
         (F.col("fees") >= 0, "fees must be >= 0"),
-        (F.length("symbol") > 0, "symbol is empty"),
+        (F.length("symbol") > 0, "symbol is missing or blank"),
         (F.col("_copies") == 1, "transaction_id reused by differing rows"),
     ]
     reasons = F.array_compact(
@@ -56,7 +56,7 @@ def parse_transactions(trades: DataFrame) -> DataFrame:
     valid = F.size("_r") == 0
     return out.select(
         "transaction_id", "account_id",
-        F.when(F.length("symbol") > 0, F.col("symbol")).alias("symbol"),
+        "symbol",
         "trade_date", "side", "quantity", "unit_price", "fees",
         valid.alias("valid"),
         F.when(~valid, F.array_join("_r", "; ")).alias("reason"),
@@ -201,7 +201,7 @@ def value_history(
         )
     last = F.trunc(F.lit(str(last_day)).cast("date"), "MM")
     firsts = monthly.groupBy(*SERIES).agg(F.min("month").alias("_first"))
-    grid = firsts.select(*SERIES, _month_grid("_first", last).alias("month"))
+    grid = firsts.where(F.col("_first") <= last).select(*SERIES, _month_grid("_first", last).alias("month"))
     w = Window.partitionBy(*SERIES).orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     held = (
         grid.join(monthly, [*SERIES, "month"], "left")

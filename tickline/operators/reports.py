@@ -151,7 +151,11 @@ def resolve_duplicate_files(source_files: DataFrame, report_lines: DataFrame) ->
     rows, facts = eq_rows(source_files, report_lines)
     s = file_summary(rows, facts)
     failed = ~F.col("file_ok") | (F.col("date_count") > 1)
-    return _decide(s, failed).select("file_name", "trade_date", "verdict")
+    # the trade date is that of the file's fingerprint: valid files with rows only
+    fingerprinted = F.col("file_ok") & (F.col("row_count") > 0)
+    return _decide(s, failed).select(
+        "file_name", F.when(fingerprinted, F.col("trade_date")).alias("trade_date"), "verdict"
+    )
 
 
 def staging_verdicts(source_files: DataFrame, report_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
