@@ -230,3 +230,18 @@ def test_generic_transforms(spark):
     assert out.columns == ["num", "extra"] and added == ["extra"]
     with pytest.raises(ValueError):
         T.enforce_schema(df, schema, strict=True)
+
+
+def test_bucketed_rank_equals_single_sort(spark):
+    from pyspark.sql import Window
+
+    from tickline.operators.ranking import rank_within
+
+    rows = [(g, f"S{i:03d}", D(str(round(((i * 37) % 101 - 50) / 997, 8)))) for g in ("a", "b") for i in range(300)]
+    rows += [("a", "T1", D("0.001")), ("a", "T0", D("0.001"))]  # a tie broken by symbol
+    df = spark.createDataFrame(rows, "g string, symbol string, v decimal(20,8)")
+    got = rank_within(df, ["g"], "v", [F.col("symbol").asc()], bucket_width=0.01, count_col="n")
+    w = Window.partitionBy("g").orderBy(F.col("v").desc(), F.col("symbol").asc())
+    want = df.withColumn("rank", F.row_number().over(w).cast("long"))
+    assert sorted(got.select("g", "symbol", "rank").collect()) == sorted(want.select("g", "symbol", "rank").collect())
+    assert {r["g"]: r["n"] for r in got.select("g", "n").distinct().collect()} == {"a": 302, "b": 300}

@@ -31,6 +31,8 @@ CASES = [
     (quality.price_profile_job, quality.PRICE_PROFILE_SQL),
     (quality.dedupe_split_job, quality.DEDUPE_SPLIT_SQL),
     (research.asof_close_job, research.ASOF_CLOSE_SQL),
+    (research.ranking_history_job, research.RANKING_HISTORY_SQL),
+    (research.backtest_momentum_job, research.BACKTEST_MOMENTUM_SQL),
 ]
 
 

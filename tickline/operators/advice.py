@@ -18,6 +18,7 @@ from tickline.functions.decimals import PRICE, SCORE, momentum_action, momentum_
 from tickline.functions.text import norm_symbol
 from tickline.operators.asof import asof_lookup, evaluate_forward
 from tickline.operators.panel import LOOKBACK, SERIES_KEY, close_panel, observations
+from tickline.operators.ranking import rank_within
 from tickline.operators.stats import exact_mean, hit, median_of, with_median_rank
 
 STRATEGY_NAME = "baseline_momentum"
@@ -217,11 +218,11 @@ def ranking_snapshots(
         .where(F.datediff("as_of_date", "match_date") <= max_price_age_days)
         .where(F.col("obs") > LOOKBACK)
     )
-    w = Window.partitionBy("ranking_run_id").orderBy(F.col("momentum_return").desc(), F.col("symbol").asc())
+    ranked = rank_within(eligible, ["ranking_run_id"], "momentum_return", [F.col("symbol").asc()])
     m = F.col("momentum_return")
-    return eligible.select(
+    return ranked.select(
         "ranking_run_id",
-        F.row_number().over(w).cast("long").alias("rank"),
+        "rank",
         "symbol", "as_of_date",
         F.col("match_date").alias("price_date"),
         F.col("close_price").alias("reference_price"),

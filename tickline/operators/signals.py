@@ -24,6 +24,7 @@ from tickline.operators.panel import (
     observations,
     with_signal,
 )
+from tickline.operators.ranking import rank_within
 from tickline.operators.stats import exact_mean, hit, median_of, with_median_rank
 
 
@@ -138,8 +139,8 @@ def rank_momentum(
     if universe is not None:
         panel = panel.join(universe, "symbol", "left_semi")
     latest = with_signal(_latest_eligible(panel, as_of, max_price_age_days))
-    w = Window.partitionBy("dataset_version").orderBy(F.col("momentum_return").desc(), F.col("symbol").asc())
-    return latest.withColumn("rank", F.row_number().over(w).cast("long")).select(
+    ranked = rank_within(latest, ["dataset_version"], "momentum_return", [F.col("symbol").asc()])
+    return ranked.select(
         "rank", "symbol", F.col("trade_date").alias("price_date"), "close_price",
         "momentum_return", "score", "action",
     )
@@ -150,8 +151,9 @@ def rank_extremes(ranked: DataFrame, n: int = 10) -> DataFrame:
 
     The bottom list is omitted when the ranking holds ``n`` or fewer rows.
     """
-    total = F.max("rank").over(Window.partitionBy(F.lit(1)))
-    r = ranked.select("rank", "symbol", "momentum_return").withColumn("_n", total)
+    # ranks are dense 1..n, so n is the greatest rank: one scalar
+    total = ranked.agg(F.max("rank")).first()[0] or 0
+    r = ranked.select("rank", "symbol", "momentum_return").withColumn("_n", F.lit(total))
     top = r.where(F.col("rank") <= n).select(
         F.lit("top").alias("list"), F.col("rank").alias("position"), "rank", "symbol", "momentum_return"
     )
@@ -166,15 +168,10 @@ def rank_extremes(ranked: DataFrame, n: int = 10) -> DataFrame:
 def ranking_history(eod_prices: DataFrame, version: str = "nse_eod_v1") -> DataFrame:
     """Per trading date, rank the symbols that trade that day by momentum."""
     obs = observations(close_panel(eod_prices, version), horizon=None)
-    ranked = with_signal(obs.where(F.col("prev_close").isNotNull()))
-    w = Window.partitionBy("trade_date").orderBy(F.col("momentum_return").desc(), F.col("symbol").asc())
-    n = F.count(F.lit(1)).over(Window.partitionBy("trade_date"))
-    return ranked.select(
-        "trade_date",
-        F.row_number().over(w).cast("long").alias("rank"),
-        "symbol", "momentum_return", "score", "action",
-        n.cast("long").alias("ranked_count"),
-    )
+    cands = with_signal(obs.where(F.col("prev_close").isNotNull()))
+    ranked = rank_within(cands, ["trade_date"], "momentum_return", [F.col("symbol").asc()],
+                         count_col="ranked_count")
+    return ranked.select("trade_date", "rank", "symbol", "momentum_return", "score", "action", "ranked_count")
 
 
 def recent_closes(
@@ -288,9 +285,8 @@ def backtest_ranking(
     cands = obs.where(F.col("prev_close").isNotNull()).join(
         dates, F.col("trade_date") == F.col("ranking_date"), "left_semi"
     )
-    w = Window.partitionBy("trade_date").orderBy(F.col("momentum_return").desc(), F.col("symbol").asc())
-    n = F.count(F.lit(1)).over(Window.partitionBy("trade_date"))
-    ranked = cands.withColumn("_rank", F.row_number().over(w)).withColumn("_n", n)
+    ranked = rank_within(cands, ["trade_date"], "momentum_return", [F.col("symbol").asc()],
+                         rank_col="_rank", count_col="_n")
     k = bucket_size
     bucket = (
         F.when(F.col("_rank") <= k, F.lit("top"))

@@ -262,3 +262,57 @@ SELECT input_dataset_version, symbol, as_of_date, trade_date AS price_date, clos
        CASE WHEN trade_date IS NULL THEN 'NO_PRICE' WHEN as_of_date - trade_date > 7 THEN 'STALE' ELSE 'OK' END AS status
 FROM m WHERE rn = 1
 """
+
+RANKING_HISTORY_SQL = """
+WITH panel AS (
+  SELECT symbol, trade_date, close_price FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY dataset_version, symbol, trade_date
+      ORDER BY ingested_at DESC, source_file DESC, close_price DESC) AS rn
+    FROM eod_prices WHERE close_price > 0 AND dataset_version = 'nse_eod_v1')
+  WHERE rn = 1),
+obs AS (SELECT *, lag(close_price, 20) OVER (PARTITION BY symbol ORDER BY trade_date) AS prev FROM panel),
+units AS (
+  SELECT *, CAST(close_price * 100000000 AS HUGEINT) AS cu, CAST(prev * 100000000 AS HUGEINT) AS pu
+  FROM obs WHERE prev IS NOT NULL),
+m AS (
+  SELECT *, CAST(sign(cu - pu) * ((2 * abs(cu - pu) * 100000000 + pu) // (2 * pu)) AS DECIMAL(38,0))
+            * CAST(0.00000001 AS DECIMAL(10,8)) AS mom
+  FROM units)
+SELECT trade_date, CAST(row_number() OVER (PARTITION BY trade_date ORDER BY mom DESC, symbol ASC) AS BIGINT) AS rank,
+       symbol, CAST(mom AS DECIMAL(20,8)) AS momentum_return,
+       CAST(greatest(0, least(1, 0.5 + 5 * mom)) AS DECIMAL(10,8)) AS score,
+       CASE WHEN mom >= 0.02 THEN 'BUY' WHEN mom <= -0.02 THEN 'SELL' ELSE 'HOLD' END AS action,
+       CAST(count(*) OVER (PARTITION BY trade_date) AS BIGINT) AS ranked_count
+FROM m
+"""
+
+BACKTEST_MOMENTUM_SQL = """
+WITH panel AS (
+  SELECT symbol, trade_date, close_price FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY dataset_version, symbol, trade_date
+      ORDER BY ingested_at DESC, source_file DESC, close_price DESC) AS rn
+    FROM eod_prices WHERE close_price > 0 AND dataset_version = 'nse_eod_v1')
+  WHERE rn = 1),
+obs AS (
+  SELECT *, lag(close_price, 20) OVER w AS prev, lead(close_price, 20) OVER w AS fut,
+         lead(trade_date, 20) OVER w AS fdate
+  FROM panel WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)),
+units AS (
+  SELECT *, CAST(close_price * 100000000 AS HUGEINT) AS cu, CAST(prev * 100000000 AS HUGEINT) AS pu,
+         CAST(fut * 100000000 AS HUGEINT) AS fu
+  FROM obs
+  WHERE prev IS NOT NULL AND fut IS NOT NULL AND trade_date BETWEEN DATE '2024-01-01' AND DATE '2025-12-31'),
+m AS (
+  SELECT *, CAST(sign(cu - pu) * ((2 * abs(cu - pu) * 100000000 + pu) // (2 * pu)) AS DECIMAL(38,0))
+            * CAST(0.00000001 AS DECIMAL(10,8)) AS mom,
+         CAST(sign(fu - cu) * ((2 * abs(fu - cu) * 100000000 + cu) // (2 * cu)) AS DECIMAL(38,0))
+            * CAST(0.00000001 AS DECIMAL(10,8)) AS fwd
+  FROM units)
+SELECT symbol, trade_date AS signal_date, close_price, CAST(mom AS DECIMAL(20,8)) AS momentum_return,
+       CAST(greatest(0, least(1, 0.5 + 5 * mom)) AS DECIMAL(10,8)) AS score,
+       CASE WHEN mom >= 0.02 THEN 'BUY' WHEN mom <= -0.02 THEN 'SELL' ELSE 'HOLD' END AS action,
+       fdate AS future_date, fut AS future_close_price, CAST(fwd AS DECIMAL(20,8)) AS forward_return
+FROM m
+"""
