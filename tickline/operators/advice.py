@@ -322,12 +322,10 @@ def ranking_buckets(evals: DataFrame, bucket_size: int = 10) -> DataFrame:
     """
     k = bucket_size
     done = evals.where(F.col("status") == "COMPLETED")
-    per_run = Window.partitionBy("ranking_run_id")
-    ranked = (
-        done.withColumn("_pos", F.row_number().over(per_run.orderBy("rank")))
-        .withColumn("_n", F.count(F.lit(1)).over(per_run))
-        .where(F.col("_n") >= 2 * k)
-    )
+    # positions among completed rows (ranks may have gaps), numbered in
+    # rank bands so a large run is not sorted in one task
+    ranked = rank_within(done, ["ranking_run_id"], "rank", [], descending=False, bucket_width=1000,
+                         rank_col="_pos", count_col="_n").where(F.col("_n") >= 2 * k)
     bucket = F.when(F.col("_pos") <= k, "top").when(F.col("_pos") > F.col("_n") - k, "bottom")
     members = with_median_rank(
         ranked.withColumn("bucket", bucket).where(F.col("bucket").isNotNull()),

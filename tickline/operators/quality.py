@@ -369,10 +369,14 @@ def apply_actions(
     for c in cleaned:
         if c.kind == "unique_key":
             keys = c.params["keys"]
-            whole = F.struct(*[F.col(x) for x in df.columns])
+            # row_number() = 1 is limited per key before the shuffle; the
+            # survivors are then matched back so exact copies stay
             w = Window.partitionBy(*keys).orderBy(*survivor_order)
-            best = F.first(whole).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-            out = out.withColumn("_best", best).where(whole.eqNullSafe(F.col("_best"))).drop("_best")
+            best = out.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+            best = best.select(*[F.col(x).alias(f"_b_{x}") for x in df.columns])
+            rows = out.alias("r")
+            cond = [F.col(f"r.{x}").eqNullSafe(F.col(f"_b_{x}")) for x in df.columns]
+            out = rows.join(best, cond, "left_semi").select(*[F.col(f"r.{x}") for x in df.columns])
     return out
 
 

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickline.session import materialize
+
 
 def value_bucket(value: Column, width: float, descending: bool) -> Column:
     """Band index of ``value``; lower index = earlier in the ranking."""
@@ -32,12 +34,17 @@ def rank_within(
     bucket_width: float = 0.001,
     rank_col: str = "rank",
     count_col: str | None = None,
+    materialized: bool = False,
 ) -> DataFrame:
     """Add ``rank_col`` = 1..n within each group ordered by ``value``
     (descending by default) then ``tiebreak``; optionally the group size.
 
-    ``value`` must be non-NULL.
+    ``value`` must be non-NULL.  The input feeds two branches (counts and
+    numbering), so it is materialized once unless ``materialized`` says it
+    already is.
     """
+    if not materialized:
+        df = materialize(df)
     b = df.withColumn("_bucket", value_bucket(F.col(value), bucket_width, descending))
     sizes = b.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
     earlier = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -2,15 +2,15 @@
 
 Means are exact decimal sums divided once, then cast to double.  Medians
 are exact: the middle value, or the mean of the two middle values.  Values
-are numbered within their group by a sort-based window (which spills to
-disk, unlike a collected list), and the middle rows are then picked by
-conditional aggregates, so a median sits in the same ``groupBy`` as the
+are numbered within their group (in value buckets, so no group is sorted
+in one task, and nothing is collected into a list), and the middle rows
+are then picked by conditional aggregates, so a median sits in the same ``groupBy`` as the
 other measures and no second pass or self-join is needed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -20,11 +20,25 @@ def exact_mean(c: Column) -> Column:
 
 
 def with_median_rank(df: DataFrame, keys: list[str], value: str, tag: str = "m") -> DataFrame:
-    """Number ``value`` within each group of ``keys`` (NULLs last, not
-    counted) so :func:`median_of` can pick the middle rows."""
-    order = Window.partitionBy(*keys).orderBy(F.col(value).asc_nulls_last())
-    size = F.count(F.col(value)).over(Window.partitionBy(*keys))
-    return df.withColumn(f"_{tag}_rn", F.row_number().over(order)).withColumn(f"_{tag}_n", size)
+    """Number ``value`` within each group of ``keys`` (NULLs are not
+    numbered or counted) so :func:`median_of` can pick the middle rows.
+
+    Numbering uses :func:`tickline.operators.ranking.rank_within`, so a
+    large group is spread over many value buckets instead of one task.
+    """
+    from tickline.operators.ranking import rank_within
+    from tickline.session import materialize
+
+    df = materialize(df)
+    present = df.where(F.col(value).isNotNull())
+    numbered = rank_within(
+        present, keys, value, [], descending=False, rank_col=f"_{tag}_rn", count_col=f"_{tag}_n",
+        materialized=True,
+    )
+    missing = df.where(F.col(value).isNull()).withColumn(f"_{tag}_rn", F.lit(None).cast("long")).withColumn(
+        f"_{tag}_n", F.lit(None).cast("long")
+    )
+    return numbered.unionByName(missing)
 
 
 def is_middle(tag: str = "m") -> Column:

@@ -28,3 +28,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one run."""
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage (a reliable checkpoint in the
+    shared checkpoint folder).
+
+    Used where one computed frame feeds several branches of a plan: the
+    branches prune different columns, so Spark could not reuse their
+    shuffles and would recompute the upstream work once per branch.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
