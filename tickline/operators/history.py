@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickline.functions.dates import local_date
+from tickline.session import materialize
+from tickline.functions.rules import all_hold, broken_reasons
 from tickline.sources.lines import (
     base_name, data_rows, field, file_lines, has_columns, headers, listed_files, to_decimal, to_whole,
 )
@@ -62,12 +64,13 @@ def file_facts(source_files: DataFrame, history_lines: DataFrame) -> DataFrame:
 def typed_lines(source_files: DataFrame, history_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Every data line of files that did not fail, typed and judged.
 
-    Returns ``(lines, facts)``.  ``lines`` carries valid and reason.
+    Returns ``(lines, facts)``.  ``lines`` (materialized) carries valid and
+    reason.
     """
     facts = file_facts(source_files, history_lines)
-    good = facts.where(F.col("error").isNull())
-    lines = file_lines(good, history_lines)
-    rows = data_rows(lines).join(good.select("file_name", "source_symbol", "symbol"), "file_name", "inner")
+    good = facts.where(F.col("error").isNull()).select("file_name", "source_symbol", "symbol")
+    listed = listed_files(source_files, FEED)
+    rows = data_rows(file_lines(listed, history_lines)).join(good, "file_name", "inner")
     date_text = field("Date")
     has_offset = F.coalesce(date_text.rlike(OFFSET_PATTERN), F.lit(False))
     ts = F.when(has_offset, F.try_to_timestamp(date_text, F.lit(TIMESTAMP_FORMAT)))
@@ -99,11 +102,12 @@ def typed_lines(source_files: DataFrame, history_lines: DataFrame) -> tuple[Data
         ((H >= O) & (H >= L) & (H >= C), "high is below open, low or close"),
         ((L <= O) & (L <= C), "low is above open or close"),
     ]
-    reasons = F.array_compact(F.array(*[F.when(~F.coalesce(ok, F.lit(False)), F.lit(m)) for ok, m in rules]))
-    out = typed.withColumn("_r", reasons)
-    valid = F.size("_r") == 0
-    out = out.withColumn("valid", valid).withColumn("reason", F.when(~valid, F.array_join("_r", "; ")))
-    return out.drop("_r", "_offset", "_vol"), facts
+    out = typed.withColumn("valid", all_hold(rules)).withColumn("reason", broken_reasons(rules))
+    # The typed lines feed the valid rows, the quarantine and the inventory,
+    # so they are computed once.  This also keeps each consumer's filter on
+    # ``valid`` a plain column test: left lazy, Catalyst would copy every
+    # field parse of the rules into the filter.
+    return materialize(out.drop("_offset", "_vol")), facts
 
 
 VALID_COLUMNS = [
@@ -133,7 +137,9 @@ def rejections(lines: DataFrame) -> DataFrame:
     keys = F.array_sort(F.col("hdr"))
     pairs = F.transform(
         keys,
-        lambda k: F.struct(k.alias("k"), F.get(F.col("fields"), F.array_position(F.col("hdr"), k).cast("int") - 1).alias("v")),
+        lambda k: F.struct(
+            k.alias("k"), F.trim(F.get(F.col("fields"), F.array_position(F.col("hdr"), k).cast("int") - 1)).alias("v")
+        ),
     )
     raw = F.to_json(F.map_from_entries(pairs), {"ignoreNullFields": "false"})
     return bad.select(

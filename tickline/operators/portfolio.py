@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickline.functions.decimals import PRICE, VALUE, exact_product
+from tickline.functions.rules import all_hold, broken_reasons
 from tickline.functions.text import norm_code
 
 QTY = "decimal(17,8)"
@@ -49,17 +50,13 @@ def parse_transactions(trades: DataFrame) -> DataFrame:
         (F.length("symbol") > 0, "symbol is missing or blank"),
         (F.col("_copies") == 1, "transaction_id reused by differing rows"),
     ]
-    reasons = F.array_compact(
-        F.array(*[F.when(~F.coalesce(ok, F.lit(False)), F.lit(msg)) for ok, msg in rules])
-    )
-    out = rows.withColumn("_copies", copies).withColumn("_r", reasons)
-    valid = F.size("_r") == 0
+    out = rows.withColumn("_copies", copies)
     return out.select(
         "transaction_id", "account_id",
         "symbol",
         "trade_date", "side", "quantity", "unit_price", "fees",
-        valid.alias("valid"),
-        F.when(~valid, F.array_join("_r", "; ")).alias("reason"),
+        all_hold(rules).alias("valid"),
+        broken_reasons(rules).alias("reason"),
     )
 
 

@@ -102,10 +102,11 @@ def load_price_rows(eod_prices: DataFrame) -> tuple[DataFrame, DataFrame]:
     Returns ``(kept, rejected)``; rejected rows carry their violations and
     are never written.  Exact repeated rows count once.
     """
-    checked = eod_prices.withColumn("violations", violations(price_rules()))
-    rejected = checked.where(F.size("violations") > 0)
-    valid = checked.where(F.size("violations") == 0).select(*PRICE_COLUMNS)
-    return dedupe_prices(valid), rejected
+    ok = F.lit(True)
+    for _, rule in price_rules():
+        ok = ok & F.coalesce(rule, F.lit(False))
+    rejected = eod_prices.where(~ok).withColumn("violations", violations(price_rules()))
+    return dedupe_prices(eod_prices.where(ok)), rejected
 
 
 def price_coverage(eod_prices: DataFrame) -> DataFrame:

@@ -47,18 +47,24 @@ def headers(lines: DataFrame) -> DataFrame:
 
 
 def data_rows(lines: DataFrame) -> DataFrame:
-    """Data lines joined to their file's header, with split ``fields``."""
+    """Data lines joined to their file's header, with raw ``fields``.
+
+    Fields are split but trimmed only when looked up (:func:`field`): a
+    plain ``split`` is generated code, while trimming the whole array needs
+    a lambda; and Catalyst may inline a field expression into every rule
+    that uses it, so each lookup must stay cheap.
+    """
     data = lines.where(F.col("line_number") > 1)
     return data.join(headers(lines), "file_name", "left").withColumn(
-        "fields", split_fields(F.col("line_text"))
+        "fields", F.split(F.col("line_text"), ",")
     )
 
 
 def field(name: str) -> Column:
-    """Value of header column ``name`` in a data row; NULL when the file
-    lacks the column or the line is short.  Empty text becomes NULL."""
+    """Trimmed value of header column ``name`` in a data row; NULL when the
+    file lacks the column or the line is short.  Empty text becomes NULL."""
     pos = F.array_position(F.col("hdr"), F.lit(name)).cast("int")
-    v = F.get(F.col("fields"), pos - 1)
+    v = F.trim(F.get(F.col("fields"), pos - 1))
     return F.when((pos > 0) & (F.length(v) > 0), v)
 
 
