@@ -2,7 +2,7 @@
 
 import pytest
 
-from tickline.plans import advice, files, monitoring, quality, research
+from tickline.plans import advice, files, monitoring, portfolio, quality, research
 
 from conftest import duckdb_rows, normalize_rows
 
@@ -33,6 +33,17 @@ CASES = [
     (research.asof_close_job, research.ASOF_CLOSE_SQL),
     (research.ranking_history_job, research.RANKING_HISTORY_SQL),
     (research.backtest_momentum_job, research.BACKTEST_MOMENTUM_SQL),
+    (research.future_closes_job, research.FUTURE_CLOSES_SQL),
+    (quality.validate_prices_job, quality.VALIDATE_PRICES_SQL),
+    (quality.load_price_file_job, quality.LOAD_PRICE_FILE_SQL),
+    (quality.dq_ohlc_job, quality.DQ_OHLC_SQL),
+    (quality.dq_value_range_job, quality.DQ_VALUE_RANGE_SQL),
+    (quality.dq_unique_key_job, quality.DQ_UNIQUE_KEY_SQL),
+    (quality.dq_not_null_job, quality.DQ_NOT_NULL_SQL),
+    (quality.dq_suite_report_job, quality.DQ_SUITE_REPORT_SQL),
+    (advice.parse_watchlists_job, advice.PARSE_WATCHLISTS_SQL),
+    (portfolio.parse_transactions_job, portfolio.PARSE_TRANSACTIONS_SQL),
+    (portfolio.portfolio_positions_job, portfolio.PORTFOLIO_POSITIONS_SQL),
 ]
 
 

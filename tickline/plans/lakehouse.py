@@ -18,6 +18,7 @@ from tickline.operators import lakehouse as L
 from tickline.operators import quality as Q
 from tickline.operators import reports as R
 from tickline.plans.files import dq_file_checks
+from tickline.session import materialize
 from tickline.sinks.state import utc_now, write_job_event
 from tickline.sinks.tables import append_quarantine_audit, overwrite_unless_empty
 from tickline.sources.tables import read_table
@@ -139,14 +140,16 @@ def _silver(spark, out_root, run_id, job_name, bronze, transform, checks, cutove
 def silver_daily_reports_job(spark: SparkSession, root: str, out_root: str | None = None,
                              run_id: str = "silver-daily", cutover: dt.date = L.CUTOVER) -> DataFrame:
     """Checked, de-duplicated daily rows from the cutover on."""
-    bronze = R.bronze_daily_rows(_t(spark, root, "source_files"), _t(spark, root, "report_lines"))
+    # the bronze rows feed both the checks and the silver rows: compute once,
+    # as reading the stored bronze table would
+    bronze = materialize(R.bronze_daily_rows(_t(spark, root, "source_files"), _t(spark, root, "report_lines")))
     return _silver(spark, out_root, run_id, "silver_daily_reports", bronze, L.silver_daily, L.daily_checks(), cutover)
 
 
 def silver_symbol_history_job(spark: SparkSession, root: str, out_root: str | None = None,
                               run_id: str = "silver-history", cutover: dt.date = L.CUTOVER) -> DataFrame:
     """Checked history rows before the cutover, one per symbol and date."""
-    bronze = H.bronze_history_rows(_t(spark, root, "source_files"), _t(spark, root, "history_lines"))
+    bronze = materialize(H.bronze_history_rows(_t(spark, root, "source_files"), _t(spark, root, "history_lines")))
     return _silver(spark, out_root, run_id, "silver_symbol_history", bronze, L.silver_history,
                    L.history_checks(), cutover)
 

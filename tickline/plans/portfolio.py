@@ -41,3 +41,41 @@ def portfolio_valuation_job(
 def portfolio_value_history_job(spark: SparkSession, root: str, max_price_age_days: int = 7) -> DataFrame:
     """Point-in-time value of every account at each month end."""
     return P.value_history(_parsed(spark, root), read_table(spark, root, "eod_prices"), max_price_age_days)
+
+
+# DuckDB SQL stating what some of these jobs return; used by the tests.
+
+PARSE_TRANSACTIONS_SQL = """
+WITH n AS (
+  SELECT DISTINCT transaction_id, account_id, upper(trim(symbol)) AS symbol, trade_date,
+         upper(trim(side)) AS side, quantity, unit_price, fees
+  FROM trades),
+c AS (SELECT *, count(*) OVER (PARTITION BY transaction_id) AS copies FROM n),
+r AS (
+  SELECT *, concat_ws('; ',
+      CASE WHEN NOT coalesce(side IN ('BUY', 'SELL'), false) THEN 'side must be BUY or SELL' END,
+      CASE WHEN NOT coalesce(quantity > 0, false) THEN 'quantity must be > 0' END,
+      CASE WHEN NOT coalesce(unit_price > 0, false) THEN 'unit_price must be > 0' END,
+      CASE WHEN NOT coalesce(fees >= 0, false) THEN 'fees must be >= 0' END,
+      CASE WHEN NOT coalesce(length(symbol) > 0, false) THEN 'symbol is missing or blank' END,
+      CASE WHEN copies <> 1 THEN 'transaction_id reused by differing rows' END) AS why
+  FROM c)
+SELECT transaction_id, account_id, symbol, trade_date, side, quantity, unit_price, fees,
+       length(why) = 0 AS valid, nullif(why, '') AS reason
+FROM r
+"""
+
+PORTFOLIO_POSITIONS_SQL = """
+WITH p AS (""" + PARSE_TRANSACTIONS_SQL + """),
+s AS (
+  SELECT account_id, symbol, CASE WHEN side = 'SELL' THEN -quantity ELSE quantity END AS q, trade_date, transaction_id
+  FROM p WHERE valid),
+r AS (
+  SELECT *, sum(q) OVER (PARTITION BY account_id, symbol ORDER BY trade_date, transaction_id
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM s)
+SELECT account_id, symbol, CAST(sum(q) AS DECIMAL(20,8)) AS quantity, CAST(count(*) AS BIGINT) AS trade_count,
+       min(run) < 0 AS oversold
+FROM r GROUP BY ALL
+HAVING sum(q) <> 0 OR min(run) < 0
+"""

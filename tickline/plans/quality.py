@@ -231,3 +231,104 @@ FROM (
              source_name ASC NULLS FIRST, source_hash ASC NULLS FIRST, run_id ASC NULLS FIRST) AS rn
   FROM eod_prices)
 """
+
+_PRICE_RULES_SQL = [
+    ("open_positive", "open_price > 0"),
+    ("high_positive", "high_price > 0"),
+    ("low_positive", "low_price > 0"),
+    ("close_positive", "close_price > 0"),
+    ("volume_non_negative", "volume_qty >= 0"),
+    ("high_is_max", "high_price >= open_price AND high_price >= low_price AND high_price >= close_price"),
+    ("low_is_min", "low_price <= open_price AND low_price <= close_price"),
+    ("currency_inr", "currency = 'INR'"),
+    ("basis_raw", "price_basis = 'raw'"),
+    ("lineage_present", " AND ".join(
+        f"length(trim({c})) > 0"
+        for c in ("exchange", "symbol", "source_name", "source_file", "run_id", "dataset_version"))),
+]
+
+VALIDATE_PRICES_SQL = (
+    "SELECT dataset_version, exchange, symbol, trade_date, source_file, list_sort(list_filter(["
+    + ", ".join(f"CASE WHEN NOT coalesce({rule}, false) THEN '{name}' END" for name, rule in _PRICE_RULES_SQL)
+    + "], lambda x: x IS NOT NULL)) AS violations FROM eod_prices"
+)
+
+LOAD_PRICE_FILE_SQL = """
+SELECT exchange, symbol, trade_date, open_price, high_price, low_price, close_price, volume_qty, currency,
+       price_basis, source_name, source_file, source_hash, ingested_at, run_id, dataset_version
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY dataset_version, exchange, symbol, trade_date
+    ORDER BY ingested_at DESC, source_file DESC, close_price DESC) AS rn
+  FROM eod_prices WHERE """ + " AND ".join(f"coalesce({rule}, false)" for _, rule in _PRICE_RULES_SQL) + """)
+WHERE rn = 1
+"""
+
+_OHLC_VALID_SQL = (
+    "coalesce(open_price IS NOT NULL AND high_price IS NOT NULL AND low_price IS NOT NULL AND close_price IS NOT NULL"
+    " AND high_price >= greatest(open_price, close_price) AND low_price <= least(open_price, close_price)"
+    " AND high_price >= low_price, false)"
+)
+
+
+def _ratio_check_sql(valid: str, mostly: float) -> str:
+    return f"""
+SELECT CAST(count(*) AS BIGINT) AS scope_count,
+       CAST(count(*) FILTER (WHERE NOT {valid}) AS BIGINT) AS invalid_count,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE {valid}) / count(*) END AS valid_ratio,
+       CASE WHEN count(*) = 0 THEN 'PASS'
+            WHEN count(*) FILTER (WHERE {valid}) / count(*) >= {mostly} THEN 'WARN' ELSE 'FAIL' END AS status
+FROM eod_prices
+"""
+
+
+DQ_OHLC_SQL = _ratio_check_sql(_OHLC_VALID_SQL, 0.97)
+DQ_VALUE_RANGE_SQL = _ratio_check_sql("coalesce(volume_qty > 0, false)", 0.98)
+
+DQ_UNIQUE_KEY_SQL = """
+WITH k AS (SELECT count(*) AS n FROM (SELECT DISTINCT dataset_version, exchange, symbol, trade_date FROM eod_prices)),
+r AS (SELECT count(*) AS n FROM eod_prices)
+SELECT CAST(r.n AS BIGINT) AS row_count, CAST(k.n AS BIGINT) AS distinct_keys, CAST(r.n - k.n AS BIGINT) AS duplicate_rows,
+       CASE WHEN k.n = r.n THEN 'PASS' WHEN k.n / r.n >= 0.8 THEN 'WARN' ELSE 'FAIL' END AS status
+FROM r, k
+"""
+
+DQ_NOT_NULL_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, CAST(count(*) AS BIGINT) AS row_count,
+       CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_count,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE {c} IS NULL) / count(*) ELSE 0.0 END AS null_ratio,
+       CASE WHEN count(*) FILTER (WHERE {c} IS NULL) = 0 THEN 'PASS' ELSE 'WARN' END AS status
+FROM eod_prices"""
+    for c in PRICE_COLUMNS
+)
+
+DQ_SUITE_REPORT_SQL = " UNION ALL ".join(
+    [
+        f"""SELECT 'not_null:{c}' AS check_name,
+       CASE WHEN count(*) FILTER (WHERE {c} IS NULL) = 0 THEN 'PASS' ELSE 'WARN' END AS status,
+       'OBSERVE' AS action, CAST(count(*) AS BIGINT) AS row_count,
+       CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS invalid_count FROM eod_prices"""
+        for c in ("open_price", "high_price", "low_price", "close_price", "volume_qty")
+    ]
+    + [
+        f"""SELECT '{name}', s, CASE WHEN s = 'PASS' THEN 'OBSERVE' WHEN s = 'WARN' THEN '{warn}' ELSE 'QUARANTINE' END,
+       n, bad FROM (
+  SELECT CASE WHEN count(*) = 0 THEN 'PASS'
+              WHEN count(*) FILTER (WHERE {valid}) / count(*) >= {mostly} THEN 'WARN' ELSE 'FAIL' END AS s,
+         CAST(count(*) AS BIGINT) AS n, CAST(count(*) FILTER (WHERE NOT {valid}) AS BIGINT) AS bad
+  FROM eod_prices)"""
+        for name, valid, mostly, warn in (
+            ("volume_positive", "coalesce(volume_qty > 0, false)", 0.98, "OBSERVE"),
+            ("ohlc", _OHLC_VALID_SQL, 0.97, "QUARANTINE"),
+        )
+    ]
+    + [
+        """SELECT 'unique_key', s, CASE WHEN s = 'PASS' THEN 'OBSERVE' WHEN s = 'WARN' THEN 'CLEAN' ELSE 'QUARANTINE' END,
+       n, n - d FROM (
+  SELECT CASE WHEN d = n THEN 'PASS' WHEN d / n >= 0.8 THEN 'WARN' ELSE 'FAIL' END AS s, n, d
+  FROM (SELECT CAST(count(*) AS BIGINT) AS n,
+               (SELECT CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT dataset_version, exchange, symbol, trade_date
+                                                      FROM eod_prices)) AS d
+        FROM eod_prices))"""
+    ]
+)

@@ -316,3 +316,16 @@ SELECT symbol, trade_date AS signal_date, close_price, CAST(mom AS DECIMAL(20,8)
        fdate AS future_date, fut AS future_close_price, CAST(fwd AS DECIMAL(20,8)) AS forward_return
 FROM m
 """
+
+FUTURE_CLOSES_SQL = "WITH " + PANEL_SQL + """,
+probes AS (
+  SELECT DISTINCT input_dataset_version, symbol, as_of_date FROM advice_requests WHERE as_of_date IS NOT NULL),
+m AS (
+  SELECT p.input_dataset_version, p.symbol, p.as_of_date, x.trade_date, x.close_price,
+         row_number() OVER (PARTITION BY p.input_dataset_version, p.symbol, p.as_of_date ORDER BY x.trade_date) AS step
+  FROM probes p JOIN panel x
+    ON x.dataset_version = p.input_dataset_version AND x.symbol = p.symbol
+   AND x.trade_date > p.as_of_date AND x.trade_date <= DATE '2025-12-31')
+SELECT input_dataset_version, symbol, as_of_date, CAST(step AS BIGINT) AS step, trade_date, close_price
+FROM m WHERE step <= 20
+"""
