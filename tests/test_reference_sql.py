@@ -44,6 +44,10 @@ CASES = [
     (advice.parse_watchlists_job, advice.PARSE_WATCHLISTS_SQL),
     (portfolio.parse_transactions_job, portfolio.PARSE_TRANSACTIONS_SQL),
     (portfolio.portfolio_positions_job, portfolio.PORTFOLIO_POSITIONS_SQL),
+    (portfolio.portfolio_valuation_job, portfolio.PORTFOLIO_VALUATION_SQL),
+    (monitoring.latest_run_per_job_job, monitoring.LATEST_RUN_PER_JOB_SQL),
+    (monitoring.run_quality_job, monitoring.RUN_QUALITY_SQL),
+    (research.backtest_summary_job, research.BACKTEST_SUMMARY_SQL),
 ]
 
 

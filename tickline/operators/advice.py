@@ -334,18 +334,20 @@ def ranking_buckets(evals: DataFrame, bucket_size: int = 10) -> DataFrame:
     ret = F.col("forward_return").cast("decimal(38,8)")
     is_top = F.col("bucket") == "top"
     is_bottom = F.col("bucket") == "bottom"
-    top_mean = F.sum(F.when(is_top, ret)) / F.lit(k)
-    bottom_mean = F.sum(F.when(is_bottom, ret)) / F.lit(k)
+    top_sum = F.sum(F.when(is_top, ret))
+    bottom_sum = F.sum(F.when(is_bottom, ret))
+    top_mean = top_sum.cast("double") / F.lit(k)
+    bottom_mean = bottom_sum.cast("double") / F.lit(k)
     return members.groupBy("ranking_run_id").agg(
         F.min(F.when(is_top, F.col("rank"))).cast("long").alias("top_min_rank"),
         F.max(F.when(is_top, F.col("rank"))).cast("long").alias("top_max_rank"),
-        top_mean.cast("double").alias("top_mean"),
+        top_mean.alias("top_mean"),
         median_of("forward_return", where=is_top).alias("top_median"),
         (F.count_if(is_top & (ret > 0)) / F.lit(k)).cast("double").alias("top_positive_rate"),
         F.min(F.when(is_bottom, F.col("rank"))).cast("long").alias("bottom_min_rank"),
         F.max(F.when(is_bottom, F.col("rank"))).cast("long").alias("bottom_max_rank"),
-        bottom_mean.cast("double").alias("bottom_mean"),
+        bottom_mean.alias("bottom_mean"),
         median_of("forward_return", where=is_bottom).alias("bottom_median"),
         (F.count_if(is_bottom & (ret > 0)) / F.lit(k)).cast("double").alias("bottom_positive_rate"),
-        (top_mean - bottom_mean).cast("double").alias("spread"),
+        ((top_sum - bottom_sum).cast("double") / F.lit(k)).alias("spread"),
     )

@@ -309,15 +309,14 @@ def backtest_ranking(
         F.count_if((F.col("_bucket") == "top") & (ret > 0)).alias("_top_pos"),
         F.count_if((F.col("_bucket") == "bottom") & (ret > 0)).alias("_bottom_pos"),
     )
-    kk = F.lit(k).cast("decimal(10,0)")
-    top_mean = F.col("_top_sum") / kk
-    bottom_mean = F.col("_bottom_sum") / kk
+    top_mean = F.col("_top_sum").cast("double") / F.lit(k)
+    bottom_mean = F.col("_bottom_sum").cast("double") / F.lit(k)
     completed = per_date.where(F.col("_complete")).select(
         F.col("trade_date").alias("ranking_date"),
         "ranked_count",
-        top_mean.cast("double").alias("top_mean_return"),
-        bottom_mean.cast("double").alias("bottom_mean_return"),
-        (top_mean - bottom_mean).cast("double").alias("spread"),
+        top_mean.alias("top_mean_return"),
+        bottom_mean.alias("bottom_mean_return"),
+        ((F.col("_top_sum") - F.col("_bottom_sum")).cast("double") / F.lit(k)).alias("spread"),
         (F.col("_top_pos") / F.lit(k)).cast("double").alias("top_positive_rate"),
         (F.col("_bottom_pos") / F.lit(k)).cast("double").alias("bottom_positive_rate"),
     )

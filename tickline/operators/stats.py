@@ -1,6 +1,7 @@
 """Exact summary statistics over decimal returns.
 
-Means are exact decimal sums divided once, then cast to double.  Medians
+Means are exact decimal sums, cast to double and divided once (a decimal
+quotient would be cut to the operands' scale by Spark's precision rules).  Medians
 are exact: the middle value, or the mean of the two middle values.  Values
 are numbered within their group (in value buckets, so no group is sorted
 in one task, and nothing is collected into a list), and the middle rows
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 def exact_mean(c: Column) -> Column:
     """Mean of a decimal column: exact sum over count, as double."""
-    return (F.sum(c.cast("decimal(38,8)")) / F.count(c)).cast("double")
+    return F.sum(c.cast("decimal(38,8)")).cast("double") / F.count(c)
 
 
 def with_median_rank(df: DataFrame, keys: list[str], value: str, tag: str = "m") -> DataFrame:
@@ -51,7 +52,7 @@ def median_of(value: str, tag: str = "m", where: Column | None = None, decimal:
     by :func:`with_median_rank` (optionally restricted by ``where``)."""
     cond = is_middle(tag) if where is None else (is_middle(tag) & where)
     v = F.col(value).cast("decimal(38,8)") if decimal else F.col(value).cast("double")
-    return (F.sum(F.when(cond, v)) / F.count(F.when(cond, F.lit(1)))).cast("double")
+    return F.sum(F.when(cond, v)).cast("double") / F.count(F.when(cond, F.lit(1)))
 
 
 def hit(action: Column, ret: Column) -> Column:

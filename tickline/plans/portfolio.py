@@ -79,3 +79,25 @@ SELECT account_id, symbol, CAST(sum(q) AS DECIMAL(20,8)) AS quantity, CAST(count
 FROM r GROUP BY ALL
 HAVING sum(q) <> 0 OR min(run) < 0
 """
+
+PORTFOLIO_VALUATION_SQL = """
+WITH h AS (SELECT * FROM (""" + PORTFOLIO_POSITIONS_SQL + """) WHERE quantity > 0 AND NOT oversold),
+px AS (
+  SELECT symbol, trade_date AS price_date, close_price FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol
+                                 ORDER BY trade_date DESC, ingested_at DESC, source_file DESC, close_price DESC) AS rn
+    FROM eod_prices WHERE close_price > 0 AND trade_date <= DATE '2025-12-31')
+  WHERE rn = 1),
+v AS (
+  SELECT h.account_id, h.symbol, h.quantity, px.price_date, px.close_price,
+         CASE WHEN px.price_date IS NULL THEN 'NO_PRICE'
+              WHEN DATE '2025-12-31' - px.price_date > 7 THEN 'STALE_PRICE' ELSE 'VALUED' END AS status
+  FROM h LEFT JOIN px USING (symbol))
+SELECT account_id, symbol, quantity, price_date, close_price, status,
+       CASE WHEN status = 'VALUED' THEN CAST(quantity * close_price AS DECIMAL(38,16)) END AS market_value
+FROM v
+UNION ALL
+SELECT NULL, NULL, NULL, NULL, NULL, 'TOTAL',
+       CAST(coalesce(sum(CASE WHEN status = 'VALUED' THEN quantity * close_price END), 0) AS DECIMAL(38,16))
+FROM v
+"""

@@ -329,3 +329,17 @@ m AS (
 SELECT input_dataset_version, symbol, as_of_date, CAST(step AS BIGINT) AS step, trade_date, close_price
 FROM m WHERE step <= 20
 """
+
+BACKTEST_SUMMARY_SQL = """
+WITH b AS (""" + BACKTEST_MOMENTUM_SQL + """)
+SELECT symbol, action, CAST(count(*) AS BIGINT) AS observation_count,
+       CAST(sum(forward_return) AS DOUBLE) / count(*) AS mean_forward_return,
+       median(CAST(forward_return AS DOUBLE)) AS median_forward_return,
+       CAST(count(*) FILTER (WHERE action IN ('BUY', 'SELL')) AS BIGINT) AS directional_count,
+       CAST(count(*) FILTER (WHERE (action = 'BUY' AND forward_return > 0) OR (action = 'SELL' AND forward_return < 0))
+            AS BIGINT) AS hit_count,
+       CASE WHEN count(*) FILTER (WHERE action IN ('BUY', 'SELL')) > 0 THEN
+         count(*) FILTER (WHERE (action = 'BUY' AND forward_return > 0) OR (action = 'SELL' AND forward_return < 0))
+         / count(*) FILTER (WHERE action IN ('BUY', 'SELL')) END AS hit_rate
+FROM b GROUP BY symbol, action
+"""
