@@ -48,6 +48,10 @@ CASES = [
     (monitoring.latest_run_per_job_job, monitoring.LATEST_RUN_PER_JOB_SQL),
     (monitoring.run_quality_job, monitoring.RUN_QUALITY_SQL),
     (research.backtest_summary_job, research.BACKTEST_SUMMARY_SQL),
+    (files.parse_daily_reports_job, files.PARSE_DAILY_REPORTS_SQL),
+    (files.report_fingerprints_job, files.REPORT_FINGERPRINTS_SQL),
+    (files.resolve_duplicate_files_job, files.RESOLVE_DUPLICATE_FILES_SQL),
+    (files.stage_daily_reports_job, files.STAGE_DAILY_REPORTS_SQL),
 ]
 
 

@@ -177,3 +177,104 @@ SELECT s.file_name, s.feed, s.size_bytes, s.content_sha256,
 FROM source_files s LEFT JOIN c USING (file_name, feed)
 ORDER BY s.file_name
 """
+
+# Daily reports in DuckDB: lines split and trimmed, values by header name.
+_REPORT_BASE_SQL = """
+files AS (SELECT file_name, content_sha256 FROM source_files WHERE feed = 'daily_report'),
+lines AS (SELECT l.* FROM report_lines l SEMI JOIN files USING (file_name)),
+hdr AS (SELECT file_name, list_transform(string_split(line_text, ','), lambda x: trim(x)) AS h
+        FROM lines WHERE line_number = 1),
+raw AS (
+  SELECT l.file_name, l.line_number, list_transform(string_split(l.line_text, ','), lambda x: trim(x)) AS f, hdr.h
+  FROM lines l LEFT JOIN hdr USING (file_name) WHERE l.line_number > 1),
+fld AS (
+  SELECT file_name, line_number,
+         coalesce(list_has_all(h, ['SYMBOL', 'SERIES', 'DATE1', 'OPEN_PRICE', 'HIGH_PRICE', 'LOW_PRICE',
+                                   'CLOSE_PRICE', 'TTL_TRD_QNTY']), false) AS cols,
+         nullif(f[list_position(h, 'SYMBOL')], '') AS v_symbol,
+         nullif(f[list_position(h, 'SERIES')], '') AS v_series,
+         nullif(f[list_position(h, 'DATE1')], '') AS v_date,
+         nullif(f[list_position(h, 'OPEN_PRICE')], '') AS v_open,
+         nullif(f[list_position(h, 'HIGH_PRICE')], '') AS v_high,
+         nullif(f[list_position(h, 'LOW_PRICE')], '') AS v_low,
+         nullif(f[list_position(h, 'CLOSE_PRICE')], '') AS v_close,
+         nullif(f[list_position(h, 'TTL_TRD_QNTY')], '') AS v_qty
+  FROM raw),
+eq AS (
+  SELECT file_name, line_number, cols, upper(v_symbol) AS symbol,
+         CAST(try_strptime(v_date, '%d-%b-%Y') AS DATE) AS trade_date,
+         TRY_CAST(v_open AS DECIMAL(20,8)) AS open_price, TRY_CAST(v_high AS DECIMAL(20,8)) AS high_price,
+         TRY_CAST(v_low AS DECIMAL(20,8)) AS low_price, TRY_CAST(v_close AS DECIMAL(20,8)) AS close_price,
+         TRY_CAST(v_qty AS DECIMAL(38,8)) AS qty_dec
+  FROM fld WHERE v_series = 'EQ'),
+typed AS (
+  SELECT *, CASE WHEN qty_dec = floor(qty_dec) THEN CAST(qty_dec AS BIGINT) END AS volume_qty FROM eq),
+judged AS (
+  SELECT *, cols AND coalesce(symbol IS NOT NULL AND trade_date IS NOT NULL AND open_price > 0 AND high_price > 0
+            AND low_price > 0 AND close_price > 0 AND volume_qty >= 0 AND high_price >= open_price
+            AND high_price >= low_price AND high_price >= close_price AND low_price <= open_price
+            AND low_price <= close_price, false) AS row_ok
+  FROM typed),
+facts AS (
+  SELECT files.file_name, files.content_sha256,
+         (SELECT count(*) FROM lines WHERE lines.file_name = files.file_name) AS line_count,
+         coalesce((SELECT list_has_all(h, ['SYMBOL', 'SERIES', 'DATE1', 'OPEN_PRICE', 'HIGH_PRICE', 'LOW_PRICE',
+                                           'CLOSE_PRICE', 'TTL_TRD_QNTY'])
+                   FROM hdr WHERE hdr.file_name = files.file_name), false) AS has_columns
+  FROM files),
+per AS (
+  SELECT file_name, count(*) AS eq_rows, bool_and(row_ok) AS rows_ok, count(DISTINCT trade_date) AS dates,
+         min(trade_date) AS one_date, count(*) - count(DISTINCT symbol) AS repeated,
+         sha256(string_agg(concat_ws('|', 'NSE', symbol, strftime(trade_date, '%Y-%m-%d'),
+                                     CAST(open_price AS VARCHAR), CAST(high_price AS VARCHAR),
+                                     CAST(low_price AS VARCHAR), CAST(close_price AS VARCHAR),
+                                     CAST(volume_qty AS VARCHAR), 'INR', 'raw'),
+                           chr(10) ORDER BY symbol, concat_ws('|', 'NSE', symbol, strftime(trade_date, '%Y-%m-%d'),
+                                     CAST(open_price AS VARCHAR), CAST(high_price AS VARCHAR),
+                                     CAST(low_price AS VARCHAR), CAST(close_price AS VARCHAR),
+                                     CAST(volume_qty AS VARCHAR), 'INR', 'raw'))) AS fingerprint
+  FROM judged GROUP BY file_name),
+summary AS (
+  SELECT facts.*, line_count > 0 AND has_columns AND coalesce(rows_ok, true) AS file_ok,
+         coalesce(eq_rows, 0) AS row_count, coalesce(dates, 0) AS date_count, coalesce(repeated, 0) AS repeated,
+         CASE WHEN dates = 1 THEN one_date END AS trade_date, fingerprint,
+         regexp_extract(facts.file_name, '^(.*)/[^/]*$', 1) AS folder
+  FROM facts LEFT JOIN per USING (file_name))
+"""
+
+PARSE_DAILY_REPORTS_SQL = "WITH " + _REPORT_BASE_SQL + """
+SELECT j.file_name, j.line_number, j.symbol, j.trade_date, j.open_price, j.high_price, j.low_price, j.close_price,
+       j.volume_qty, s.file_ok
+FROM judged j JOIN summary s USING (file_name)
+"""
+
+REPORT_FINGERPRINTS_SQL = "WITH " + _REPORT_BASE_SQL + """
+SELECT file_name, trade_date, CAST(row_count AS BIGINT) AS row_count, fingerprint
+FROM summary WHERE file_ok AND row_count > 0
+"""
+
+
+def _decided_sql(failed: str) -> str:
+    return "WITH " + _REPORT_BASE_SQL + f""",
+d AS (SELECT *, {failed} AS failed FROM summary),
+c AS (
+  SELECT *, row_number() OVER (PARTITION BY folder, trade_date ORDER BY file_name) AS k,
+         first_value(fingerprint) OVER (PARTITION BY folder, trade_date ORDER BY file_name) AS kept_fp
+  FROM d WHERE NOT failed AND row_count > 0),
+v AS (
+  SELECT d.file_name, d.trade_date, d.file_ok, d.row_count, d.content_sha256,
+         CASE WHEN d.failed THEN 'FAILED' WHEN d.row_count = 0 THEN 'NO_ROWS' WHEN c.k = 1 THEN 'KEPT'
+              WHEN c.fingerprint = c.kept_fp THEN 'SKIPPED' ELSE 'CONFLICT' END AS verdict
+  FROM d LEFT JOIN c USING (file_name))
+"""
+
+
+RESOLVE_DUPLICATE_FILES_SQL = _decided_sql("NOT file_ok OR date_count > 1") + """
+SELECT file_name, CASE WHEN file_ok AND row_count > 0 THEN trade_date END AS trade_date, verdict FROM v
+"""
+
+STAGE_DAILY_REPORTS_SQL = _decided_sql("NOT file_ok OR date_count > 1 OR repeated > 0") + """
+SELECT 'NSE' AS exchange, j.symbol, j.trade_date, j.open_price, j.high_price, j.low_price, j.close_price,
+       j.volume_qty, j.file_name AS source_file, v.content_sha256 AS source_hash
+FROM judged j JOIN v USING (file_name) WHERE v.verdict = 'KEPT'
+"""
