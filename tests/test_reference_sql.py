@@ -67,3 +67,27 @@ def test_job_matches_sql(spark, data_dir, scale, job, sql):
     want = normalize_rows(duckdb_rows(root, sql, TABLES))
     assert len(got) == len(want)
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_history_staging_matches_sql(spark, data_dir, scale):
+    import os
+
+    root = os.path.join(data_dir, scale)
+    got = normalize_rows(files.stage_symbol_history_job(spark, root).collect())
+    want = normalize_rows(duckdb_rows(root, files.STAGE_SYMBOL_HISTORY_SQL, TABLES))
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_history_inventory_matches_sql(spark, data_dir, scale):
+    """The error text is free, so the comparison uses whether a file failed."""
+    import os
+
+    from pyspark.sql import functions as F
+
+    root = os.path.join(data_dir, scale)
+    inv = files.inventory_symbol_history_job(spark, root)
+    got = normalize_rows(inv.withColumn("error", F.col("error").isNotNull()).collect())
+    want = normalize_rows(duckdb_rows(root, files.INVENTORY_SYMBOL_HISTORY_SQL, TABLES))
+    assert got == want

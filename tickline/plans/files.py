@@ -278,3 +278,81 @@ SELECT 'NSE' AS exchange, j.symbol, j.trade_date, j.open_price, j.high_price, j.
        j.volume_qty, j.file_name AS source_file, v.content_sha256 AS source_hash
 FROM judged j JOIN v USING (file_name) WHERE v.verdict = 'KEPT'
 """
+
+# Symbol history files in DuckDB: header set check, values by name, rules.
+_HISTORY_BASE_SQL = """
+files AS (
+  SELECT file_name, regexp_extract(file_name, '([^/]*)$', 1) AS base FROM source_files WHERE feed = 'symbol_history'),
+lines AS (SELECT l.* FROM history_lines l SEMI JOIN files USING (file_name)),
+hdr AS (SELECT file_name, list_transform(string_split(line_text, ','), lambda x: trim(x)) AS h
+        FROM lines WHERE line_number = 1),
+facts AS (
+  SELECT f.file_name,
+         CASE WHEN suffix(f.base, '.NS.csv.gz') THEN upper(regexp_replace(f.base, '\\.csv\\.gz$', '')) END AS source_symbol,
+         CASE WHEN NOT suffix(f.base, '.NS.csv.gz') THEN 'name'
+              WHEN (SELECT count(*) FROM lines WHERE lines.file_name = f.file_name) = 0 THEN 'empty'
+              WHEN NOT coalesce((SELECT len(h) = len(list_distinct(h))
+                                        AND list_has_all(h, ['Date', 'Open', 'High', 'Low', 'Close', 'Volume',
+                                                             'Dividends', 'Stock Splits'])
+                                        AND list_has_all(['Date', 'Open', 'High', 'Low', 'Close', 'Volume',
+                                                          'Dividends', 'Stock Splits', 'Capital Gains'], h)
+                                 FROM hdr WHERE hdr.file_name = f.file_name), false) THEN 'header'
+         END AS error
+  FROM files f),
+raw AS (
+  SELECT l.file_name, l.line_number, list_transform(string_split(l.line_text, ','), lambda x: trim(x)) AS f, hdr.h
+  FROM lines l JOIN hdr USING (file_name) JOIN facts USING (file_name)
+  WHERE l.line_number > 1 AND facts.error IS NULL),
+fld AS (
+  SELECT file_name, line_number,
+         nullif(f[list_position(h, 'Date')], '') AS v_date,
+         nullif(f[list_position(h, 'Open')], '') AS v_open, nullif(f[list_position(h, 'High')], '') AS v_high,
+         nullif(f[list_position(h, 'Low')], '') AS v_low, nullif(f[list_position(h, 'Close')], '') AS v_close,
+         nullif(f[list_position(h, 'Volume')], '') AS v_vol, nullif(f[list_position(h, 'Dividends')], '') AS v_div,
+         nullif(f[list_position(h, 'Stock Splits')], '') AS v_split
+  FROM raw),
+typed AS (
+  SELECT file_name, line_number,
+         coalesce(regexp_full_match(v_date, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}[+-]\\d{2}:\\d{2}'), false) AS has_offset,
+         try_strptime(v_date, '%Y-%m-%d %H:%M:%S%z') AS ts,
+         TRY_CAST(v_open AS DECIMAL(20,8)) AS open_price, TRY_CAST(v_high AS DECIMAL(20,8)) AS high_price,
+         TRY_CAST(v_low AS DECIMAL(20,8)) AS low_price, TRY_CAST(v_close AS DECIMAL(20,8)) AS close_price,
+         TRY_CAST(v_vol AS DECIMAL(38,8)) AS vol, TRY_CAST(v_div AS DECIMAL(20,8)) AS dividends,
+         TRY_CAST(v_split AS DECIMAL(20,8)) AS stock_splits
+  FROM fld),
+judged AS (
+  SELECT t.*, CASE WHEN t.has_offset THEN t.ts END AS source_timestamp,
+         CASE WHEN t.has_offset AND t.ts IS NOT NULL
+              THEN DATE '1970-01-01' + CAST(floor((epoch(t.ts) + 19800) / 86400) AS INTEGER) END AS trade_date,
+         CASE WHEN t.vol = floor(t.vol) THEN CAST(t.vol AS BIGINT) END AS volume_qty,
+         t.has_offset AND t.ts IS NOT NULL
+         AND coalesce(t.open_price > 0 AND t.high_price > 0 AND t.low_price > 0 AND t.close_price > 0, false)
+         AND coalesce(t.vol = floor(t.vol) AND t.vol >= 0, false)
+         AND coalesce(t.dividends >= 0 AND t.stock_splits >= 0, false)
+         AND coalesce(t.high_price >= t.open_price AND t.high_price >= t.low_price AND t.high_price >= t.close_price
+                      AND t.low_price <= t.open_price AND t.low_price <= t.close_price, false) AS valid,
+         f.source_symbol, regexp_replace(f.source_symbol, '\\.NS$', '') AS symbol
+  FROM typed t JOIN facts f USING (file_name))
+"""
+
+STAGE_SYMBOL_HISTORY_SQL = "WITH " + _HISTORY_BASE_SQL + """
+SELECT file_name AS source_file, line_number, source_symbol, symbol, source_timestamp, trade_date,
+       open_price, high_price, low_price, close_price, volume_qty, dividends, stock_splits
+FROM judged WHERE valid
+"""
+
+INVENTORY_SYMBOL_HISTORY_SQL = "WITH " + _HISTORY_BASE_SQL + """,
+per AS (
+  SELECT file_name, count(*) FILTER (WHERE valid) AS valid_rows, count(*) FILTER (WHERE NOT valid) AS rejected_rows,
+         min(trade_date) FILTER (WHERE valid) AS first_trade_date, max(trade_date) FILTER (WHERE valid) AS last_trade_date
+  FROM judged GROUP BY file_name),
+f AS (
+  SELECT facts.file_name, facts.source_symbol, CAST(coalesce(valid_rows, 0) AS BIGINT) AS valid_rows,
+         CAST(coalesce(rejected_rows, 0) AS BIGINT) AS rejected_rows, first_trade_date, last_trade_date,
+         facts.error IS NOT NULL AS failed
+  FROM facts LEFT JOIN per USING (file_name))
+SELECT file_name, source_symbol, valid_rows, rejected_rows, first_trade_date, last_trade_date, failed FROM f
+UNION ALL
+SELECT NULL, NULL, CAST(sum(valid_rows) AS BIGINT), CAST(sum(rejected_rows) AS BIGINT),
+       min(first_trade_date), max(last_trade_date), false FROM f
+"""
