@@ -52,6 +52,10 @@ CASES = [
     (files.report_fingerprints_job, files.REPORT_FINGERPRINTS_SQL),
     (files.resolve_duplicate_files_job, files.RESOLVE_DUPLICATE_FILES_SQL),
     (files.stage_daily_reports_job, files.STAGE_DAILY_REPORTS_SQL),
+    (advice.record_recommendations_job, advice.RECORD_RECOMMENDATIONS_SQL),
+    (advice.evaluate_recommendations_job, advice.EVALUATE_RECOMMENDATIONS_SQL),
+    (advice.completed_evaluations_job, advice.COMPLETED_EVALUATIONS_SQL),
+    (advice.evaluation_summary_job, advice.EVALUATION_SUMMARY_SQL),
 ]
 
 
