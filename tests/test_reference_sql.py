@@ -7,7 +7,7 @@ from tickline.plans import advice, files, monitoring, portfolio, quality, resear
 from conftest import duckdb_rows, normalize_rows
 
 TABLES = ["eod_prices", "trades", "watchlists", "source_files", "report_lines", "history_lines",
-          "refresh_log", "job_events", "run_log", "advice_requests"]
+          "refresh_log", "job_events", "run_log", "advice_requests", "ranking_requests"]
 
 CASES = [
     (research.momentum_signals_job, research.MOMENTUM_SIGNALS_SQL),
@@ -56,6 +56,9 @@ CASES = [
     (advice.evaluate_recommendations_job, advice.EVALUATE_RECOMMENDATIONS_SQL),
     (advice.completed_evaluations_job, advice.COMPLETED_EVALUATIONS_SQL),
     (advice.evaluation_summary_job, advice.EVALUATION_SUMMARY_SQL),
+    (advice.record_ranking_snapshots_job, advice.RECORD_RANKING_SNAPSHOTS_SQL),
+    (advice.evaluate_ranking_snapshots_job, advice.EVALUATE_RANKING_SNAPSHOTS_SQL),
+    (advice.ranking_action_summary_job, advice.RANKING_ACTION_SUMMARY_SQL),
 ]
 
 
