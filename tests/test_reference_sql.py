@@ -59,6 +59,9 @@ CASES = [
     (advice.record_ranking_snapshots_job, advice.RECORD_RANKING_SNAPSHOTS_SQL),
     (advice.evaluate_ranking_snapshots_job, advice.EVALUATE_RANKING_SNAPSHOTS_SQL),
     (advice.ranking_action_summary_job, advice.RANKING_ACTION_SUMMARY_SQL),
+    (files.dq_file_checks_job, files.DQ_FILE_CHECKS_SQL),
+    (research.universe_history_job, research.UNIVERSE_HISTORY_SQL),
+    (research.rank_extremes_job, research.RANK_EXTREMES_SQL),
 ]
 
 
@@ -98,3 +101,17 @@ def test_history_inventory_matches_sql(spark, data_dir, scale):
     got = normalize_rows(inv.withColumn("error", F.col("error").isNotNull()).collect())
     want = normalize_rows(duckdb_rows(root, files.INVENTORY_SYMBOL_HISTORY_SQL, TABLES))
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_stream_and_resume_jobs_match_batch_sql(spark, data_dir, scale):
+    import os
+
+    from tickline.plans import streams
+
+    root = os.path.join(data_dir, scale)
+    want = normalize_rows(duckdb_rows(root, files.STAGE_DAILY_REPORTS_SQL, TABLES))
+    assert normalize_rows(streams.stream_daily_reports_job(spark, root).collect()) == want
+    assert normalize_rows(streams.resume_daily_staging_job(spark, root).collect()) == want
+    states = normalize_rows(duckdb_rows(root, monitoring.LATEST_RUN_STATES_SQL, TABLES))
+    assert normalize_rows(streams.stream_run_states_job(spark, root).collect()) == states

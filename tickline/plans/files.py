@@ -356,3 +356,22 @@ UNION ALL
 SELECT NULL, NULL, CAST(sum(valid_rows) AS BIGINT), CAST(sum(rejected_rows) AS BIGINT),
        min(first_trade_date), max(last_trade_date), false FROM f
 """
+
+DQ_FILE_CHECKS_SQL = """
+WITH feeds AS (SELECT * FROM (VALUES ('daily_report'), ('symbol_history')) AS t(feed)),
+nf AS (SELECT feed, count(*) AS n FROM source_files GROUP BY feed),
+nr AS (
+  SELECT 'daily_report' AS feed, count(*) AS n FROM report_lines l
+  WHERE l.line_number > 1 AND l.file_name IN (SELECT file_name FROM source_files WHERE feed = 'daily_report')
+  UNION ALL
+  SELECT 'symbol_history', count(*) FROM history_lines l
+  WHERE l.line_number > 1 AND l.file_name IN (SELECT file_name FROM source_files WHERE feed = 'symbol_history'))
+SELECT f.feed, 'files_exist' AS check_name, CAST(coalesce(nf.n, 0) AS BIGINT) AS observed_count,
+       CASE WHEN coalesce(nf.n, 0) >= 1 THEN 'PASS' ELSE 'FAIL' END AS status, 'OBSERVE' AS action
+FROM feeds f LEFT JOIN nf USING (feed)
+UNION ALL
+SELECT f.feed, 'min_rows', CAST(coalesce(nr.n, 0) AS BIGINT),
+       CASE WHEN coalesce(nr.n, 0) >= 1 THEN 'PASS' ELSE 'FAIL' END,
+       CASE WHEN coalesce(nr.n, 0) >= 1 THEN 'OBSERVE' ELSE 'BLOCK' END
+FROM feeds f LEFT JOIN nr USING (feed)
+"""

@@ -343,3 +343,16 @@ SELECT symbol, action, CAST(count(*) AS BIGINT) AS observation_count,
          / count(*) FILTER (WHERE action IN ('BUY', 'SELL')) END AS hit_rate
 FROM b GROUP BY symbol, action
 """
+
+UNIVERSE_HISTORY_SQL = "WITH " + PANEL_SQL + """
+SELECT symbol, trade_date, close_price FROM panel
+WHERE dataset_version = 'nse_eod_v1' AND trade_date <= DATE '2025-06-30'
+"""
+
+RANK_EXTREMES_SQL = "WITH r AS (" + RANK_MOMENTUM_SQL + """),
+n AS (SELECT count(*) AS n FROM r)
+SELECT 'top' AS list, rank AS position, rank, symbol, momentum_return FROM r WHERE rank <= 10
+UNION ALL
+SELECT 'bottom', CAST(n.n - r.rank + 1 AS BIGINT), r.rank, r.symbol, r.momentum_return
+FROM r, n WHERE n.n > 10 AND r.rank > n.n - 10
+"""
