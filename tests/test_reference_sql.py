@@ -115,3 +115,14 @@ def test_stream_and_resume_jobs_match_batch_sql(spark, data_dir, scale):
     assert normalize_rows(streams.resume_daily_staging_job(spark, root).collect()) == want
     states = normalize_rows(duckdb_rows(root, monitoring.LATEST_RUN_STATES_SQL, TABLES))
     assert normalize_rows(streams.stream_run_states_job(spark, root).collect()) == states
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("k", [2, 3, 10])
+def test_ranking_backtest_matches_sql(spark, data_dir, scale, k):
+    import os
+
+    root = os.path.join(data_dir, scale)
+    got = normalize_rows(research.backtest_ranking_job(spark, root, bucket_size=k).collect())
+    want = normalize_rows(duckdb_rows(root, research.backtest_ranking_sql(k), TABLES))
+    assert got == want

@@ -356,3 +356,60 @@ UNION ALL
 SELECT 'bottom', CAST(n.n - r.rank + 1 AS BIGINT), r.rank, r.symbol, r.momentum_return
 FROM r, n WHERE n.n > 10 AND r.rank > n.n - 10
 """
+
+
+def backtest_ranking_sql(bucket_size: int = 10, step: int = 20, start: str = "2024-01-01",
+                         end: str = "2025-06-30", cutoff: str = "2025-12-31") -> str:
+    """DuckDB statement of the rolling ranking backtest (all symbols)."""
+    k = bucket_size
+    return f"""
+WITH panel AS (
+  SELECT symbol, trade_date, close_price FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY dataset_version, symbol, trade_date
+      ORDER BY ingested_at DESC, source_file DESC, close_price DESC) AS rn
+    FROM eod_prices WHERE close_price > 0 AND dataset_version = 'nse_eod_v1')
+  WHERE rn = 1),
+obs AS (
+  SELECT *, lag(close_price, 20) OVER w AS prev, lead(close_price, 20) OVER w AS fut,
+         lead(trade_date, 20) OVER w AS fdate
+  FROM panel WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)),
+dates AS (
+  SELECT trade_date FROM (
+    SELECT trade_date, row_number() OVER (ORDER BY trade_date) AS k
+    FROM (SELECT DISTINCT trade_date FROM panel
+          WHERE trade_date BETWEEN DATE '{start}' AND DATE '{end}'))
+  WHERE (k - 1) % {step} = 0),
+units AS (
+  SELECT o.*, CAST(close_price * 100000000 AS HUGEINT) AS cu, CAST(prev * 100000000 AS HUGEINT) AS pu,
+         CAST(fut * 100000000 AS HUGEINT) AS fu
+  FROM obs o SEMI JOIN dates USING (trade_date) WHERE prev IS NOT NULL),
+m AS (
+  SELECT *, CAST(sign(cu - pu) * ((2 * abs(cu - pu) * 100000000 + pu) // (2 * pu)) AS DECIMAL(38,0))
+            * CAST(0.00000001 AS DECIMAL(10,8)) AS mom,
+         CASE WHEN fut IS NOT NULL THEN
+           CAST(sign(fu - cu) * ((2 * abs(fu - cu) * 100000000 + cu) // (2 * cu)) AS DECIMAL(38,0))
+           * CAST(0.00000001 AS DECIMAL(10,8)) END AS fwd
+  FROM units),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY trade_date ORDER BY mom DESC, symbol ASC) AS r,
+         count(*) OVER (PARTITION BY trade_date) AS n
+  FROM m),
+b AS (
+  SELECT *, CASE WHEN r <= {k} THEN 'top' WHEN r > n - {k} THEN 'bottom' END AS bucket
+  FROM ranked WHERE n >= {2 * k}),
+per AS (
+  SELECT trade_date, max(n) AS n,
+         bool_and(fdate IS NOT NULL AND fdate <= DATE '{cutoff}') AS complete,
+         sum(fwd) FILTER (WHERE bucket = 'top') AS ts, sum(fwd) FILTER (WHERE bucket = 'bottom') AS bs,
+         count(*) FILTER (WHERE bucket = 'top' AND fwd > 0) AS tp,
+         count(*) FILTER (WHERE bucket = 'bottom' AND fwd > 0) AS bp
+  FROM b WHERE bucket IS NOT NULL GROUP BY trade_date)
+SELECT trade_date AS ranking_date, CAST(n AS BIGINT) AS ranked_count,
+       CAST(ts AS DOUBLE) / {k} AS top_mean_return, CAST(bs AS DOUBLE) / {k} AS bottom_mean_return,
+       CAST(ts - bs AS DOUBLE) / {k} AS spread, tp / {k} AS top_positive_rate, bp / {k} AS bottom_positive_rate
+FROM per WHERE complete
+"""
+
+
+BACKTEST_RANKING_SQL = backtest_ranking_sql()
