@@ -62,6 +62,9 @@ CASES = [
     (files.dq_file_checks_job, files.DQ_FILE_CHECKS_SQL),
     (research.universe_history_job, research.UNIVERSE_HISTORY_SQL),
     (research.rank_extremes_job, research.RANK_EXTREMES_SQL),
+    (monitoring.run_status_job, monitoring.RUN_STATUS_SQL),
+    (monitoring.refresh_outcome_job, monitoring.REFRESH_OUTCOME_SQL),
+    (files.daily_refresh_job, files.DAILY_REFRESH_SQL),
 ]
 
 

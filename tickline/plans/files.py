@@ -375,3 +375,28 @@ SELECT f.feed, 'min_rows', CAST(coalesce(nr.n, 0) AS BIGINT),
        CASE WHEN coalesce(nr.n, 0) >= 1 THEN 'OBSERVE' ELSE 'BLOCK' END
 FROM feeds f LEFT JOIN nr USING (feed)
 """
+
+DAILY_REFRESH_SQL = _decided_sql("NOT file_ok OR date_count > 1 OR repeated > 0") + """,
+vf AS (SELECT regexp_extract(file_name, '^(.*)/[^/]*$', 1) AS folder, file_name, verdict FROM v),
+staged AS (SELECT vf.folder, j.trade_date FROM judged j JOIN vf USING (file_name) WHERE vf.verdict = 'KEPT'),
+t AS (
+  SELECT folder, count(*) AS disc, count(*) FILTER (WHERE verdict IN ('KEPT', 'SKIPPED', 'NO_ROWS')) AS proc,
+         count(*) FILTER (WHERE verdict IN ('FAILED', 'CONFLICT')) AS failed,
+         count(*) FILTER (WHERE verdict = 'SKIPPED') AS skipped
+  FROM vf GROUP BY folder),
+r AS (SELECT folder, count(*) AS n, max(trade_date) FILTER (WHERE trade_date <= DATE '2025-12-31') AS latest
+      FROM staged GROUP BY folder),
+q AS (
+  SELECT t.*, coalesce(r.n, 0) AS valid_rows, r.latest,
+         CASE WHEN r.latest IS NULL THEN 'MISSING' WHEN DATE '2025-12-31' - r.latest <= 3 THEN 'FRESH'
+              ELSE 'STALE' END AS freshness_status,
+         CASE WHEN t.failed > 0 OR t.proc < t.disc THEN 'WARNING' ELSE 'HEALTHY' END AS quality_status
+  FROM t LEFT JOIN r USING (folder))
+SELECT folder,
+       CASE WHEN freshness_status IN ('STALE', 'MISSING') THEN 'FAILED'
+            WHEN quality_status = 'WARNING' THEN 'COMPLETED_WITH_WARNINGS' ELSE 'COMPLETED' END AS status,
+       CAST(disc AS BIGINT) AS files_discovered, CAST(proc AS BIGINT) AS files_processed,
+       CAST(failed AS BIGINT) AS files_failed, CAST(skipped AS BIGINT) AS duplicate_files_skipped,
+       CAST(valid_rows AS BIGINT) AS valid_rows, CAST(0 AS BIGINT) AS rejected_rows, freshness_status, quality_status
+FROM q
+"""
