@@ -129,3 +129,15 @@ def test_ranking_backtest_matches_sql(spark, data_dir, scale, k):
     got = normalize_rows(research.backtest_ranking_job(spark, root, bucket_size=k).collect())
     want = normalize_rows(duckdb_rows(root, research.backtest_ranking_sql(k), TABLES))
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("k", [1, 2, 10])
+def test_bucket_summaries_match_sql(spark, data_dir, scale, k):
+    import os
+
+    root = os.path.join(data_dir, scale)
+    got = normalize_rows(advice.ranking_buckets_job(spark, root, bucket_size=k).collect())
+    assert got == normalize_rows(duckdb_rows(root, advice.ranking_buckets_sql(k), TABLES))
+    got = normalize_rows(research.ranking_backtest_summary_job(spark, root, bucket_size=k).collect())
+    assert got == normalize_rows(duckdb_rows(root, research.ranking_backtest_summary_sql(k), TABLES))

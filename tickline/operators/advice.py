@@ -331,7 +331,9 @@ def ranking_buckets(evals: DataFrame, bucket_size: int = 10) -> DataFrame:
         ranked.withColumn("bucket", bucket).where(F.col("bucket").isNotNull()),
         ["ranking_run_id", "bucket"], "forward_return",
     )
-    ret = F.col("forward_return").cast("decimal(38,8)")
+    # decimal(20,8) sums stay exact through the top - bottom difference; a
+    # wider input type would make Spark drop a decimal place there
+    ret = F.col("forward_return")
     is_top = F.col("bucket") == "top"
     is_bottom = F.col("bucket") == "bottom"
     top_sum = F.sum(F.when(is_top, ret))

@@ -413,3 +413,27 @@ FROM per WHERE complete
 
 
 BACKTEST_RANKING_SQL = backtest_ranking_sql()
+
+
+def ranking_backtest_summary_sql(bucket_size: int = 10) -> str:
+    """DuckDB statement of the backtest summary (sampled and completed dates)."""
+    return "WITH c AS (" + backtest_ranking_sql(bucket_size) + """),
+d AS (
+  SELECT count(*) AS n FROM (
+    SELECT trade_date, row_number() OVER (ORDER BY trade_date) AS k
+    FROM (SELECT DISTINCT trade_date FROM (
+            SELECT * FROM (SELECT *, row_number() OVER (
+                PARTITION BY dataset_version, symbol, trade_date
+                ORDER BY ingested_at DESC, source_file DESC, close_price DESC) AS rn
+              FROM eod_prices WHERE close_price > 0 AND dataset_version = 'nse_eod_v1') WHERE rn = 1)
+          WHERE trade_date BETWEEN DATE '2024-01-01' AND DATE '2025-06-30'))
+  WHERE (k - 1) % 20 = 0)
+SELECT CAST((SELECT n FROM d) AS BIGINT) AS attempted_dates, CAST(count(*) AS BIGINT) AS completed_dates,
+       CAST(count(*) FILTER (WHERE spread > 0) AS BIGINT) AS positive_spread_count,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE spread > 0) / count(*) END AS positive_spread_rate,
+       avg(spread) AS mean_spread, median(spread) AS median_spread
+FROM c
+"""
+
+
+RANKING_BACKTEST_SUMMARY_SQL = ranking_backtest_summary_sql()
