@@ -2,7 +2,7 @@
 
 import pytest
 
-from tickline.plans import advice, files, monitoring, portfolio, quality, research
+from tickline.plans import advice, files, lakehouse, monitoring, portfolio, quality, research
 
 from conftest import duckdb_rows, normalize_rows
 
@@ -65,6 +65,10 @@ CASES = [
     (monitoring.run_status_job, monitoring.RUN_STATUS_SQL),
     (monitoring.refresh_outcome_job, monitoring.REFRESH_OUTCOME_SQL),
     (files.daily_refresh_job, files.DAILY_REFRESH_SQL),
+    (portfolio.portfolio_value_history_job, portfolio.PORTFOLIO_VALUE_HISTORY_SQL),
+    (quality.dq_apply_actions_job, quality.DQ_APPLY_ACTIONS_SQL),
+    (lakehouse.bronze_daily_reports_job, lakehouse.BRONZE_DAILY_REPORTS_SQL),
+    (lakehouse.bronze_symbol_history_job, lakehouse.BRONZE_SYMBOL_HISTORY_SQL),
 ]
 
 

@@ -167,3 +167,69 @@ def silver_equity_merge_job(spark: SparkSession, root: str, out_root: str | None
         return rows, overwrite_unless_empty(rows, f"{out_root}/silver_equity", ["trade_year"])
 
     return _run_job(spark, out_root, "silver_equity", run_id, body)
+
+
+# DuckDB statements of the bronze loads; used by the tests.
+
+_BRONZE_DAILY_NUMBERS = ["prev_close", "open_price", "high_price", "low_price", "last_price", "close_price",
+                         "avg_price", "ttl_trd_qnty", "turnover_lacs", "no_of_trades", "deliv_qty", "deliv_per"]
+_BRONZE_BIGINT = {"ttl_trd_qnty", "no_of_trades", "deliv_qty"}
+
+
+def _bronze_number(c: str) -> str:
+    v = f"nullif(f[list_position(h, '{c}')], '')"
+    if c in _BRONZE_BIGINT:
+        return f"CAST(trunc(TRY_CAST({v} AS DECIMAL(38,8))) AS BIGINT) AS {c}"
+    return f"TRY_CAST({v} AS DECIMAL(20,8)) AS {c}"
+
+
+BRONZE_DAILY_REPORTS_SQL = """
+WITH lines AS (
+  SELECT * FROM report_lines WHERE file_name IN (SELECT file_name FROM source_files WHERE feed = 'daily_report')),
+hdr AS (
+  SELECT file_name, list_transform(string_split(line_text, ','),
+                                   lambda x: regexp_replace(lower(trim(x)), '\\s+', '_', 'g')) AS h
+  FROM lines WHERE line_number = 1),
+raw AS (
+  SELECT l.file_name, l.line_number, list_transform(string_split(l.line_text, ','), lambda x: trim(x)) AS f, hdr.h
+  FROM lines l LEFT JOIN hdr USING (file_name) WHERE l.line_number > 1)
+SELECT file_name AS source_file, line_number,
+       nullif(f[list_position(h, 'symbol')], '') AS symbol, nullif(f[list_position(h, 'series')], '') AS series,
+       CAST(try_strptime(nullif(f[list_position(h, 'date1')], ''), '%d-%b-%Y') AS DATE) AS trade_date, """ + ", ".join(
+    _bronze_number(c) for c in _BRONZE_DAILY_NUMBERS) + """,
+       CAST(year(CAST(try_strptime(nullif(f[list_position(h, 'date1')], ''), '%d-%b-%Y') AS DATE)) AS INTEGER)
+         AS trade_year
+FROM raw
+"""
+
+BRONZE_SYMBOL_HISTORY_SQL = """
+WITH lines AS (
+  SELECT * FROM history_lines WHERE file_name IN (SELECT file_name FROM source_files WHERE feed = 'symbol_history')),
+hdr AS (SELECT file_name, list_transform(string_split(line_text, ','), lambda x: trim(x)) AS h
+        FROM lines WHERE line_number = 1),
+raw AS (
+  SELECT l.file_name, l.line_number, list_transform(string_split(l.line_text, ','), lambda x: trim(x)) AS f, hdr.h
+  FROM lines l JOIN hdr USING (file_name)
+  WHERE l.line_number > 1
+    AND list_has_all(hdr.h, ['Date', 'Open', 'High', 'Low', 'Close', 'Volume', 'Dividends', 'Stock Splits'])),
+v AS (
+  SELECT *, nullif(f[list_position(h, 'Date')], '') AS d,
+         CASE WHEN regexp_full_match(nullif(f[list_position(h, 'Date')], ''),
+                                     '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}[+-]\\d{2}:\\d{2}')
+              THEN try_strptime(nullif(f[list_position(h, 'Date')], ''), '%Y-%m-%d %H:%M:%S%z') END AS ts
+  FROM raw),
+t AS (
+  SELECT file_name AS source_file, line_number,
+         upper(regexp_replace(regexp_extract(file_name, '([^/]*)$', 1), '\\.csv\\.gz$', '')) AS symbol,
+         CASE WHEN ts IS NOT NULL THEN DATE '1970-01-01' + CAST(floor((epoch(ts) + 19800) / 86400) AS INTEGER)
+              ELSE CAST(try_strptime(substr(d, 1, 10), '%Y-%m-%d') AS DATE) END AS trade_date,
+         TRY_CAST(nullif(f[list_position(h, 'Open')], '') AS DECIMAL(20,8)) AS open_price,
+         TRY_CAST(nullif(f[list_position(h, 'High')], '') AS DECIMAL(20,8)) AS high_price,
+         TRY_CAST(nullif(f[list_position(h, 'Low')], '') AS DECIMAL(20,8)) AS low_price,
+         TRY_CAST(nullif(f[list_position(h, 'Close')], '') AS DECIMAL(20,8)) AS close_price,
+         CAST(trunc(TRY_CAST(nullif(f[list_position(h, 'Volume')], '') AS DECIMAL(38,8))) AS BIGINT) AS volume_qty,
+         TRY_CAST(nullif(f[list_position(h, 'Dividends')], '') AS DECIMAL(20,8)) AS dividends,
+         TRY_CAST(nullif(f[list_position(h, 'Stock Splits')], '') AS DECIMAL(20,8)) AS stock_splits
+  FROM v)
+SELECT *, CAST(year(trade_date) AS INTEGER) AS trade_year FROM t
+"""

@@ -101,3 +101,46 @@ SELECT NULL, NULL, NULL, NULL, NULL, 'TOTAL',
        CAST(coalesce(sum(CASE WHEN status = 'VALUED' THEN quantity * close_price END), 0) AS DECIMAL(38,16))
 FROM v
 """
+
+PORTFOLIO_VALUE_HISTORY_SQL = """
+WITH p AS (""" + PARSE_TRANSACTIONS_SQL + """),
+s AS (
+  SELECT account_id, symbol, trade_date, transaction_id, CASE WHEN side = 'SELL' THEN -quantity ELSE quantity END AS q
+  FROM p WHERE valid),
+r AS (
+  SELECT *, sum(q) OVER (PARTITION BY account_id, symbol ORDER BY trade_date, transaction_id
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM s),
+lastm AS (SELECT CAST(date_trunc('month', max(trade_date)) AS DATE) AS m FROM eod_prices),
+firsts AS (SELECT account_id, symbol, CAST(date_trunc('month', min(trade_date)) AS DATE) AS f FROM s GROUP BY ALL),
+grid AS (
+  SELECT account_id, symbol, last_day(CAST(unnest(generate_series(f, (SELECT m FROM lastm), INTERVAL 1 MONTH)) AS DATE))
+           AS month_end
+  FROM firsts WHERE f <= (SELECT m FROM lastm)),
+h AS (
+  SELECT g.account_id, g.symbol, g.month_end,
+         (SELECT sum(q) FROM s WHERE s.account_id = g.account_id AND s.symbol = g.symbol AND s.trade_date <= g.month_end)
+           AS qty,
+         coalesce((SELECT min(run) FROM r WHERE r.account_id = g.account_id AND r.symbol = g.symbol
+                   AND r.trade_date <= g.month_end) < 0, false) AS oversold
+  FROM grid g),
+pr AS (SELECT DISTINCT symbol, month_end FROM h),
+pm AS (
+  SELECT * FROM (
+    SELECT pr.symbol, pr.month_end, e.trade_date AS price_date, e.close_price,
+           row_number() OVER (PARTITION BY pr.symbol, pr.month_end
+                              ORDER BY e.trade_date DESC, e.ingested_at DESC, e.source_file DESC, e.close_price DESC) AS rn
+    FROM pr JOIN eod_prices e ON e.symbol = pr.symbol AND e.close_price > 0 AND e.trade_date <= pr.month_end)
+  WHERE rn = 1),
+j AS (
+  SELECT h.*, pm.price_date, pm.close_price,
+         h.qty > 0 AND NOT h.oversold AS live,
+         pm.price_date IS NOT NULL AND h.month_end - pm.price_date <= 7 AS usable
+  FROM h LEFT JOIN pm USING (symbol, month_end))
+SELECT account_id, month_end,
+       CAST(coalesce(sum(qty * close_price) FILTER (WHERE live AND usable), 0) AS DECIMAL(38,16)) AS total_value,
+       CAST(count(*) FILTER (WHERE live AND usable) AS BIGINT) AS valued_count,
+       CAST(count(*) FILTER (WHERE live AND NOT usable) AS BIGINT) AS unpriced_count,
+       CAST(count(*) FILTER (WHERE oversold) AS BIGINT) AS oversold_count
+FROM j GROUP BY account_id, month_end
+"""
