@@ -69,6 +69,9 @@ CASES = [
     (quality.dq_apply_actions_job, quality.DQ_APPLY_ACTIONS_SQL),
     (lakehouse.bronze_daily_reports_job, lakehouse.BRONZE_DAILY_REPORTS_SQL),
     (lakehouse.bronze_symbol_history_job, lakehouse.BRONZE_SYMBOL_HISTORY_SQL),
+    (lakehouse.silver_daily_reports_job, lakehouse.SILVER_DAILY_REPORTS_SQL),
+    (lakehouse.silver_symbol_history_job, lakehouse.SILVER_SYMBOL_HISTORY_SQL),
+    (lakehouse.silver_equity_merge_job, lakehouse.SILVER_EQUITY_MERGE_SQL),
 ]
 
 

@@ -94,7 +94,10 @@ def equity_merge(silver_daily_rows: DataFrame, silver_history_rows: DataFrame) -
         .withColumn("data_src", F.lit("history"))
     )
     both = daily.unionByName(hist, allowMissingColumns=True)
-    w = Window.partitionBy("symbol", "trade_date").orderBy(F.when(F.col("data_src") == "daily", 0).otherwise(1))
+    rest = [c for c in EQUITY_COLUMNS if c not in ("symbol", "trade_date", "data_src")]
+    w = Window.partitionBy("symbol", "trade_date").orderBy(
+        F.when(F.col("data_src") == "daily", 0).otherwise(1), *[F.col(c).asc_nulls_first() for c in rest]
+    )
     kept = both.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
     return kept.select(*EQUITY_COLUMNS)
 

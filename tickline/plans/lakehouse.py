@@ -233,3 +233,59 @@ t AS (
   FROM v)
 SELECT *, CAST(year(trade_date) AS INTEGER) AS trade_year FROM t
 """
+
+
+def _checks_fail_sql(table: str, volume: str, vol_mostly: float, ohlc_mostly: float, keys: str) -> str:
+    """True when a silver check fails on the bronze rows of ``table``."""
+    ohlc = ("coalesce(open_price IS NOT NULL AND high_price IS NOT NULL AND low_price IS NOT NULL"
+            " AND close_price IS NOT NULL AND high_price >= greatest(open_price, close_price)"
+            " AND low_price <= least(open_price, close_price) AND high_price >= low_price, false)")
+    return f"""(
+  SELECT count(*) > 0 AND (
+           count(*) FILTER (WHERE coalesce({volume} > 0, false)) / count(*) < {vol_mostly}
+           OR count(*) FILTER (WHERE {ohlc}) / count(*) < {ohlc_mostly}
+           OR (SELECT count(*) FROM (SELECT DISTINCT {keys} FROM {table})) / count(*) < 0.8)
+  FROM {table})"""
+
+
+SILVER_DAILY_REPORTS_SQL = "WITH b AS (" + BRONZE_DAILY_REPORTS_SQL + """)
+SELECT symbol, series, trade_date, prev_close, open_price, high_price, low_price, last_price, close_price,
+       avg_price, ttl_trd_qnty, turnover_lacs, no_of_trades, deliv_qty, deliv_per, trade_year
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY trade_date, symbol, series ORDER BY source_file, line_number) AS rn
+  FROM b)
+WHERE rn = 1 AND trade_date >= DATE '2023-10-30'
+  AND NOT """ + _checks_fail_sql("b", "ttl_trd_qnty", 0.98, 0.97, "trade_date, symbol, series")
+
+SILVER_SYMBOL_HISTORY_SQL = "WITH b AS (" + BRONZE_SYMBOL_HISTORY_SQL + """)
+SELECT symbol, trade_date, open_price, high_price, low_price, close_price, volume_qty, dividends, stock_splits,
+       trade_year
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol, trade_date ORDER BY source_file, line_number) AS rn
+  FROM b WHERE trade_date < DATE '2023-10-30')
+WHERE rn = 1
+  AND NOT """ + _checks_fail_sql("b", "volume_qty", 0.94, 0.995, "trade_date, symbol")
+
+SILVER_EQUITY_MERGE_SQL = "WITH d AS (" + SILVER_DAILY_REPORTS_SQL + "), h AS (" + SILVER_SYMBOL_HISTORY_SQL + """),
+u AS (
+  SELECT symbol, trade_date, prev_close, open_price, high_price, low_price, last_price, close_price, avg_price,
+         ttl_trd_qnty, turnover_lacs, no_of_trades, deliv_qty, deliv_per,
+         CAST(NULL AS DECIMAL(20,8)) AS dividends, CAST(NULL AS DECIMAL(20,8)) AS stock_splits,
+         'daily' AS data_src, trade_year, 0 AS pri
+  FROM d WHERE series = 'EQ'
+  UNION ALL
+  SELECT regexp_replace(symbol, '\\.NS$', ''), trade_date, NULL, open_price, high_price, low_price, NULL,
+         close_price, NULL, volume_qty, NULL, NULL, NULL, NULL, dividends, stock_splits, 'history', trade_year, 1
+  FROM h)
+SELECT symbol, trade_date, prev_close, open_price, high_price, low_price, last_price, close_price, avg_price,
+       ttl_trd_qnty, turnover_lacs, no_of_trades, deliv_qty, deliv_per, dividends, stock_splits, data_src, trade_year
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY symbol, trade_date
+    ORDER BY pri, prev_close NULLS FIRST, open_price NULLS FIRST, high_price NULLS FIRST, low_price NULLS FIRST,
+             last_price NULLS FIRST, close_price NULLS FIRST, avg_price NULLS FIRST, ttl_trd_qnty NULLS FIRST,
+             turnover_lacs NULLS FIRST, no_of_trades NULLS FIRST, deliv_qty NULLS FIRST, deliv_per NULLS FIRST,
+             dividends NULLS FIRST, stock_splits NULLS FIRST, trade_year NULLS FIRST) AS rn
+  FROM u)
+WHERE rn = 1
+"""
