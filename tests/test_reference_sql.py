@@ -72,6 +72,9 @@ CASES = [
     (lakehouse.silver_daily_reports_job, lakehouse.SILVER_DAILY_REPORTS_SQL),
     (lakehouse.silver_symbol_history_job, lakehouse.SILVER_SYMBOL_HISTORY_SQL),
     (lakehouse.silver_equity_merge_job, lakehouse.SILVER_EQUITY_MERGE_SQL),
+    (files.parse_symbol_history_job, files.PARSE_SYMBOL_HISTORY_SQL),
+    (files.inventory_symbol_history_job, files.INVENTORY_WITH_ERRORS_SQL),
+    (monitoring.refresh_health_job, monitoring.REFRESH_HEALTH_SQL),
 ]
 
 

@@ -400,3 +400,33 @@ SELECT folder,
        CAST(valid_rows AS BIGINT) AS valid_rows, CAST(0 AS BIGINT) AS rejected_rows, freshness_status, quality_status
 FROM q
 """
+
+PARSE_SYMBOL_HISTORY_SQL = "WITH " + _HISTORY_BASE_SQL + """
+SELECT file_name, line_number, symbol, trade_date, open_price, high_price, low_price, close_price, volume_qty,
+       dividends, stock_splits, valid,
+       nullif(concat_ws('; ',
+         CASE WHEN NOT has_offset THEN 'date has no UTC offset' END,
+         CASE WHEN source_timestamp IS NULL THEN 'date does not parse' END,
+         CASE WHEN NOT coalesce(open_price IS NOT NULL AND high_price IS NOT NULL AND low_price IS NOT NULL
+                                AND close_price IS NOT NULL, false) THEN 'a price does not parse' END,
+         CASE WHEN vol IS NULL THEN 'volume does not parse' END,
+         CASE WHEN NOT coalesce(dividends IS NOT NULL AND stock_splits IS NOT NULL, false)
+              THEN 'dividends or splits do not parse' END,
+         CASE WHEN NOT coalesce(open_price > 0 AND high_price > 0 AND low_price > 0 AND close_price > 0, false)
+              THEN 'a price is not positive' END,
+         CASE WHEN volume_qty IS NULL THEN 'volume is not a whole number' END,
+         CASE WHEN NOT coalesce(vol >= 0, false) THEN 'volume is negative' END,
+         CASE WHEN NOT coalesce(dividends >= 0 AND stock_splits >= 0, false) THEN 'dividends or splits are negative' END,
+         CASE WHEN NOT coalesce(high_price >= open_price AND high_price >= low_price AND high_price >= close_price, false)
+              THEN 'high is below open, low or close' END,
+         CASE WHEN NOT coalesce(low_price <= open_price AND low_price <= close_price, false)
+              THEN 'low is above open or close' END), '') AS reason
+FROM judged
+"""
+
+INVENTORY_WITH_ERRORS_SQL = INVENTORY_SYMBOL_HISTORY_SQL.replace(
+    "facts.error IS NOT NULL AS failed",
+    "CASE facts.error WHEN 'name' THEN 'file name does not end in .NS.csv.gz' "
+    "WHEN 'empty' THEN 'file has no lines (empty or unreadable)' WHEN 'header' THEN 'unexpected header' END AS failed",
+).replace("min(first_trade_date), max(last_trade_date), false FROM f",
+          "min(first_trade_date), max(last_trade_date), NULL FROM f")
