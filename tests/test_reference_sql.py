@@ -75,6 +75,7 @@ CASES = [
     (files.parse_symbol_history_job, files.PARSE_SYMBOL_HISTORY_SQL),
     (files.inventory_symbol_history_job, files.INVENTORY_WITH_ERRORS_SQL),
     (monitoring.refresh_health_job, monitoring.REFRESH_HEALTH_SQL),
+    (quality.dq_quarantine_audit_job, quality.DQ_QUARANTINE_AUDIT_SQL),
 ]
 
 

@@ -344,3 +344,33 @@ SELECT e.* FROM eod_prices e JOIN best b
   ON """ + " AND ".join(f"e.{c} IS NOT DISTINCT FROM b.{c}" for c in PRICE_COLUMNS) + """
 WHERE (SELECT c FROM clean)
 """
+
+
+def _as_text(c: str) -> str:
+    if c == "ingested_at":
+        return f"strftime(make_timestamp(epoch_us({c})), '%Y-%m-%d %H:%M:%S')"
+    return f"CAST({c} AS VARCHAR)"
+
+
+DQ_QUARANTINE_AUDIT_SQL = """
+WITH report AS (""" + DQ_SUITE_REPORT_SQL + """),
+dupkeys AS (
+  SELECT dataset_version, exchange, symbol, trade_date FROM eod_prices GROUP BY ALL HAVING count(*) > 1),
+off AS (
+  SELECT 'volume_positive' AS check_name, e.* FROM eod_prices e WHERE NOT coalesce(volume_qty > 0, false)
+  UNION ALL
+  SELECT 'ohlc', e.* FROM eod_prices e WHERE NOT """ + _OHLC_VALID_SQL + """
+  UNION ALL
+  SELECT 'unique_key', e.* FROM eod_prices e SEMI JOIN dupkeys k
+    ON e.dataset_version IS NOT DISTINCT FROM k.dataset_version AND e.exchange IS NOT DISTINCT FROM k.exchange
+   AND e.symbol IS NOT DISTINCT FROM k.symbol AND e.trade_date IS NOT DISTINCT FROM k.trade_date
+  UNION ALL """ + " UNION ALL ".join(
+    f"SELECT 'not_null:{c}', e.* FROM eod_prices e WHERE {c} IS NULL"
+    for c in ("open_price", "high_price", "low_price", "close_price", "volume_qty")) + """),
+flagged AS (SELECT * FROM report WHERE action IN ('QUARANTINE', 'CLEAN') AND invalid_count > 0)
+SELECT f.check_name, f.status, f.action, CAST(count(*) AS BIGINT) AS row_count,
+       list_slice(list(MAP {""" + ", ".join(f"'{c}': {_as_text(c)}" for c in PRICE_COLUMNS) + """}
+                       ORDER BY """ + ", ".join(f"{c} NULLS FIRST" for c in PRICE_COLUMNS) + """), 1, 5) AS sample_rows
+FROM flagged f JOIN off o USING (check_name)
+GROUP BY f.check_name, f.status, f.action
+"""
