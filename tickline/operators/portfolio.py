@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tickline.functions.decimals import PRICE, VALUE, exact_product
 from tickline.functions.rules import all_hold, broken_reasons
 from tickline.functions.text import norm_code
+from tickline.session import materialize
 
 QTY = "decimal(17,8)"
 SERIES = ["account_id", "symbol"]
@@ -185,9 +186,10 @@ def value_history(
     """
     valid = parsed.where("valid")
     b = balances(daily_flows(valid))
-    monthly = b.groupBy(*SERIES, F.trunc("trade_date", "MM").alias("month")).agg(
+    # monthly facts feed both the grid bounds and the grid itself
+    monthly = materialize(b.groupBy(*SERIES, F.trunc("trade_date", "MM").alias("month")).agg(
         F.sum("day_net").cast(QTY).alias("m_net"), F.min("low").alias("m_low")
-    )
+    ))
     # the last month is one scalar; fetching it keeps the grids free of joins
     # against a one-row frame
     last_day = eod_prices.agg(F.max("trade_date")).first()[0]
@@ -209,7 +211,7 @@ def value_history(
         "symbol", F.trunc("trade_date", "MM").alias("month"),
         F.struct("trade_date", "ingested_at", "source_file", "close_price").alias("_p"),
     )
-    pm = rows.groupBy("symbol", "month").agg(F.max("_p").alias("_p"))
+    pm = materialize(rows.groupBy("symbol", "month").agg(F.max("_p").alias("_p")))
     pfirst = pm.groupBy("symbol").agg(F.min("month").alias("_first"))
     pgrid = pfirst.select("symbol", _month_grid("_first", last).alias("month"))
     pw = Window.partitionBy("symbol").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
