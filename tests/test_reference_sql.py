@@ -76,6 +76,9 @@ CASES = [
     (files.inventory_symbol_history_job, files.INVENTORY_WITH_ERRORS_SQL),
     (monitoring.refresh_health_job, monitoring.REFRESH_HEALTH_SQL),
     (quality.dq_quarantine_audit_job, quality.DQ_QUARANTINE_AUDIT_SQL),
+    (quality.rejected_price_rows_job, quality.REJECTED_PRICE_ROWS_SQL),
+    (portfolio.oversold_report_job, portfolio.OVERSOLD_REPORT_SQL),
+    (files.staging_verdicts_job, files.STAGING_VERDICTS_SQL),
 ]
 
 

@@ -430,3 +430,14 @@ INVENTORY_WITH_ERRORS_SQL = INVENTORY_SYMBOL_HISTORY_SQL.replace(
     "WHEN 'empty' THEN 'file has no lines (empty or unreadable)' WHEN 'header' THEN 'unexpected header' END AS failed",
 ).replace("min(first_trade_date), max(last_trade_date), false FROM f",
           "min(first_trade_date), max(last_trade_date), NULL FROM f")
+
+STAGING_VERDICTS_SQL = _decided_sql("NOT file_ok OR date_count > 1 OR repeated > 0") + """
+SELECT v.file_name, s.folder, v.trade_date, v.verdict,
+       CASE WHEN s.line_count = 0 THEN 'no lines (empty or unreadable)'
+            WHEN NOT s.has_columns THEN 'a required column is missing'
+            WHEN NOT s.file_ok THEN 'an EQ row does not parse or breaks a price rule'
+            WHEN s.date_count > 1 THEN 'EQ rows hold more than one trade date'
+            WHEN s.repeated > 0 THEN 'a symbol is repeated'
+            WHEN v.verdict = 'CONFLICT' THEN 'differs from the kept file of its date' END AS reason
+FROM v JOIN summary s USING (file_name)
+"""

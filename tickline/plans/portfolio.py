@@ -144,3 +144,18 @@ SELECT account_id, month_end,
        CAST(count(*) FILTER (WHERE oversold) AS BIGINT) AS oversold_count
 FROM j GROUP BY account_id, month_end
 """
+
+OVERSOLD_REPORT_SQL = """
+WITH p AS (""" + PARSE_TRANSACTIONS_SQL + """),
+s AS (
+  SELECT account_id, symbol, trade_date, transaction_id, CASE WHEN side = 'SELL' THEN -quantity ELSE quantity END AS q
+  FROM p WHERE valid),
+r AS (
+  SELECT *, sum(q) OVER (PARTITION BY account_id, symbol ORDER BY trade_date, transaction_id
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM s)
+SELECT account_id, symbol, trade_date, transaction_id, CAST(run AS DECIMAL(20,8)) AS balance_after
+FROM (SELECT *, row_number() OVER (PARTITION BY account_id, symbol ORDER BY trade_date, transaction_id) AS k
+      FROM r WHERE run < 0)
+WHERE k = 1
+"""

@@ -374,3 +374,10 @@ SELECT f.check_name, f.status, f.action, CAST(count(*) AS BIGINT) AS row_count,
 FROM flagged f JOIN off o USING (check_name)
 GROUP BY f.check_name, f.status, f.action
 """
+
+REJECTED_PRICE_ROWS_SQL = (
+    "SELECT *, list_sort(list_filter(["
+    + ", ".join(f"CASE WHEN NOT coalesce({rule}, false) THEN '{name}' END" for name, rule in _PRICE_RULES_SQL)
+    + "], lambda x: x IS NOT NULL)) AS violations FROM eod_prices WHERE NOT ("
+    + " AND ".join(f"coalesce({rule}, false)" for _, rule in _PRICE_RULES_SQL) + ")"
+)

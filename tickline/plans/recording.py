@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline.operators import reports as R
+from tickline.session import materialize
 from tickline.sinks.ledger import keyed_append
 from tickline.sinks.state import utc_now, write_run_state
 from tickline.sources.tables import read_table
@@ -30,7 +31,7 @@ def record_refresh(
     try:
         from tickline.sinks.prices import write_price_table
 
-        result = out.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else out.cache()
+        result = materialize(out)
         write_price_table(staged.withColumn("dataset_version", F.lit("staged")), f"{state_root}/daily_prices",
                           ["exchange", "symbol", "trade_date"])
         tot = result.agg(*[F.sum(c).alias(c) for c in ("files_discovered", "files_processed", "valid_rows")]).first()

@@ -20,11 +20,14 @@ def overwrite_unless_empty(df: DataFrame, path: str, partition_by: list[str] | N
     return True
 
 
-def append_quarantine_audit(audit: DataFrame, path: str, run_id: str, dataset: str, checks) -> None:
-    """Append audit rows with run id, dataset, reason, predicate and time."""
+def append_quarantine_audit(
+    audit: DataFrame, path: str, run_id: str, dataset: str, checks, created_at: dt.datetime | None = None
+) -> None:
+    """Append audit rows with run id, dataset, reason, predicate and the
+    audit time (``created_at``, by default the time of writing)."""
     predicates = {c.name: f"{c.kind}:{sorted((k, str(v)) for k, v in c.params.items())}" for c in checks}
     pred_map = F.create_map(*[x for n, p in predicates.items() for x in (F.lit(n), F.lit(p))])
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    now = created_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     out = audit.select(
         F.lit(run_id).alias("run_id"),
         F.lit(dataset).alias("dataset_name"),
