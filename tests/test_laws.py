@@ -245,3 +245,59 @@ def test_bucketed_rank_equals_single_sort(spark):
     want = df.withColumn("rank", F.row_number().over(w).cast("long"))
     assert sorted(got.select("g", "symbol", "rank").collect()) == sorted(want.select("g", "symbol", "rank").collect())
     assert {r["g"]: r["n"] for r in got.select("g", "n").distinct().collect()} == {"a": 302, "b": 300}
+
+
+def test_quality_actions_block_and_clean(spark):
+    from tickline.operators import quality as Q
+
+    base = bars(spark, "AAA", [100, 101, 102])
+    copy = base.withColumn("ingested_at", F.lit(dt.datetime(2024, 3, 1)))
+    df = base.union(copy).union(copy)  # every key twice, the later copy exactly repeated
+    suite = [Q.Check("unique_key", "unique_key", {"keys": ["dataset_version", "symbol", "trade_date"], "mostly": 0.3},
+                     action_on_warn="CLEAN")]
+    report = Q.run_checks(df, suite)
+    assert report.collect()[0]["action"] == "CLEAN"
+    kept = Q.apply_actions(df, report, suite, prices.survivor_sort()).collect()
+    assert len(kept) == 6 and all(r["ingested_at"] == dt.datetime(2024, 3, 1) for r in kept)
+    strict = [Q.Check("unique_key", "unique_key", {"keys": ["dataset_version", "symbol", "trade_date"], "mostly": 0.9},
+                      severity="FAIL")]
+    blocked = Q.run_checks(df, strict)
+    assert blocked.collect()[0]["action"] == "BLOCK"
+    with pytest.raises(Q.BlockedByQuality):
+        Q.apply_actions(df, blocked, strict, prices.survivor_sort())
+    assert Q.apply_actions(df, blocked, strict, prices.survivor_sort(), strict=False).count() == 0
+    with pytest.raises(ValueError):
+        Q.run_checks(df, [Q.Check("x", "no_such_check")])
+
+
+def test_policy_escalates_only():
+    from tickline.operators.quality import decide_action
+
+    assert decide_action("PASS", "FAIL") == "OBSERVE"
+    assert decide_action("WARN", "WARN") == "OBSERVE"
+    assert decide_action("WARN", "FAIL") == "QUARANTINE"
+    assert decide_action("FAIL", "WARN") == "QUARANTINE"
+    assert decide_action("FAIL", "FAIL") == "BLOCK"
+    assert decide_action("WARN", "WARN", action_on_warn="CLEAN") == "CLEAN"
+    assert decide_action("FAIL", "FAIL", action_on_fail="OBSERVE") == "BLOCK"
+
+
+def test_silver_stops_on_a_failed_check(spark):
+    from tickline.operators import lakehouse as L
+
+    rows = [("f", i + 2, "AAA", "EQ", dt.date(2024, 1, 2 + i % 3)) for i in range(10)]
+    df = spark.createDataFrame(rows, "source_file string, line_number bigint, symbol string, series string, trade_date date")
+    for c in L.SILVER_DAILY_COLUMNS:
+        if c not in df.columns:
+            df = df.withColumn(c, F.lit(None).cast("decimal(20,8)" if c not in ("ttl_trd_qnty", "no_of_trades", "deliv_qty", "trade_year") else "bigint"))
+    out, report = L.silver_daily(df)
+    assert out.count() == 0
+    assert report.where(F.col("status") == "FAIL").count() > 0
+
+
+def test_empty_refresh_log_is_missing(spark):
+    df = spark.createDataFrame([], "run_id string, status string, started_at timestamp, finished_at timestamp")
+    r = monitoring.refresh_health(df).collect()[0]
+    assert r["health_status"] == "MISSING" and r["consecutive_failures"] == 0
+    s = monitoring.refresh_summary(df).collect()[0]
+    assert s["total_runs"] == 0 and s["success_rate"] == 0.0
