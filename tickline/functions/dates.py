@@ -17,16 +17,3 @@ def local_date(ts: Column, offset_minutes: int = INDIA_OFFSET_MINUTES) -> Column
     """Calendar date of instant ``ts`` at a fixed UTC offset."""
     secs = F.unix_seconds(ts) + F.lit(offset_minutes * 60)
     return F.date_from_unix_date(F.floor(secs / F.lit(86400)).cast("int"))
-
-
-def end_of_day_utc_seconds(d: Column) -> Column:
-    """Epoch second at which UTC day ``d`` ends (start of the next day)."""
-    return (F.unix_date(d).cast("long") + F.lit(1)) * F.lit(86400)
-
-
-def days_between(later: Column, earlier: Column) -> Column:
-    return F.datediff(later, earlier).cast("int")
-
-
-def month_end(d: Column) -> Column:
-    return F.last_day(d)
