@@ -109,3 +109,12 @@ def test_bronze_and_silver_tables_and_audit(spark, data_dir, tmp_path):
     assert spark.read.parquet(f"{out}/metrics").count() == 2
     audit = spark.read.parquet(f"{out}/quarantine_audit")
     assert audit.where(F.size("sample_rows") > 5).count() == 0
+
+
+def test_ledger_lookup_reports_missing_and_repeated_keys(spark):
+    from tickline.sinks.ledger import lookup
+
+    ledger = spark.createDataFrame([("a", 1), ("b", 2), ("b", 3)], "id string, v int")
+    wanted = spark.createDataFrame([("a",), ("b",), ("c",), ("a",)], "id string")
+    got = sorted((r["id"], r["v"], r["match_count"]) for r in lookup(ledger, wanted, ["id"]).collect())
+    assert got == [("a", 1, 1), ("b", 2, 2), ("b", 3, 2), ("c", None, 0)]

@@ -73,3 +73,16 @@ def keyed_append(
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return new
+
+
+def lookup(ledger: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """Stored rows for a frame of wanted keys, with ``match_count``.
+
+    Every wanted key gets a row: ``match_count`` 0 (nothing stored, other
+    columns NULL), 1 (found), or more (the ledger repeats the key; each
+    copy is returned so the caller can refuse).  One join, whatever the
+    number of keys asked for.
+    """
+    counts = ledger.groupBy(*keys).agg(F.count(F.lit(1)).alias("match_count"))
+    found = wanted.select(*keys).distinct().join(counts, keys, "left").join(ledger, keys, "left")
+    return found.withColumn("match_count", F.coalesce("match_count", F.lit(0)).cast("long"))
