@@ -110,14 +110,14 @@ def bronze_daily_reports_job(spark: SparkSession, root: str, out_root: str | Non
                              run_id: str = "bronze-daily") -> DataFrame:
     """Typed rows of every daily report line, every series."""
     return _bronze(spark, root, out_root, run_id, "bronze_daily_reports", "daily_report",
-                   R.bronze_daily_rows, "report_lines", "nse_bhavcopy")
+                   R.bronze_daily_rows, "report_lines", "daily_report")
 
 
 def bronze_symbol_history_job(spark: SparkSession, root: str, out_root: str | None = None,
                               run_id: str = "bronze-history") -> DataFrame:
     """Typed rows of every symbol history line."""
     return _bronze(spark, root, out_root, run_id, "bronze_symbol_history", "symbol_history",
-                   H.bronze_history_rows, "history_lines", "kaggle_history")
+                   H.bronze_history_rows, "history_lines", "symbol_history")
 
 
 def _silver(spark, out_root, run_id, job_name, bronze, transform, checks, cutover):
