@@ -43,7 +43,8 @@ def write_price_table(rows: DataFrame, path: str, key: list[str] | None = None)
         )
         merged = keep.unionByName(batch, allowMissingColumns=True)
     staging = scratch_path(spark, "price-table-staging")
-    merged.repartition("trade_year").write.partitionBy("trade_year").parquet(staging)
+    # spread each year over its symbols: a year alone would be one task
+    merged.repartition("trade_year", "symbol").write.partitionBy("trade_year").parquet(staging)
     (
         spark.read.parquet(staging)
         .write.mode("overwrite")
