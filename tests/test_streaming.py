@@ -43,3 +43,17 @@ def test_report_stream_matches_batch(spark, data_dir, tmp_path):
     got = sorted(staging.current_rows(spark, str(tmp_path / "state")).collect())
     want = sorted(reports.stage_daily_reports(listing, lines).collect())
     assert len(got) == len(want) and got == want
+
+
+def test_resume_is_idempotent_and_order_free(spark, data_dir, tmp_path):
+    from tickline.plans import streams
+
+    root = os.path.join(data_dir, "sf0.01")
+    listing = spark.read.parquet(os.path.join(root, "source_files.parquet"))
+    lines = spark.read.parquet(os.path.join(root, "report_lines.parquet"))
+    want = sorted(reports.stage_daily_reports(listing, lines).collect())
+    names = [r["file_name"] for r in listing.orderBy(F.col("file_name").desc()).limit(40).collect()]
+    state = str(tmp_path / "resume")
+    first = sorted(streams.resume_daily_staging_job(spark, root, done_files=names, state_root=state).collect())
+    again = sorted(streams.resume_daily_staging_job(spark, root, state_root=state).collect())
+    assert first == want and again == want
