@@ -18,7 +18,7 @@ from tickline.llm import text as T
 from tickline.llm.sequences import viterbi
 
 SYMBOLS = b"#*$%&|<>"
-TRAINING_DOCUMENTS = 4000
+TRAINING_DOCUMENTS = 1000
 LEAST_WORDS = 50
 CONTENT_SHARE = 0.5
 
@@ -115,7 +115,7 @@ def _marginals(scores: np.ndarray, transitions: np.ndarray, length: np.ndarray)
     return np.exp(joint - total) * inside[..., None], (np.exp(pairs) * inside[:, 1:, None, None]).sum((0, 1))
 
 
-def fit_lines(features: list[np.ndarray], good: np.ndarray, steps: int = 150, longest: int = 60) -> LineModel:
+def fit_lines(features: list[np.ndarray], good: np.ndarray, steps: int = 60, longest: int = 20) -> LineModel:
     """Learn a line model from documents that are known to be good or bad as a whole.
 
     Every line of a good document is content.  A bad document has some

@@ -350,10 +350,14 @@ def similar_documents(docs: DataFrame, *, width: int = 5, percent: int = 80) ->
     reachable by links, itself included) and n_links (rows that it links with).
 
     A null text, or one without words, has an empty set and links with
-    nothing.  Repeated rows link with each other.  Sets are held as 52-bit
+    nothing.  Repeated rows link with each other.  ``percent`` is 70 at least:
+    looser links could differ in more n-grams than their sets have parts.  Sets are held as 52-bit
     hashes, so two different n-grams of a document count as one with a
     probability of about one in 10**15.
     """
+    if percent < 70:
+        raise ValueError("percent must be at least 70")
+
     def describe(piece: T.Texts) -> list:
         values, first = shingle_sets(piece, width)
         return [np.diff(first), set_ids(values, first)]

@@ -66,7 +66,7 @@ def terms_of(piece: T.Texts) -> tuple[np.ndarray, np.ndarray]:
     return (both & np.uint64((1 << TERM_BITS) - 1)).astype(np.int64), (both >> np.uint64(TERM_BITS)).astype(np.int64)
 
 
-def fit_toxicity(terms: list[np.ndarray], toxic: np.ndarray, steps: int = 300) -> Toxicity:
+def fit_toxicity(terms: list[np.ndarray], toxic: np.ndarray, steps: int = 150) -> Toxicity:
     """Fit the machine on the terms of labelled documents.
 
     Only the ``MOST_TERMS`` terms whose presence differs most clearly between
