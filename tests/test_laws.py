@@ -258,7 +258,7 @@ def test_quality_actions_block_and_clean(spark):
     report = Q.run_checks(df, suite)
     assert report.collect()[0]["action"] == "CLEAN"
     kept = Q.apply_actions(df, report, suite, prices.survivor_sort()).collect()
-    assert len(kept) == 6 and all(r["ingested_at"] == dt.datetime(2024, 3, 1) for r in kept)
+    assert len(kept) == 3 and all(r["ingested_at"] == dt.datetime(2024, 3, 1) for r in kept)
     strict = [Q.Check("unique_key", "unique_key", {"keys": ["dataset_version", "symbol", "trade_date"], "mostly": 0.9},
                       severity="FAIL")]
     blocked = Q.run_checks(df, strict)

@@ -90,10 +90,10 @@ def test_daily_refresh_records_run_and_outcome(spark, data_dir, tmp_path):
     ledger = spark.read.parquet(f"{state}/refresh_log")
     assert ledger.count() == out.count()
     assert spark.read.parquet(f"{state}/daily_prices").count() == out.agg(F.sum("valid_rows")).first()[0]
+    before = {t: spark.read.parquet(f"{state}/{t}").count() for t in ("run_log", "refresh_log", "daily_prices")}
     with pytest.raises(LedgerConflict):
         files.daily_refresh_job(spark, root, state_root=state, run_id="refresh-1")
-    failed = spark.read.parquet(f"{state}/refresh_log").where(F.col("status") == "FAILED")
-    assert failed.where((F.col("freshness_status") == "MISSING") & (F.col("quality_status") == "MISSING")).count() == 1
+    assert before == {t: spark.read.parquet(f"{state}/{t}").count() for t in before}
 
 
 def test_bronze_and_silver_tables_and_audit(spark, data_dir, tmp_path):

@@ -68,5 +68,14 @@ def momentum_action(momentum: Column, threshold: float = 0.02) -> Column:
 
 
 def exact_product(quantity: Column, price: Column) -> Column:
-    """``quantity x price`` as ``decimal(38,16)`` without rounding."""
-    return (quantity.cast(PRICE) * price.cast(PRICE)).cast(VALUE)
+    """``quantity x price`` as ``decimal(38,16)`` without rounding.
+
+    Spark would cut the product's scale to fit its type.  So whole 1e-8 units
+    are multiplied, and the whole part and the 16 places of the result are put
+    back together from them.
+    """
+    units = (_units(quantity) * _units(price)).cast("decimal(38,0)")
+    one = F.lit(10**16).cast("decimal(17,0)")
+    places = (units % one).cast("decimal(16,0)")
+    whole = ((units - places) / one).cast("decimal(21,0)")
+    return (whole + places * F.lit("0.0000000000000001").cast("decimal(16,16)")).cast(VALUE)

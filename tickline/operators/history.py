@@ -211,7 +211,7 @@ def bronze_history_rows(source_files: DataFrame, history_lines: DataFrame) -> Da
         to_decimal(field("High")).alias("high_price"),
         to_decimal(field("Low")).alias("low_price"),
         to_decimal(field("Close")).alias("close_price"),
-        field("Volume").try_cast("decimal(38,8)").cast("long").alias("volume_qty"),
+        field("Volume").try_cast("decimal(38,8)").try_cast("bigint").alias("volume_qty"),
         to_decimal(field("Dividends")).alias("dividends"),
         to_decimal(field("Stock Splits")).alias("stock_splits"),
     )

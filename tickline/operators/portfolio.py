@@ -22,7 +22,7 @@ from tickline.functions.rules import all_hold, broken_reasons
 from tickline.functions.text import norm_code
 from tickline.session import materialize
 
-QTY = "decimal(17,8)"
+QTY = "decimal(28,8)"
 SERIES = ["account_id", "symbol"]
 
 
@@ -31,8 +31,7 @@ def parse_transactions(trades: DataFrame) -> DataFrame:
 
     Symbol and side are trimmed and upper-cased.  Exact repeated rows count
     once; a transaction id carried by differing rows invalidates all of
-    them.  One shuffle: rows are partitioned by id, which serves both the
-    de-duplication and the per-id count.
+    them.  Repeated rows are combined before the shuffle.
     """
     norm = trades.select(
         "transaction_id", "account_id",
@@ -41,7 +40,7 @@ def parse_transactions(trades: DataFrame) -> DataFrame:
         norm_code(F.col("side")).alias("side"),
         "quantity", "unit_price", "fees",
     )
-    rows = norm.repartition("transaction_id").distinct()
+    rows = norm.distinct()
     copies = F.count(F.lit(1)).over(Window.partitionBy("transaction_id"))
     rules = [
         (F.col("side").isin("BUY", "SELL"), "side must be BUY or SELL"),
@@ -120,7 +119,7 @@ def first_oversells(parsed: DataFrame) -> DataFrame:
     w = Window.partitionBy(*SERIES, "trade_date").orderBy("transaction_id").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    s = s.withColumn("_bal", F.col("before") + F.sum("_q").over(w)).where(F.col("_bal") < 0)
+    s = s.withColumn("_bal", F.col("before") + F.sum("_q").over(w).cast(QTY)).where(F.col("_bal") < 0)
     first = F.min(F.struct("trade_date", "transaction_id", "_bal"))
     return s.groupBy(*SERIES).agg(first.alias("_f")).select(
         *SERIES,

@@ -354,8 +354,7 @@ def apply_actions(
 ) -> DataFrame:
     """Apply decided actions: BLOCK refuses (raises, or returns no rows
     when not ``strict``); QUARANTINE removes nothing; CLEAN filters a row
-    check's offenders and keeps one row per key for a key check (exact
-    copies of the survivor stay)."""
+    check's offenders and keeps one row per key for a key check."""
     decided = {r["check_name"]: r["action"] for r in report.select("check_name", "action").collect()}
     if any(a == "BLOCK" for a in decided.values()):
         if strict:
@@ -369,14 +368,9 @@ def apply_actions(
     for c in cleaned:
         if c.kind == "unique_key":
             keys = c.params["keys"]
-            # row_number() = 1 is limited per key before the shuffle; the
-            # survivors are then matched back so exact copies stay
+            # row_number() = 1 is limited per key before the shuffle
             w = Window.partitionBy(*keys).orderBy(*survivor_order)
-            best = out.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-            best = best.select(*[F.col(x).alias(f"_b_{x}") for x in df.columns])
-            rows = out.alias("r")
-            cond = [F.col(f"r.{x}").eqNullSafe(F.col(f"_b_{x}")) for x in df.columns]
-            out = rows.join(best, cond, "left_semi").select(*[F.col(f"r.{x}") for x in df.columns])
+            out = out.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
     return out
 
 

@@ -286,7 +286,7 @@ def bronze_daily_rows(source_files: DataFrame, report_lines: DataFrame) -> DataF
         elif name in ("SYMBOL", "SERIES"):
             out.append(v.alias(name.lower()))
         elif name in BRONZE_BIGINT:
-            out.append(v.try_cast("decimal(38,8)").cast("long").alias(name.lower()))
+            out.append(v.try_cast("decimal(38,8)").try_cast("bigint").alias(name.lower()))
         else:
             out.append(to_decimal(v).alias(name.lower()))
     return rows.select(*out).withColumn("trade_year", F.year("trade_date"))

@@ -141,7 +141,8 @@ def stage_symbol_history_job(spark: SparkSession, root: str, out_root: str | Non
     valid = lines.where("valid").select(F.col("file_name").alias("source_file"), *H.VALID_COLUMNS[1:])
     if out_root is not None:
         (valid.withColumn("run_id", F.lit(run_id)).withColumn("trade_year", F.year("trade_date"))
-         .write.mode("overwrite").partitionBy("run_id", "trade_year").parquet(f"{out_root}/history_staging/run_id={run_id}"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("run_id", "trade_year").parquet(f"{out_root}/history_staging"))
         H.rejections(lines).write.mode("overwrite").parquet(f"{out_root}/history_rejections/run_id={run_id}")
         facts.where(F.col("error").isNotNull()).write.mode("overwrite").parquet(f"{out_root}/history_failed_files/run_id={run_id}")
     return valid

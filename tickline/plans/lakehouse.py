@@ -71,11 +71,19 @@ def stage_metrics_job(spark: SparkSession, root: str, ts: dt.datetime = dt.datet
 
 
 def _run_job(spark, out_root, job_name, run_id, body):
-    """Audit a job run around ``body`` (returns (rows, max_date, written))."""
+    """Audit a job run around ``body``.
+
+    ``body`` returns the rows, whether they were written and, optionally, the
+    checks that blocked them; a blocked run counts as FAILED.
+    """
     events = f"{out_root}/job_events"
     write_job_event(spark, events, job_name=job_name, run_id=run_id, load_type="FULL", status="STARTED")
     try:
-        rows, written = body()
+        rows, written, *failures = body()
+        if failures and failures[0]:
+            write_job_event(spark, events, job_name=job_name, run_id=run_id, load_type="FULL", status="FAILED",
+                            error_message=f"blocked by {', '.join(failures[0])}")
+            return rows
         mx = rows.agg(F.max("trade_date")).first()[0] if written else None
         n = rows.count() if written else 0
         write_job_event(spark, events, job_name=job_name, run_id=run_id, load_type="FULL", status="SUCCESS",
@@ -83,7 +91,7 @@ def _run_job(spark, out_root, job_name, run_id, body):
         return rows
     except Exception as exc:
         write_job_event(spark, events, job_name=job_name, run_id=run_id, load_type="FULL", status="FAILED",
-                        error_message=str(exc)[:2000])
+                        error_message=str(exc))
         raise
 
 
@@ -120,19 +128,23 @@ def bronze_symbol_history_job(spark: SparkSession, root: str, out_root: str | No
                    H.bronze_history_rows, "history_lines", "symbol_history")
 
 
-def _silver(spark, out_root, run_id, job_name, bronze, transform, checks, cutover):
-    rows, report = transform(bronze, cutover)
+def _silver(spark, out_root, run_id, job_name, load_bronze, transform, checks, cutover):
     if out_root is None:
-        return rows
+        return transform(materialize(load_bronze()), cutover)[0]
 
     def body():
+        # the bronze rows feed both the checks and the silver rows: compute
+        # once, as reading the stored bronze table would
+        bronze = materialize(load_bronze())
+        rows, report = transform(bronze, cutover)
+        blocked = sorted(r["check_name"] for r in report.where(F.col("action") == "BLOCK").select("check_name").collect())
         report.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(f"{out_root}/dq_reports/{job_name}")
         audit = Q.quarantine_audit(bronze, report, checks)
         append_quarantine_audit(audit, f"{out_root}/quarantine_audit", run_id, job_name, checks)
         written = overwrite_unless_empty(rows, f"{out_root}/{job_name}", ["trade_year"])
         stage_metrics({"input": bronze, "output": rows}, job_name, job_name, "silver", utc_now()).write.mode(
             "append").parquet(f"{out_root}/metrics")
-        return rows, written
+        return rows, written, blocked
 
     return _run_job(spark, out_root, job_name, run_id, body)
 
@@ -140,16 +152,18 @@ def _silver(spark, out_root, run_id, job_name, bronze, transform, checks, cutove
 def silver_daily_reports_job(spark: SparkSession, root: str, out_root: str | None = None,
                              run_id: str = "silver-daily", cutover: dt.date = L.CUTOVER) -> DataFrame:
     """Checked, de-duplicated daily rows from the cutover on."""
-    # the bronze rows feed both the checks and the silver rows: compute once,
-    # as reading the stored bronze table would
-    bronze = materialize(R.bronze_daily_rows(_t(spark, root, "source_files"), _t(spark, root, "report_lines")))
+    def bronze() -> DataFrame:
+        return R.bronze_daily_rows(_t(spark, root, "source_files"), _t(spark, root, "report_lines"))
+
     return _silver(spark, out_root, run_id, "silver_daily_reports", bronze, L.silver_daily, L.daily_checks(), cutover)
 
 
 def silver_symbol_history_job(spark: SparkSession, root: str, out_root: str | None = None,
                               run_id: str = "silver-history", cutover: dt.date = L.CUTOVER) -> DataFrame:
     """Checked history rows before the cutover, one per symbol and date."""
-    bronze = materialize(H.bronze_history_rows(_t(spark, root, "source_files"), _t(spark, root, "history_lines")))
+    def bronze() -> DataFrame:
+        return H.bronze_history_rows(_t(spark, root, "source_files"), _t(spark, root, "history_lines"))
+
     return _silver(spark, out_root, run_id, "silver_symbol_history", bronze, L.silver_history,
                    L.history_checks(), cutover)
 

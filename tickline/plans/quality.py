@@ -340,8 +340,7 @@ clean AS (SELECT d.d < n.n AND d.d / n.n >= 0.8 AS c FROM n, d),
 best AS (""" + DEDUPE_PRICES_SQL + """)
 SELECT e.* FROM eod_prices e WHERE NOT (SELECT c FROM clean)
 UNION ALL
-SELECT e.* FROM eod_prices e JOIN best b
-  ON """ + " AND ".join(f"e.{c} IS NOT DISTINCT FROM b.{c}" for c in PRICE_COLUMNS) + """
+SELECT * FROM best
 WHERE (SELECT c FROM clean)
 """
 

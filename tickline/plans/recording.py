@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickline.operators import reports as R
 from tickline.session import materialize
-from tickline.sinks.ledger import keyed_append
+from tickline.sinks.ledger import LedgerConflict, keyed_append, read_ledger
 from tickline.sinks.state import utc_now, write_run_state
 from tickline.sources.tables import read_table
 
@@ -24,6 +24,9 @@ def record_refresh(
     out, staged = R.daily_refresh(sf, rl, as_of, max_age_days, warning_rate, critical_rate)
     if state_root is None:
         return out
+    used = read_ledger(spark, f"{state_root}/refresh_log")
+    if used is not None and not used.where((F.col("run_id") == run_id) | F.col("run_id").startswith(f"{run_id}:")).isEmpty():
+        raise LedgerConflict(f"refresh run id already used: {run_id}")
     started = utc_now()
     runs = f"{state_root}/run_log"
     write_run_state(spark, runs, run_id=run_id, pipeline_name=PIPELINE, input_dataset_version="staged",
@@ -34,11 +37,10 @@ def record_refresh(
         result = materialize(out)
         write_price_table(staged.withColumn("dataset_version", F.lit("staged")), f"{state_root}/daily_prices",
                           ["exchange", "symbol", "trade_date"])
-        tot = result.agg(*[F.sum(c).alias(c) for c in ("files_discovered", "files_processed", "valid_rows")]).first()
-        worst = result.where(F.col("status") != "COMPLETED").limit(1).count()
+        tot = result.agg(*[F.sum(c).alias(c) for c in ("files_discovered", "files_processed", "files_failed", "valid_rows")]).first()
         write_run_state(
             spark, runs, run_id=run_id, pipeline_name=PIPELINE, input_dataset_version="staged",
-            status="COMPLETED_WITH_WARNINGS" if worst else "COMPLETED", started_at=started,
+            status="COMPLETED_WITH_WARNINGS" if tot["files_failed"] else "COMPLETED", started_at=started,
             finished_at=utc_now(), files_discovered=tot["files_discovered"],
             files_processed=tot["files_processed"], valid_rows=tot["valid_rows"], rejected_rows=0,
         )
@@ -54,9 +56,9 @@ def record_refresh(
         return result
     except Exception as exc:
         write_run_state(spark, runs, run_id=run_id, pipeline_name=PIPELINE, input_dataset_version="staged",
-                        status="FAILED", started_at=started, finished_at=utc_now(), error_message=str(exc)[:2000])
+                        status="FAILED", started_at=started, finished_at=utc_now(), error_message=str(exc))
         failed = spark.createDataFrame(
-            [(run_id, "FAILED", started, utc_now(), 0, 0, 0, 0, 0, 0, "MISSING", "MISSING", str(exc)[:2000])],
+            [(run_id, "FAILED", started, utc_now(), 0, 0, 0, 0, 0, 0, "MISSING", "MISSING", str(exc))],
             "run_id string, status string, started_at timestamp, finished_at timestamp, files_discovered bigint, "
             "files_processed bigint, files_failed bigint, duplicate_files_skipped bigint, valid_rows bigint, "
             "rejected_rows bigint, freshness_status string, quality_status string, error_message string",

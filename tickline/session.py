@@ -14,14 +14,21 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and state, as the cluster names it.
 
-    Read from ``spark.checkpoint.dir``.  Only when it is unset (local runs
-    and tests) a fresh local folder is taken and recorded in the session.
+    A folder that the application gave its ``SparkContext`` counts first, then
+    ``spark.checkpoint.dir``.  Only a local run without either takes a fresh
+    folder of its own; on a cluster other machines couldn't read that.
     """
+    context = spark.sparkContext
+    root = context.getCheckpointDir()
+    if root:
+        return os.path.dirname(root)  # Spark appends a folder for each application
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
+        if not context.master.partition("[")[0] == "local":
+            raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder that all machines share")
         root = tempfile.mkdtemp(prefix="tickline-ckpt-")
         spark.conf.set(CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
+    context.setCheckpointDir(root)
     return root
 
 

@@ -10,7 +10,7 @@ one job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickline.session import scratch_path
@@ -22,9 +22,12 @@ PRICE_KEY = ["dataset_version", "exchange", "symbol", "trade_date"]
 def write_price_table(rows: DataFrame, path: str, key: list[str] | None = None) -> None:
     """Merge ``rows`` into the price table at ``path``.
 
-    Refuses a batch that repeats a business key.  Stored rows of the years
-    the batch touches survive unless their (dataset_version, source_file)
-    is re-delivered in the batch.
+    Refuses a batch that repeats a business key.  A re-delivered
+    (dataset_version, source_file) loses its stored rows.  Where the batch and
+    another file hold the same key, one row survives: the latest ingested,
+    then the greater source file, then the greater close, whichever was loaded
+    first.  A year that would lose its last row keeps it, as an overwrite
+    replaces only years that have rows.
     """
     key = key or PRICE_KEY
     spark = rows.sparkSession
@@ -35,13 +38,17 @@ def write_price_table(rows: DataFrame, path: str, key: list[str] | None = None)
     stored = read_ledger(spark, path)
     merged = batch
     if stored is not None:
-        years = batch.select("trade_year").distinct()
         files = batch.select("dataset_version", "source_file").distinct()
+        held = stored.join(files, ["dataset_version", "source_file"], "left_semi").select("trade_year")
+        years = batch.select("trade_year").union(held).distinct()
         keep = (
             stored.join(years, "trade_year", "left_semi")
             .join(files, ["dataset_version", "source_file"], "left_anti")
         )
         merged = keep.unionByName(batch, allowMissingColumns=True)
+        order = [F.col(c).desc_nulls_last() for c in ("ingested_at", "source_file", "close_price") if c in merged.columns]
+        place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+        merged = merged.withColumn("_place", place).where("_place = 1").drop("_place")
     staging = scratch_path(spark, "price-table-staging")
     # spread each year over its symbols: a year alone would be one task
     merged.repartition("trade_year", "symbol").write.partitionBy("trade_year").parquet(staging)

@@ -86,4 +86,4 @@ def to_whole(c: Column) -> Column:
     """Text holding a whole number (a zero fraction such as '12.0' allowed)
     to bigint; NULL otherwise."""
     d = c.try_cast("decimal(38,8)")
-    return F.when(d == F.floor(d), d.cast("long"))
+    return F.when(d == F.floor(d), d.try_cast("bigint"))

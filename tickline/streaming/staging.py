@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline.operators import reports as R
+from tickline.session import materialize
 from tickline.sinks.ledger import read_ledger
 from tickline.sources.lines import folder_of
 
@@ -44,15 +45,15 @@ def stage_increment(
         new = new.join(seen.where(F.col("increment_id") != increment_id).select("file_name"), "file_name", "left_anti")
     rows, facts = R.eq_rows(new, report_lines)
     summary = R.file_summary(rows, facts).select(*FACT_COLUMNS)
-    summary.write.mode("overwrite").parquet(f"{p['facts']}/increment_id={increment_id}")
-    added = spark.read.parquet(f"{p['facts']}/increment_id={increment_id}")
+    added = materialize(summary)
     n = added.count()
     if n == 0:
         return 0
     touched = added.where(F.col("trade_date").isNotNull()).select(
         folder_of(F.col("file_name")).alias("folder"), "trade_date"
     ).distinct()
-    everything = spark.read.parquet(p["facts"]).select(*FACT_COLUMNS)
+    everything = added if seen is None else added.unionByName(
+        seen.where(F.col("increment_id") != increment_id).select(*FACT_COLUMNS))
     failed = ~F.col("file_ok") | (F.col("date_count") > 1) | (F.col("repeated_symbols") > 0)
     decided = R._decide(everything, failed).join(touched, ["folder", "trade_date"], "left_semi")
     kept = decided.where(F.col("verdict") == "KEPT").select("file_name", "content_sha256")
@@ -66,6 +67,9 @@ def stage_increment(
     )
     staged.write.mode("overwrite").parquet(f"{p['rows']}/increment_id={increment_id}")
     touched.write.mode("overwrite").parquet(f"{p['versions']}/increment_id={increment_id}")
+    # the facts mark the increment as done: a run that stops before staging
+    # these files again starts from here
+    added.write.mode("overwrite").parquet(f"{p['facts']}/increment_id={increment_id}")
     return n
 
 
