@@ -10,8 +10,7 @@ import zlib
 import numpy as np
 import pytest
 
-from tickline.llm import decontamination, languages, mixing, quality, shingle_join, substrings, token_store, toxicity, units, url_filter
-from tickline.llm.components import connected_components
+from tickline.llm import components, decontamination, languages, mixing, quality, shingle_join, substrings, token_store, toxicity, units, url_filter
 from tickline.llm.sequences import viterbi
 
 WORDS = r"[^\x20\x09-\x0D]+"
@@ -76,9 +75,11 @@ def test_one_document_of_each_group_stays(docs, texts, empty):
     assert shingle_join.keep_representatives(empty).count() == 0
 
 
-def test_components_of_a_long_chain(spark):
+@pytest.mark.parametrize("few", [1_000_000, 0])
+def test_components_of_a_long_chain(spark, monkeypatch, few):
+    monkeypatch.setattr(components, "FEW_EDGES", few)
     chain = spark.createDataFrame([(k, k + 1) for k in range(100, 160)] + [(7, 3), (3, 7), (5, 5)], "a long, b long")
-    got = {r.node: r.component for r in connected_components(chain).collect()}
+    got = {r.node: r.component for r in components.connected_components(chain).collect()}
     assert got == {**dict.fromkeys(range(100, 161), 100), 3: 3, 7: 3}
 
 

@@ -35,7 +35,7 @@ from tickline.session import materialize
 REGION_SHINGLES = 100_000
 SPLITS = 3
 PIVOTS = 12
-MOST_VISITS = 4
+MOST_VISITS = 2
 HITS = 2_000_000
 
 _VALUE_BITS = np.uint64(52)
