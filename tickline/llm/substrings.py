@@ -116,10 +116,10 @@ def _third_round(piece: T.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     blocks = piece.rows.column(piece.rows.schema.get_field_index("open_blocks"))
     rows = np.repeat(np.arange(piece.rows.num_rows), np.asarray(blocks.value_lengths()))
     start = np.asarray(blocks.flatten()) + piece.offsets[rows]
-    each, rows = (start[:, None] + np.arange(BLOCK)).reshape(-1), np.repeat(rows, BLOCK)
-    inside = (each >= piece.offsets[rows]) & (each + LENGTH <= piece.offsets[rows + 1])
-    each, rows = each[inside], rows[inside]
-    return _refined(ids, each, LENGTH), rows, each
+    low, high = np.maximum(start, piece.offsets[rows]), np.minimum(start + BLOCK, piece.offsets[rows + 1] - LENGTH + 1)
+    some = high > low
+    each = np.flatnonzero(T.covered(low[some], high[some], len(piece.data)))  # once each, though blocks overlap in periodic texts
+    return _refined(ids, each, LENGTH), np.searchsorted(piece.offsets, each, side="right") - 1, each
 
 
 def _rounds(texts: DataFrame, function, names: list[str], types: str) -> DataFrame:
@@ -134,8 +134,8 @@ def _rounds(texts: DataFrame, function, names: list[str], types: str) -> DataFra
 
 
 def _repeated(rows: DataFrame, bucket: str, *more: Column) -> DataFrame:
-    """Buckets that hold more than one place."""
-    place = F.struct("text_id", "place")
+    """Buckets that hold more than one place; a number stands for each place, as Spark aggregates numbers fastest."""
+    place = F.xxhash64("text_id", "place")
     return rows.groupBy(bucket).agg(F.min(place).alias("low"), F.max(place).alias("high"), *more).where("low != high").drop("low", "high")
 
 
