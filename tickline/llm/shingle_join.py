@@ -32,7 +32,8 @@ from tickline.llm import text as T
 from tickline.llm.components import connected_components
 from tickline.session import materialize
 
-REGION_SHINGLES = 100_000
+REGION_SHINGLES = 4_000_000
+WAITING_BYTES = 8 << 20
 SPLITS = 3
 PIVOTS = 12
 MOST_VISITS = 2
@@ -327,7 +328,7 @@ def _links(percent: int):
             region, last_is_own = table.column(0)[-1], table.column(1)[-1].as_py()
             own = mine if own is None else pa.concat_tables([own, mine])
             asking = table if asking is None else pa.concat_tables([asking, table])
-            if asking.nbytes < 8 * REGION_SHINGLES:
+            if asking.nbytes < min(WAITING_BYTES, 8 * REGION_SHINGLES):
                 continue
             # rows of the last region wait while more of its own sets may follow
             same = np.asarray(asking.column(0)) == region.as_py()

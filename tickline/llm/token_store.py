@@ -36,7 +36,7 @@ END_ID = 2
 TRAINING_DOCUMENTS = 400
 DICTIONARY_BYTES = 64 << 10
 BLOCK_DOCUMENTS = 512
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 300_000
 
 _BLOCKS = (
     "part int, block int, part_start long, doc_ids array<long>, n_tokens array<int>, frame_ends array<int>, id_bytes int, dictionary string, payload binary"
