@@ -85,14 +85,15 @@ def size_classes(percent: int, upto: int = 1 << 31) -> tuple[np.ndarray, np.ndar
 
     Sets that link are of the same class or of neighbouring ones.  There are
     enough parts for most sets of a class to have n-grams in more parts than
-    a linked pair can differ in.
+    a linked pair can differ in, and a quarter more, so that the emptiest can
+    be left out.
     """
     limits = [1]
     while limits[-1] < upto:
         limits.append(max(limits[-1] + 1, -(-100 * limits[-1] // percent)))
     largest = np.array(limits[1:]) - 1
     differ = (100 - percent) * (largest + 100 * largest // percent) // (100 + percent)
-    smallest, parts = np.array(limits[:-1]), differ + 2
+    smallest, parts = np.array(limits[:-1]), differ * 5 // 4 + 2
     for _ in range(64):
         empty = parts * np.exp(-smallest / parts)
         parts = np.where(parts - empty - 2 * np.sqrt(empty) <= differ, np.minimum(parts + parts // 64 + 1, 2 * differ + 2), parts)
@@ -107,6 +108,10 @@ def region_keys(values: np.ndarray, first: np.ndarray, percent: int) -> tuple[np
     both.  A set that clusters in fewer parts adds those of another hash, and
     so on until one spreads it well; its partner has stopped no earlier or is
     spread well itself.
+
+    Of more than d + 1 parts, the d + 1 with most n-grams do, as unrelated sets
+    seldom agree on those.  Equal parts rank equally, so the one that a pair
+    agrees on among the choice of the stricter set is also chosen by the other.
     """
     limits, differ, n_parts = size_classes(percent)
     size = np.diff(first)
@@ -133,10 +138,15 @@ def region_keys(values: np.ndarray, first: np.ndarray, percent: int) -> tuple[np
             new[1:] = (part[1:] != part[:-1]) | (at[1:] != at[:-1])
             starts = np.flatnonzero(new)
             digest = _group_sums(T.mix(mine), np.append(starts, len(mine)))
-            where = kind[rows][at[starts]].astype(np.uint64) << np.uint64(40) | part[starts] << np.uint64(8) | np.uint64(again & 255)
-            keys.append(T.mix(digest ^ T.mix(where)))
-            owners.append(rows[at[starts]])
-            rows = rows[np.bincount(at[starts], minlength=len(rows)) <= d]
+            at = at[starts]
+            where = kind[rows][at].astype(np.uint64) << np.uint64(40) | part[starts] << np.uint64(8) | np.uint64(again & 255)
+            key = T.mix(digest ^ T.mix(where))
+            order = np.lexsort((key, -np.diff(np.append(starts, len(mine))), at))
+            place = np.arange(len(at)) - np.searchsorted(at, at)
+            fullest = order[place <= d[at]]
+            keys.append(key[fullest])
+            owners.append(rows[at[fullest]])
+            rows = rows[np.bincount(at, minlength=len(rows)) <= d]
             again += 1
     if not keys:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
