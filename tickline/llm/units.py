@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline.llm import text as T
+from tickline.llm.storage import stored
 from tickline.session import materialize
 
 LEAST_WORDS = 5
@@ -73,7 +74,8 @@ def drop_repeated_lines(docs: DataFrame, *, least_words: int = LEAST_WORDS) -> D
     """
     lines = materialize(line_digests(docs, least_words))
     place = F.struct("doc_id", "text_key", "start")
-    firsts = lines.groupBy("high", "low").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last")
+    # stored, as Spark splits a very common line only in a join whose sides both come straight from a shuffle
+    firsts = stored(lines.groupBy("high", "low").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last"))
     later = lines.join(firsts, ["high", "low"]).where(place != F.col("first")).select("doc_id", "text_key", "start", "end").distinct()
     spans = later.groupBy(F.col("doc_id").alias("cut_id"), F.col("text_key").alias("cut_key")).agg(F.collect_list(F.struct("start", "end")).alias("repeated"))
     same = docs["doc_id"].eqNullSafe(spans["cut_id"]) & (F.xxhash64(docs["text"]) == spans["cut_key"])
