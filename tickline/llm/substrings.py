@@ -134,9 +134,13 @@ def _rounds(texts: DataFrame, function, names: list[str], types: str) -> DataFra
 
 
 def _repeated(rows: DataFrame, bucket: str, *more: Column) -> DataFrame:
-    """Buckets that hold more than one place; a number stands for each place, as Spark aggregates numbers fastest."""
+    """Buckets that hold more than one place; a number stands for each place, as Spark aggregates numbers fastest.
+
+    They are stored, since Spark splits a very common bucket only in a join
+    whose sides both come straight from a shuffle, not from an aggregate.
+    """
     place = F.xxhash64("text_id", "place")
-    return rows.groupBy(bucket).agg(F.min(place).alias("low"), F.max(place).alias("high"), *more).where("low != high").drop("low", "high")
+    return stored(rows.groupBy(bucket).agg(F.min(place).alias("low"), F.max(place).alias("high"), *more).where("low != high").drop("low", "high"))
 
 
 def _remove(piece: T.Texts) -> list:
