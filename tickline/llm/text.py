@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-PIECE_BYTES = 1 << 20
-BATCH_BYTES = "8m"
+PIECE_BYTES = 1 << 19
+BATCH_BYTES = "2m"
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
