@@ -278,3 +278,12 @@ def test_urls_get_verdicts(spark):
     assert [got[k].verdict for k in (0, 1, 2, 8, 9)] == ["block", "allow", "block", "block", "block"]
     assert (got[0].host, got[0].path, got[4].host, got[5].path, got[6].host, got[6].path) == ("example.com", "/en/1", "", "", "com", "")
     assert got[7].verdict == "block" and {r.verdict for r in got.values()} == {"allow", "block"}
+
+
+def test_urls_without_a_rule_follow_their_host(spark):
+    rules = {"b.org/bad/": "block", "c.org/good/": "allow", "d.org/p/q/": "block", "d.org/r/q/": "allow"}
+    paths = [*rules, "b.org/new/", "c.org/new/", "d.org/p/new/", "d.org/r/new/"]
+    urls = [f"http://{p}{k}" for p in paths for k in range(30)]
+    got = url_filter.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules).where("rule is null")
+    verdicts = {(r.host, r.template): r.verdict for r in got.collect()}
+    assert verdicts == {("b.org", "/new/*"): "block", ("c.org", "/new/*"): "allow", ("d.org", "/p/new/*"): "block", ("d.org", "/r/new/*"): "allow"}

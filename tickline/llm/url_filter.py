@@ -2,11 +2,12 @@
 
 The paths of each host form a tree.  Segments that vary from page to page
 (ids, dates, slugs) become wildcards, so that thousands of paths share one
-template.  The URLs that a rule decides serve as labelled examples: a branch
-that blocks about as often as the branch above it is merged with that branch,
-and a template is blocked when most of its examples are, smoothed by what the
-same template does on other hosts.  Everything is DataFrame operations; the
-tree is built from counts, not from URLs.
+template.  The URLs that a rule decides serve as labelled examples for every
+branch above them.  A branch that blocks about as often as the branch above it
+is merged with that branch; any other is smoothed by it, and the host by what
+the same template does on other hosts.  So a template without examples follows
+its nearest relatives.  Everything is DataFrame operations; the tree is built
+from counts, not from URLs.
 """
 
 from __future__ import annotations
@@ -50,8 +51,8 @@ def path_templates(branches: DataFrame) -> DataFrame:
 
     ``branches`` has host, shape (a path whose segments with digits are
     already ``*``) and pages.  A segment stays literal if at least one page in
-    a hundred of the host has it at that depth.  Returns host, shape,
-    template and parent (the template without its last segment).
+    a hundred of the host has it at that depth.  Returns host, shape and
+    template.
     """
     segments = branches.select("host", "shape", "pages", F.posexplode(F.split("shape", "/")).alias("depth", "segment"))
     depth = Window.partitionBy("host", "depth")
@@ -60,32 +61,48 @@ def path_templates(branches: DataFrame) -> DataFrame:
     kept = F.when(F.col("literal") | (F.col("segment") == ""), F.col("segment")).otherwise("*")
     parts = F.transform(F.array_sort(F.collect_list(F.struct("depth", kept.alias("segment")))), lambda x: x["segment"])
     grouped = segments.drop("pages").join(literal, ["host", "depth", "segment"]).groupBy("host", "shape").agg(parts.alias("parts"))
-    above = F.slice("parts", 1, F.greatest(F.size("parts") - 1, F.lit(1)))
-    return grouped.select("host", "shape", F.array_join("parts", "/").alias("template"), F.array_join(above, "/").alias("parent"))
+    return grouped.select("host", "shape", F.array_join("parts", "/").alias("template"))
 
 
 def _smoothed(blocked: Column, known: Column, prior: Column) -> Column:
     return (blocked + PRIOR_PAGES * prior) / (known + PRIOR_PAGES)
 
 
+def _down_the_tree(nodes: Column, prior: Column) -> Column:
+    """Purity at the end of a path through a host's tree; ``nodes`` has known and blocked of each branch with examples, from the host on.
+
+    Each branch is smoothed by the one above it, and the host by ``prior``.  A
+    branch that blocks about as often as the one above is merged with it.
+    """
+    def enter(above: Column, node: Column) -> Column:
+        rate = node["blocked"] / node["known"]
+        spread = F.sqrt(F.greatest(above["rate"] * (1 - above["rate"]), F.lit(0.01)) / node["known"])
+        own = F.struct(_smoothed(node["blocked"], node["known"], above["purity"]).alias("purity"), rate.alias("rate"))
+        return F.when(F.abs(rate - above["rate"]) <= DIFFERENT * spread, above).otherwise(own)
+
+    return F.aggregate(nodes, F.struct(prior.alias("purity"), F.lit(None).cast("double").alias("rate")), enter)["purity"]
+
+
 def template_purity(branches: DataFrame) -> DataFrame:
     """How likely each template is to be blocked: host, shape, template, purity.
 
     ``branches`` has host, shape, pages, known (pages that a rule decides) and
-    blocked (those that it blocks).
+    blocked (those that it blocks).  Examples count for every branch above
+    them, so a template without any is judged by its nearest relatives on the
+    host, and by other hosts only as far as those are few.
     """
     placed = materialize(branches.join(path_templates(branches), ["host", "shape"]))
     totals = [F.sum("known").alias("known"), F.sum("blocked").alias("blocked")]
     everywhere = Window.partitionBy()
     overall = (F.sum("blocked").over(everywhere) + 1) / (F.sum("known").over(everywhere) + 2)
     pooled = placed.groupBy("template").agg(*totals).select("template", _smoothed(F.col("blocked"), F.col("known"), overall).alias("prior"))
-    nodes = placed.groupBy("host", "parent", "template").agg(*totals)
-    above = nodes.groupBy("host", "parent").agg(F.sum("known").alias("above_known"), F.sum("blocked").alias("above_blocked"))
-    rate = F.col("above_blocked") / F.greatest("above_known", F.lit(1))
-    spread = F.sqrt(F.greatest(rate * (1 - rate), F.lit(0.01)) / F.greatest("known", F.lit(1)))
-    alike = (F.col("known") > 0) & (F.abs(F.col("blocked") / F.greatest("known", F.lit(1)) - rate) <= DIFFERENT * spread)
-    purity = F.when(alike, _smoothed(F.col("above_blocked"), F.col("above_known"), F.col("prior"))).otherwise(_smoothed(F.col("blocked"), F.col("known"), F.col("prior")))
-    judged = nodes.join(above, ["host", "parent"]).join(pooled, "template").select("host", "template", purity.alias("purity"))
+    parts = F.split("template", "/")
+    line = F.posexplode(F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.xxhash64(F.slice(parts, 1, n)))).alias("depth", "node")
+    templates = placed.groupBy("host", "template").agg(*totals)
+    nodes = templates.where("known > 0").select("host", "known", "blocked", line).groupBy("host", "node").agg(*totals)
+    above = templates.select("host", "template", line).join(nodes, ["host", "node"]).groupBy("host", "template").agg(F.array_sort(F.collect_list(F.struct("depth", "known", "blocked"))).alias("nodes"))
+    purity = F.when(F.col("nodes").isNull(), F.col("prior")).otherwise(_down_the_tree(F.col("nodes"), F.col("prior")))
+    judged = templates.join(above, ["host", "template"], "left").join(pooled, "template").select("host", "template", purity.alias("purity"))
     return placed.select("host", "shape", "template").join(judged, ["host", "template"])
 
 
