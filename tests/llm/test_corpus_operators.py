@@ -287,3 +287,14 @@ def test_urls_without_a_rule_follow_their_host(spark):
     got = url_filter.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules).where("rule is null")
     verdicts = {(r.host, r.template): r.verdict for r in got.collect()}
     assert verdicts == {("b.org", "/new/*"): "block", ("c.org", "/new/*"): "allow", ("d.org", "/p/new/*"): "block", ("d.org", "/r/new/*"): "allow"}
+
+
+def test_slugs_without_digits_share_a_template(spark):
+    slug = lambda k: "".join(chr(97 + int(c)) for c in f"{k:04d}")
+    large = [f"http://large.org/{part}/{slug(k)}" for k in range(40) for part in ("news", "shop")] + [f"http://large.org/{slug(k)}" for k in range(15)]
+    small = [f"http://small{h}.org/{part}/{slug(9 * h + k)}" for h in range(30) for k, part in enumerate(("blog", "wiki"))]
+    got = url_filter.judge_urls(spark.createDataFrame([(u,) for u in large + small], "url string")).collect()
+    assert len(got) == len(large + small)
+    assert {r.template for r in got if r.host == "large.org"} == {"/news/*", "/shop/*", "/*"}
+    assert {r.template for r in got if r.host != "large.org"} == {"/blog/*", "/wiki/*"}
+    assert url_filter.judge_urls(spark.createDataFrame([], "url string")).count() == 0

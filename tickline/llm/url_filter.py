@@ -14,14 +14,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline.session import materialize
 
 #: Verdict for each host and path prefix; a host stands for its subdomains too.
 RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
-LITERAL_SHARE = 0.01
+FEW_PAGES = 20
 PRIOR_PAGES = 10.0
 DIFFERENT = 2.0
 BLOCK_PURITY = 0.5
@@ -50,17 +50,24 @@ def path_templates(branches: DataFrame) -> DataFrame:
     """Replace the segments that vary within a host by ``*``.
 
     ``branches`` has host, shape (a path whose segments with digits are
-    already ``*``) and pages.  A segment stays literal if at least one page in
-    a hundred of the host has it at that depth.  Returns host, shape and
-    template.
+    already ``*``) and pages.  Segments at one depth of a host are names, and
+    stay, if there are few different ones for so many pages: fewer than the
+    square root of the pages.  Among more, only those stay that have as many
+    pages themselves.  Where a host has too few pages to tell, names that many
+    hosts use at that depth stay too.  Returns host, shape and template.
     """
     segments = branches.select("host", "shape", "pages", F.posexplode(F.split("shape", "/")).alias("depth", "segment"))
-    depth = Window.partitionBy("host", "depth")
-    values = segments.groupBy("host", "depth", "segment").agg(F.sum("pages").alias("pages"))
-    literal = values.select("host", "depth", "segment", (F.col("pages") >= LITERAL_SHARE * F.sum("pages").over(depth)).alias("literal"))
-    kept = F.when(F.col("literal") | (F.col("segment") == ""), F.col("segment")).otherwise("*")
+    values = materialize(segments.where("segment not in ('', '*')").groupBy("host", "depth", "segment").agg(F.sum("pages").alias("pages")))
+    places = values.groupBy("host", "depth").agg(F.sum("pages").alias("all_pages"), F.count(F.lit(1)).alias("different"))
+    n_hosts = branches.agg(F.count_distinct("host")).first()[0]
+    shared = values.groupBy("depth", "segment").agg(F.count(F.lit(1)).alias("hosts")).where((F.col("hosts") > 1) & (F.col("hosts") * F.col("hosts") >= n_hosts))
+    few = F.col("different") * F.col("different") < F.col("all_pages")
+    common = (F.col("pages") > 1) & (F.col("pages") * F.col("pages") >= F.col("all_pages"))
+    known = (F.col("all_pages") < FEW_PAGES) & F.col("hosts").isNotNull()
+    names = values.join(places, ["host", "depth"]).join(shared, ["depth", "segment"], "left").where(few | common | known).select("host", "depth", "segment", F.lit(True).alias("name"))
+    kept = F.when(F.col("name") | (F.col("segment") == ""), F.col("segment")).otherwise("*")
     parts = F.transform(F.array_sort(F.collect_list(F.struct("depth", kept.alias("segment")))), lambda x: x["segment"])
-    grouped = segments.drop("pages").join(literal, ["host", "depth", "segment"]).groupBy("host", "shape").agg(parts.alias("parts"))
+    grouped = segments.join(names, ["host", "depth", "segment"], "left").groupBy("host", "shape").agg(parts.alias("parts"))
     return grouped.select("host", "shape", F.array_join("parts", "/").alias("template"))
 
 
@@ -93,8 +100,8 @@ def template_purity(branches: DataFrame) -> DataFrame:
     """
     placed = materialize(branches.join(path_templates(branches), ["host", "shape"]))
     totals = [F.sum("known").alias("known"), F.sum("blocked").alias("blocked")]
-    everywhere = Window.partitionBy()
-    overall = (F.sum("blocked").over(everywhere) + 1) / (F.sum("known").over(everywhere) + 2)
+    known, blocked = branches.agg(*totals).first()
+    overall = F.lit(((blocked or 0) + 1) / ((known or 0) + 2))
     pooled = placed.groupBy("template").agg(*totals).select("template", _smoothed(F.col("blocked"), F.col("known"), overall).alias("prior"))
     parts = F.split("template", "/")
     line = F.posexplode(F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.xxhash64(F.slice(parts, 1, n)))).alias("depth", "node")
