@@ -108,7 +108,7 @@ def test_later_copies_of_lines_go(docs, texts, empty):
         kept, removed = "", 0
         for line in (text or "").splitlines(keepends=True):
             words = tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", fold(line)))
-            if len(words) >= units.LEAST_WORDS and words in seen:
+            if words and words in seen:
                 removed += 1
                 continue
             seen.add(words)
@@ -118,6 +118,12 @@ def test_later_copies_of_lines_go(docs, texts, empty):
     assert units.drop_repeated_lines(empty).count() == 0
 
 
+def test_short_lines_and_lines_without_spaces_go(spark):
+    rows = [(1, "Read more\n\n---\n这是一个没有空格的段落。\nนี่คือย่อหน้า"), (2, "read more!\n\n---\n这是一个没有空格的段落。\nnew\nนี่คือย่อหน้า")]
+    got = {r.doc_id: (r.text, r.n_removed) for r in units.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("\n---\nnew\n", 3)}
+
+
 @pytest.mark.parametrize("block_windows", [250_000, 20])
 def test_benchmark_windows_are_found(spark, docs, texts, block_windows):
     items = [(1, " ".join(texts[0][1].split()[5:30])), (2, "TWO words"), (3, None), (4, "!!"), (5, texts[4][1]), (6, "never seen before")]

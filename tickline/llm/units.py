@@ -2,8 +2,8 @@
 
 Lines are compared after folding case, white space and punctuation, by a
 128-bit digest.  The earliest occurrence, by doc_id and then by place, stays
-everywhere in the corpus; every later one goes.  Lines of fewer words than
-``least_words`` are too common to tell a copy and always stay.
+everywhere in the corpus; every later one goes, however short.  Lines of
+blanks and ASCII punctuation alone only lay out a text and stay.
 """
 
 from __future__ import annotations
@@ -19,27 +19,25 @@ from tickline.llm import text as T
 from tickline.llm.storage import stored
 from tickline.session import materialize
 
-LEAST_WORDS = 5
 
-
-def line_digests(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Each line with at least ``least_words`` words: doc_id, text_key, start and end (bytes), high and low (its digest)."""
+def line_digests(docs: DataFrame) -> DataFrame:
+    """Each line that holds a word: doc_id, text_key, start and end (bytes), high and low (its digest)."""
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in T.pieces(batches):
             found, lines = T.words(piece, T.WORD_CHARS), T.runs(piece.data != 0x0A, piece.offsets)
             first = np.append(np.searchsorted(found.starts, lines.starts), len(found.starts))
             last = np.searchsorted(found.starts, lines.ends)
-            long = last - first[:-1] >= least_words
+            told = last > first[:-1]
             columns = []
             for seed in (0, 1):
                 words = T.Hasher(piece.data, fold_case=True, seed=seed).spans(found.starts, found.ends)
                 order = np.arange(len(words), dtype=np.uint64) - np.repeat(first[:-1], np.diff(first)).astype(np.uint64) if len(lines.starts) else words[:0]
                 total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(T.mix(words + order * np.uint64(0x9E3779B97F4A7C15)))])
-                columns.append(T.mix(total[last] - total[first[:-1]])[long].view(np.int64))
-            owner = (np.searchsorted(piece.offsets, lines.starts[long], side="right") - 1).astype(np.int64)
+                columns.append(T.mix(total[last] - total[first[:-1]])[told].view(np.int64))
+            owner = (np.searchsorted(piece.offsets, lines.starts[told], side="right") - 1).astype(np.int64)
             base = piece.offsets[owner]
             ids, keys = (piece.rows.column(k).take(pa.array(owner)) for k in (0, 1))
-            yield pa.RecordBatch.from_arrays([ids, keys, pa.array(lines.starts[long] - base), pa.array(lines.ends[long] - base), *map(pa.array, columns)], names)
+            yield pa.RecordBatch.from_arrays([ids, keys, pa.array(lines.starts[told] - base), pa.array(lines.ends[told] - base), *map(pa.array, columns)], names)
 
     names = ["doc_id", "text_key", "start", "end", "high", "low"]
     return T.map_texts(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text"), digest, ", ".join(f"`{n}` long" for n in names))
@@ -63,7 +61,7 @@ def _cut(piece: T.Texts) -> list:
     return [texts, [len(s or ()) for s in repeated], kept]
 
 
-def drop_repeated_lines(docs: DataFrame, *, least_words: int = LEAST_WORDS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """Cut later copies of lines out of ``docs``.
 
     Returns every row of ``docs`` with its remaining text, n_removed (lines
@@ -72,7 +70,7 @@ def drop_repeated_lines(docs: DataFrame, *, least_words: int = LEAST_WORDS) -> D
     stays empty.  Rows that repeat doc_id and text count as one document and
     get equal results.
     """
-    lines = materialize(line_digests(docs, least_words))
+    lines = materialize(line_digests(docs))
     place = F.struct("doc_id", "text_key", "start")
     # stored, as Spark splits a very common line only in a join whose sides both come straight from a shuffle
     firsts = stored(lines.groupBy("high", "low").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last"))
