@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tickline.llm import components, decontamination, languages, mixing, quality, shingle_join, substrings, token_store, toxicity, units, url_filter
@@ -68,6 +69,25 @@ def test_similar_documents_link_exactly(docs, texts, monkeypatch, width, percent
     assert got == linked(texts, width, percent)
 
 
+def test_regions_of_visitors_alone_link_nothing(monkeypatch):
+    monkeypatch.setattr(shingle_join, "REGION_SHINGLES", 10)
+    grams = np.arange(100, dtype=np.uint64).tobytes()
+    batch = lambda region, own, *ids: pa.RecordBatch.from_pydict({"region": [region] * len(ids), "own": own, "set_id": list(ids), "copies": [1] * len(ids), "shingles": [grams] * len(ids)})
+    visitors = [batch(1, [False], k) for k in range(3)]
+    pair = batch(2, [True, False], 7, 8)
+    links = lambda batches: [row for out in shingle_join._links(80)(iter(batches)) for row in out.to_pylist()]
+    assert links(visitors) == []
+    assert links([*visitors, pair]) == links([pair]) != []
+
+
+def test_divided_regions_have_documents_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "REGION_SHINGLES", 10)
+    members = spark.createDataFrame([(1, True, k, 1, bytearray(80)) for k in range(3)], "region long, own boolean, set_id long, copies long, shingles binary")
+    parts = shingle_join._blocks(members, spark.createDataFrame([(1, 100)], "region long, weight long")).collect()
+    owners = [r.region for r in parts if r.own]
+    assert len(owners) == 3 and {r.region for r in parts} == set(owners) and len(parts) == 3 * len(set(owners))
+
+
 def test_one_document_of_each_group_stays(docs, texts, empty):
     kept = shingle_join.keep_representatives(docs)
     assert kept.columns == docs.columns

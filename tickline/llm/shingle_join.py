@@ -261,10 +261,12 @@ def _split(members: DataFrame, crowded: DataFrame, percent: int, turn: int) -> D
 
 
 def _blocks(members: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Divide the own documents of regions that pivots can't thin out; all others visit each part."""
+    """Divide the own documents of regions that pivots can't thin out; all others visit each part that got any."""
     parts = F.ceil(F.col("weight") * 2 / REGION_SHINGLES).cast("long")
     mine = F.pmod(F.xxhash64(F.lit("block"), "set_id"), parts)
-    spread = members.join(crowded, "region").withColumn("mine", mine).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    inside = members.join(crowded, "region").withColumn("mine", mine)
+    filled = inside.where("own").groupBy("region").agg(F.collect_set("mine").alias("filled"))
+    spread = inside.join(filled, "region").withColumn("part", F.explode("filled"))
     return spread.select(F.xxhash64("region", "part").alias("region"), (F.col("own") & (F.col("mine") == F.col("part"))).alias("own"), "set_id", "copies", "shingles")
 
 
@@ -343,11 +345,11 @@ def _links(percent: int):
             # rows of the last region wait while more of its own sets may follow
             same = np.asarray(asking.column(0)) == region.as_py()
             ready = asking.filter(pa.array(~same)) if last_is_own else asking
-            if ready.num_rows:
+            if ready.num_rows and own.num_rows:
                 yield compare(own, ready)
             asking = asking.filter(pa.array(same)) if last_is_own else None
             own = own.filter(pa.array(np.asarray(own.column(0)) == region.as_py()))
-        if asking is not None and asking.num_rows:
+        if asking is not None and asking.num_rows and own.num_rows:
             yield compare(own, asking)
 
     return join
