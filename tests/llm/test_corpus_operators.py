@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tickline.llm import components, decontamination, languages, mixing, quality, shingle_join, substrings, token_store, toxicity, units, url_filter
 from tickline.llm.sequences import viterbi
@@ -272,6 +273,17 @@ def test_languages_of_mixed_text(spark, empty):
     assert languages.learn_languages(empty).names == []
 
 
+def test_texts_in_several_languages_or_without_a_model_stay(spark):
+    parts = {"en": "the house and the other thing that was there with them ", "de": "das Haus und der andere Ding der nicht für sich über schöne ", "fr": "les maisons et une autre chose qui est dans cette belle ville "}
+    known = spark.createDataFrame([(k, parts[lang] * 5, lang) for k, lang in enumerate([*parts] * 8)], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame([(1, "".join(p * 5 for p in parts.values())), (2, "12 …"), (3, None), (4, "дом")], "doc_id long, text string")
+    model = languages.learn_languages(known)
+    assert languages.identify(docs.where("doc_id = 1"), model).first().score < 0.5
+    for judge in (model, languages.learn_languages(known.withColumn("lang", F.lit(None).cast("string")))):
+        kept = languages.keep_identified(docs, judge)
+        assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 4]
+
+
 def test_held_out_languages_and_toxicity(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     docs, labels = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("documents", "labels"))

@@ -24,7 +24,6 @@ TRAINING_DOCUMENTS = 20_000
 SWITCH_PENALTY = 12.0
 RULED_OUT = -40.0
 UNDETERMINED = "und"
-LEAST_SCORE = 0.5
 
 _BINS = 1 << 16
 _LETTER = T.byte_class((0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
@@ -167,10 +166,15 @@ def identify(docs: DataFrame, model: Languages, *, penalty: float = SWITCH_PENAL
     return T.with_columns(docs, label, "lang_pred string, score double, lang_spans array<struct<start:long,end:long,lang:string>>", keep=keep)
 
 
-def keep_identified(docs: DataFrame, model: Languages, least_score: float = LEAST_SCORE) -> DataFrame:
-    """The rows of ``docs`` whose main language holds at least ``least_score`` of the letters, with their columns as they were."""
+def keep_identified(docs: DataFrame, model: Languages) -> DataFrame:
+    """The rows of ``docs`` with text in any language, or in several, with their columns as they were.
+
+    A model without languages can't judge, so every text with letters stays.
+    """
+    if not model.names:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     whole = docs.select(F.struct(*docs.columns).alias("whole"), "text")
-    kept = identify(whole, model, keep=["whole"]).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score))
+    kept = identify(whole, model, keep=["whole"]).where(F.col("lang_pred") != UNDETERMINED)
     return kept.select("whole.*")
 
 
