@@ -139,6 +139,13 @@ def test_later_copies_of_lines_go(docs, texts, empty):
     assert units.drop_repeated_lines(empty).count() == 0
 
 
+def test_substrings_of_texts_with_null_or_shared_ids_go(spark):
+    passage, *others = made_up(5, 150, seed=8)
+    rows = [(None, others[0][:50] + passage), (1, others[1][:70] + passage), (2, others[2]), (2, others[3][:90] + passage)]
+    got = substrings.repeated_substrings(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.n_bytes, r.n_removed) for r in got) == sorted((len(t), len(passage) if passage in t else 0) for _, t in rows)
+
+
 def test_short_lines_and_lines_without_spaces_go(spark):
     rows = [(1, "Read more\n\n---\n这是一个没有空格的段落。\nนี่คือย่อหน้า"), (2, "read more!\n\n---\n这是一个没有空格的段落。\nnew\nนี่คือย่อหน้า")]
     got = {r.doc_id: (r.text, r.n_removed) for r in units.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}

@@ -179,9 +179,10 @@ def repeated_substrings(docs: DataFrame) -> DataFrame:
     texts = T.with_columns(with_ids, identify, "text_id long", keep=["text"])
     firsts = stored(_rounds(texts, _first_round, ["bucket"], "bucket long"))
     alike = firsts.join(_repeated(firsts, "bucket"), "bucket").groupBy("text_id").agg(F.collect_set("place").alias("places"))
-    one_each = narrow.groupBy("text_id").agg(F.min("doc_id").alias("holder"), F.count(F.lit(1)).alias("copies"))
+    one_each = narrow.groupBy("text_id").agg(F.min("doc_id").alias("holder"), F.min("sha256").alias("held_sha256"), F.count(F.lit(1)).alias("copies"))
     wanted = alike.join(one_each, "text_id")
-    held = stored(wanted.join(with_ids, F.col("holder") == F.col("doc_id")).select("text_id", "copies", "places", "text"))
+    told = with_ids.withColumn("own_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))  # doc_id may be null or shared by different texts
+    held = stored(wanted.join(told, F.col("holder").eqNullSafe(F.col("doc_id")) & (F.col("held_sha256") == F.col("own_sha256"))).select("text_id", "copies", "places", "text"))
 
     blocks = stored(_rounds(held.select("text_id", "places", "text"), _second_round, ["cover", "core", "whole"], "cover long, core long, whole boolean"))
     covers = _repeated(blocks.where("whole"), "cover").withColumn("settled", F.lit(True))
