@@ -7,7 +7,8 @@ from tickline.plans import advice, files, lakehouse, monitoring, portfolio, qual
 from conftest import duckdb_rows, normalize_rows
 
 TABLES = ["eod_prices", "trades", "watchlists", "source_files", "report_lines", "history_lines",
-          "refresh_log", "job_events", "run_log", "advice_requests", "ranking_requests"]
+          "refresh_log", "job_events", "run_log", "advice_requests", "ranking_requests",
+          "recommendations", "ranking_runs", "ranking_candidates", "ranking_evaluations"]
 
 CASES = [
     (research.momentum_signals_job, research.MOMENTUM_SIGNALS_SQL),
@@ -79,6 +80,10 @@ CASES = [
     (quality.rejected_price_rows_job, quality.REJECTED_PRICE_ROWS_SQL),
     (portfolio.oversold_report_job, portfolio.OVERSOLD_REPORT_SQL),
     (files.staging_verdicts_job, files.STAGING_VERDICTS_SQL),
+    (files.strict_symbol_history_job, files.STRICT_SYMBOL_HISTORY_SQL),
+    (advice.import_ledgers_job, advice.IMPORT_LEDGERS_SQL),
+    (advice.advise_holdings_job, advice.ADVISE_HOLDINGS_SQL),
+    (research.feature_table_job, research.FEATURE_TABLE_SQL),
 ]
 
 

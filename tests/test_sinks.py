@@ -7,8 +7,10 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
+from tickline.sinks.deliveries import current_rows, write_delivery
 from tickline.sinks.ledger import LedgerConflict, keyed_append
-from tickline.sinks.prices import write_price_table
+from tickline.sinks.prices import read_price_table, write_price_table
+from tickline.sinks.records import read_snapshots
 
 from test_laws import PRICE_SCHEMA
 
@@ -31,20 +33,36 @@ def _row(symbol, day, close, file, version="v1"):
     return ("NSE", symbol, day, c, c, c, c, 1, "INR", "raw", "s", file, "h", dt.datetime(2024, 1, 1), "r", version)
 
 
+def _closes(spark, path):
+    return {(r.symbol, r.trade_date.year): int(r.close_price) for r in read_price_table(spark, path).collect()}
+
+
 def test_price_table_replaces_only_redelivered_files(spark, tmp_path):
     path = str(tmp_path / "prices")
-    first = spark.createDataFrame(
-        [_row("AAA", dt.date(2024, 1, 2), 10, "a.csv"), _row("BBB", dt.date(2024, 1, 2), 20, "b.csv")], PRICE_SCHEMA
-    )
-    write_price_table(first, path)
-    again = spark.createDataFrame([_row("AAA", dt.date(2024, 1, 2), 11, "a.csv")], PRICE_SCHEMA)
-    write_price_table(again, path)
-    got = {r["symbol"]: r["close_price"] for r in spark.read.parquet(path).collect()}
-    assert got == {"AAA": D("11"), "BBB": D("20")}
-    write_price_table(again, path)
-    assert spark.read.parquet(path).count() == 2
-    with pytest.raises(ValueError):
-        write_price_table(again.union(again), path)
+    day, later = dt.date(2022, 1, 3), dt.date(2023, 1, 2)
+    deliver = lambda *rows, files=None: write_price_table(spark.createDataFrame(rows, PRICE_SCHEMA), path, files)
+    assert read_price_table(spark, path) is None
+    deliver(_row("AAA", day, 10, "a.csv"), _row("BBB", day, 20, "b.csv"))
+    deliver(_row("AAA", later, 11, "a.csv"))  # the file's only row of 2022 goes, and that year keeps the other file's
+    assert _closes(spark, path) == {("AAA", 2023): 11, ("BBB", 2022): 20}
+    deliver(_row("AAA", later, 11, "a.csv"))
+    assert _closes(spark, path) == {("AAA", 2023): 11, ("BBB", 2022): 20}
+    deliver(_row("BBB", day, 30, "c.csv"))  # two files hold the key: the greater name counts
+    assert _closes(spark, path)["BBB", 2022] == 30
+    gone = spark.createDataFrame([("v1", "c.csv"), ("v2", "a.csv")], "dataset_version string, source_file string")
+    deliver(files=gone)  # delivered again without a valid row; the other version's file is another one
+    assert _closes(spark, path) == {("AAA", 2023): 11, ("BBB", 2022): 20}
+    assert any(p.name == "trade_year=2023" for p in (tmp_path / "prices").rglob("*"))
+
+
+def test_deliveries_count_once_committed(spark, tmp_path):
+    path = str(tmp_path / "t")
+    rows = lambda *r: spark.createDataFrame(r, "source_file string, v int")
+    write_delivery(rows(("a", 1), ("b", 2)).select("source_file"), {"x": rows(("a", 1), ("b", 2)), "y": rows(("a", 5))}, path)
+    rows(("a", 9)).write.parquet(f"{path}/x/folder=dtorn")  # a delivery that stopped before its commit
+    assert write_delivery(rows(("a", 0)).select("source_file"), {"x": rows()}, path) == 2
+    assert [tuple(r) for r in current_rows(spark, path, "x").select("source_file", "v", "delivery").collect()] == [("b", 2, 1)]
+    assert current_rows(spark, path, "y").count() == 0 and current_rows(spark, path, "z") is None
 
 
 def test_snapshot_ledger_commits_with_header(spark, data_dir, tmp_path):
@@ -53,7 +71,7 @@ def test_snapshot_ledger_commits_with_header(spark, data_dir, tmp_path):
     root = os.path.join(data_dir, "sf0.01")
     ledger = str(tmp_path / "ledgers")
     cands = advice.record_ranking_snapshots_job(spark, root, ledger_root=ledger)
-    stored = advice.read_snapshots(spark, ledger)
+    stored = read_snapshots(spark, ledger)
     assert stored.count() == cands.count() > 0
     with pytest.raises(ValueError):
         advice.record_ranking_snapshots_job(spark, root, ledger_root=ledger)
@@ -89,8 +107,8 @@ def test_daily_refresh_records_run_and_outcome(spark, data_dir, tmp_path):
     assert latest_run_states(runs).collect()[0]["status"] != "RUNNING"
     ledger = spark.read.parquet(f"{state}/refresh_log")
     assert ledger.count() == out.count()
-    assert spark.read.parquet(f"{state}/daily_prices").count() == out.agg(F.sum("valid_rows")).first()[0]
-    before = {t: spark.read.parquet(f"{state}/{t}").count() for t in ("run_log", "refresh_log", "daily_prices")}
+    assert read_price_table(spark, f"{state}/daily_prices").count() == out.agg(F.sum("valid_rows")).first()[0]
+    before = {t: spark.read.parquet(f"{state}/{t}").count() for t in ("run_log", "refresh_log", "daily_prices/commits")}
     with pytest.raises(LedgerConflict):
         files.daily_refresh_job(spark, root, state_root=state, run_id="refresh-1")
     assert before == {t: spark.read.parquet(f"{state}/{t}").count() for t in before}
@@ -111,6 +129,37 @@ def test_bronze_and_silver_tables_and_audit(spark, data_dir, tmp_path):
     assert audit.where(F.size("sample_rows") > 5).count() == 0
 
 
+@pytest.mark.parametrize("side", ["silver_daily", "silver_history"])
+def test_blocked_side_leaves_equity_table_alone(spark, tmp_path, monkeypatch, side):
+    from tickline.plans import lakehouse
+
+    listing = [("r/bhav_02012024.csv.gz", "daily_report"), ("h/AAA.NS.csv.gz", "symbol_history")]
+    files = "file_name string, feed string, size_bytes long, content_sha256 string, modified_at timestamp"
+    spark.createDataFrame([(*f, 1, "x", dt.datetime(2024, 1, 3)) for f in listing], files).write.parquet(f"{tmp_path}/source_files.parquet")
+    report = ["SYMBOL, SERIES, DATE1, PREV_CLOSE, OPEN_PRICE, HIGH_PRICE, LOW_PRICE, LAST_PRICE, CLOSE_PRICE, AVG_PRICE, TTL_TRD_QNTY, TURNOVER_LACS, NO_OF_TRADES, DELIV_QTY, DELIV_PER", "AAA, EQ, 02-Jan-2024, 1, 1, 2, 1, 1, 1, 1, 5, 1, 1, 1, 1"]
+    history = ["Date,Open,High,Low,Close,Volume,Dividends,Stock Splits", "2020-01-02 00:00:00+05:30,1,2,1,1,5,0,0"]
+    for name, (file, _), text in zip(("report_lines", "history_lines"), listing, (report, history)):
+        lines = [(file, k + 1, t) for k, t in enumerate(text)]
+        spark.createDataFrame(lines, "file_name string, line_number long, line_text string").write.parquet(f"{tmp_path}/{name}.parquet")
+    out = str(tmp_path / "lake")
+    lakehouse.silver_equity_merge_job(spark, str(tmp_path), out_root=out, run_id="good")
+    stored = lambda: sorted((r.trade_date, r.data_src) for r in spark.read.parquet(f"{out}/silver_equity").collect())
+    before = stored()
+    assert [src for _, src in before] == ["history", "daily"]
+
+    sound = getattr(lakehouse.L, side)
+
+    def blocked(bronze, cutover):
+        rows, checks = sound(bronze, cutover)
+        return rows.limit(0), checks.withColumn("status", F.lit("FAIL"))
+
+    monkeypatch.setattr(lakehouse.L, side, blocked)
+    assert lakehouse.silver_equity_merge_job(spark, str(tmp_path), out_root=out, run_id="bad").count() == 0
+    assert stored() == before
+    ended = spark.read.parquet(f"{out}/job_events").where("run_id = 'bad' and status != 'STARTED'").collect()
+    assert [r.status for r in ended] == ["FAILED"]
+
+
 def test_ledger_lookup_reports_missing_and_repeated_keys(spark):
     from tickline.sinks.ledger import lookup
 

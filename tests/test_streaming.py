@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tickline.operators import monitoring, reports
@@ -31,29 +32,34 @@ def test_run_states_stream_matches_batch(spark, data_dir, tmp_path):
     assert sorted(run_states.current_states(spark, str(tmp_path / "out")).collect()) == want
 
 
-def test_report_stream_matches_batch(spark, data_dir, tmp_path):
+@pytest.fixture(scope="module")
+def reports_in(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     listing = spark.read.parquet(os.path.join(root, "source_files.parquet"))
     lines = spark.read.parquet(os.path.join(root, "report_lines.parquet"))
-    src = str(tmp_path / "listing")
-    _split(listing, src, "file_name", 4)
-    stream = spark.readStream.schema(listing.schema).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
-    q = staging.start_stream(stream, lines, str(tmp_path / "state"), str(tmp_path / "ckpt"))
-    q.awaitTermination()
-    got = sorted(staging.current_rows(spark, str(tmp_path / "state")).collect())
-    want = sorted(reports.stage_daily_reports(listing, lines).collect())
-    assert len(got) == len(want) and got == want
+    return root, listing, lines, sorted(reports.stage_daily_reports(listing, lines).collect())
+
+
+@pytest.mark.parametrize(("listings", "line_parts", "line_key"), [(3, 1, "file_name"), (1, 3, "line_text")])
+def test_report_stream_matches_batch(spark, reports_in, tmp_path, listings, line_parts, line_key):
+    """Lines come with, before or after their listing, and those of one file in several batches."""
+    _, listing, lines, want = reports_in
+    _split(listing, str(tmp_path / "listing"), "file_name", listings)
+    _split(lines, str(tmp_path / "lines"), line_key, line_parts)
+    stream = lambda df, name: spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/{name}/*")
+    for _ in range(2):  # a restart over the same input changes nothing
+        q = staging.start_stream(stream(listing, "listing"), stream(lines, "lines"), str(tmp_path / "state"), str(tmp_path / "ckpt"))
+        q.awaitTermination()
+        assert sorted(staging.current_rows(spark, str(tmp_path / "state")).collect()) == want
 
 
-def test_resume_is_idempotent_and_order_free(spark, data_dir, tmp_path):
+@pytest.mark.parametrize("share", [0, 0.5, 1])
+def test_resume_is_idempotent_and_order_free(spark, reports_in, tmp_path, share):
     from tickline.plans import streams
 
-    root = os.path.join(data_dir, "sf0.01")
-    listing = spark.read.parquet(os.path.join(root, "source_files.parquet"))
-    lines = spark.read.parquet(os.path.join(root, "report_lines.parquet"))
-    want = sorted(reports.stage_daily_reports(listing, lines).collect())
-    names = [r["file_name"] for r in listing.orderBy(F.col("file_name").desc()).limit(40).collect()]
+    root, listing, _, want = reports_in
+    names = [r["file_name"] for r in listing.orderBy(F.col("file_name").desc()).collect()]
     state = str(tmp_path / "resume")
-    first = sorted(streams.resume_daily_staging_job(spark, root, done_files=names, state_root=state).collect())
+    first = sorted(streams.resume_daily_staging_job(spark, root, done_files=names[: int(share * len(names))], state_root=state).collect())
     again = sorted(streams.resume_daily_staging_job(spark, root, state_root=state).collect())
     assert first == want and again == want

@@ -67,15 +67,23 @@ def momentum_action(momentum: Column, threshold: float = 0.02) -> Column:
     )
 
 
-def exact_product(quantity: Column, price: Column) -> Column:
-    """``quantity x price`` as ``decimal(38,16)`` without rounding.
+def product_units(quantity: Column, price: Column) -> Column:
+    """``quantity x price`` as a whole number of 1e-16 units, which sums exactly."""
+    return (_units(quantity) * _units(price)).cast("decimal(38,0)")
+
+
+def from_product_units(units: Column) -> Column:
+    """The ``decimal(38,16)`` value of :func:`product_units` or of a sum of them.
 
-    Spark would cut the product's scale to fit its type.  So whole 1e-8 units
-    are multiplied, and the whole part and the 16 places of the result are put
-    back together from them.
+    Spark would cut the scale of a plain quotient, so the whole part and the
+    16 places are put back together.
     """
-    units = (_units(quantity) * _units(price)).cast("decimal(38,0)")
     one = F.lit(10**16).cast("decimal(17,0)")
     places = (units % one).cast("decimal(16,0)")
     whole = ((units - places) / one).cast("decimal(21,0)")
     return (whole + places * F.lit("0.0000000000000001").cast("decimal(16,16)")).cast(VALUE)
+
+
+def exact_product(quantity: Column, price: Column) -> Column:
+    """``quantity x price`` as ``decimal(38,16)`` without rounding."""
+    return from_product_units(product_units(quantity, price))

@@ -14,23 +14,41 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickline.functions.dates import local_date
-from tickline.functions.decimals import PRICE, SCORE, momentum_action, momentum_score
+from tickline.functions.decimals import PRICE, SCORE, exact_product, momentum_action, momentum_score
 from tickline.functions.text import norm_symbol
 from tickline.operators.asof import asof_lookup, evaluate_forward
 from tickline.operators.panel import LOOKBACK, SERIES_KEY, close_panel, observations
 from tickline.operators.ranking import rank_within
 from tickline.operators.stats import exact_mean, hit, median_of, with_median_rank
+from tickline.session import materialize
 
 STRATEGY_NAME = "baseline_momentum"
 STRATEGY_VERSION = "v1"
 EXCHANGE = "NSE"
 CURRENCY = "INR"
 MAX_PRICE_AGE_DAYS = 7
+SYMBOL_PARTS = 64
 
 
-def _series(eod_prices: DataFrame, versions: DataFrame) -> DataFrame:
-    """Observation series (with momentum) of the requested versions."""
-    panel = close_panel(eod_prices).join(versions, "dataset_version", "left_semi")
+#: Up to so many requested versions filter the scan of prices; with more, all are read.
+FILTERED_VERSIONS = 1000
+
+
+def _of_versions(eod_prices: DataFrame, requests: DataFrame) -> DataFrame:
+    """Prices of the requested versions.
+
+    Versions are few and each holds a large part of the prices, so they
+    filter the scan; a join on them would gather a version in one task.
+    Later joins on the series keep results right either way.
+    """
+    found = requests.select("input_dataset_version").distinct().limit(FILTERED_VERSIONS + 1).collect()
+    if len(found) > FILTERED_VERSIONS:
+        return eod_prices
+    return eod_prices.where(F.col("dataset_version").isin([r[0] for r in found]))
+
+
+def _series(panel: DataFrame) -> DataFrame:
+    """Observation series with momentum."""
     return observations(panel, horizon=None).select(
         *SERIES_KEY, "trade_date", "close_price", "obs", "momentum_return"
     )
@@ -49,8 +67,9 @@ def recommendations(
     req = req.withColumn(
         "_as_of", F.coalesce(F.col("as_of_date"), local_date(F.col("generated_at")))
     ).withColumn("dataset_version", F.col("input_dataset_version"))
-    series = _series(eod_prices, req.select("dataset_version").distinct())
     probes = req.select(*SERIES_KEY, F.col("_as_of").alias("as_of")).distinct()
+    wanted = close_panel(eod_prices).join(probes.select(*SERIES_KEY).distinct(), list(SERIES_KEY), "left_semi")
+    series = _series(wanted)
     hits = asof_lookup(probes, series, ["close_price", "obs", "momentum_return"], probe_date="as_of")
     r = req.join(
         hits.withColumnRenamed("as_of", "_as_of"), [*SERIES_KEY, "_as_of"], "left"
@@ -97,6 +116,22 @@ RECOMMENDATION_COLUMNS = [
 ]
 
 
+def holding_advice(holdings: DataFrame, eod_prices: DataFrame, as_of: dt.date | str, version: str, run_id: str) -> tuple[DataFrame, DataFrame]:
+    """Advice and market value for every holding (account_id, symbol, quantity) as of a date.
+
+    Returns the advised holdings and the recommendations behind them.
+    """
+    day = F.lit(str(as_of)).cast("date")
+    requests = holdings.select(
+        F.lit(run_id).alias("run_id"), "account_id", "symbol", day.alias("as_of_date"),
+        F.lit(None).cast("timestamp").alias("generated_at"), F.lit(version).alias("input_dataset_version"),
+    )
+    recs = materialize(recommendations(requests, eod_prices.where((F.col("trade_date") <= day) & (F.col("dataset_version") == version))))
+    advised = holdings.join(recs.select("account_id", "symbol", "status", "action", "price_date", "reference_price", "score"), ["account_id", "symbol"])
+    value = exact_product(F.col("quantity"), F.col("reference_price")).alias("market_value")
+    return advised.select("account_id", "symbol", "quantity", "status", "action", "price_date", "reference_price", "score", value), recs
+
+
 def recommendation_ledger_rows(recs: DataFrame) -> DataFrame:
     """RECORDED recommendations in the ledger's stored shape."""
     pct = F.format_number(F.bround(F.col("momentum_return") * 100, 2), 2)
@@ -126,7 +161,7 @@ def evaluate_recommendations(
         "symbol", "price_date", "reference_price",
     )
     panel = close_panel(eod_prices.where(F.col("trade_date") <= cut)).join(
-        items.select("dataset_version").distinct(), "dataset_version", "left_semi"
+        items.select(*SERIES_KEY).distinct(), list(SERIES_KEY), "left_semi"
     )
     out = evaluate_forward(items, panel, cutoff)
     return out.select(
@@ -199,16 +234,19 @@ def ranking_snapshots(
     req = req.join(reused, "ranking_run_id", "left_anti").drop("generated_at").withColumn(
         "dataset_version", F.col("input_dataset_version")
     )
-    versions = req.select("dataset_version").distinct()
-    series = _series(eod_prices, versions)
+    series = _series(close_panel(_of_versions(eod_prices, requests)))
     lists = (
         watchlists.select("list_name", norm_symbol(F.col("symbol")).alias("symbol"))
         .where(F.col("symbol").isNotNull())
         .distinct()
     )
     listed = req.where(F.col("list_name").isNotNull()).join(lists, "list_name", "inner")
-    every = series.select(*SERIES_KEY).distinct()
-    unlisted = req.where(F.col("list_name").isNull()).join(every, "dataset_version", "inner")
+    # every symbol of a version: the symbols are dealt into parts, which each
+    # meet a copy of the few requests
+    part = F.pmod(F.hash("symbol"), F.lit(SYMBOL_PARTS)).alias("_part")
+    every = series.select(*SERIES_KEY, part).distinct()
+    parts = F.explode(F.sequence(F.lit(0), F.lit(SYMBOL_PARTS - 1))).alias("_part")
+    unlisted = req.where(F.col("list_name").isNull()).select("*", parts).join(every, ["dataset_version", "_part"]).drop("_part")
     members = listed.unionByName(unlisted)
     probes = members.select(*SERIES_KEY, "as_of_date").distinct()
     hits = asof_lookup(probes, series, ["close_price", "obs", "momentum_return"])
@@ -274,7 +312,7 @@ def evaluate_ranking_snapshots(
         F.col("input_dataset_version").alias("dataset_version"),
     )
     panel = close_panel(eod_prices.where(F.col("trade_date") <= cut)).join(
-        items.select("dataset_version").distinct(), "dataset_version", "left_semi"
+        items.select(*SERIES_KEY).distinct(), list(SERIES_KEY), "left_semi"
     )
     out = evaluate_forward(items, panel, cutoff)
     return out.select(

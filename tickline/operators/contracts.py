@@ -84,3 +84,10 @@ def check_records(df: DataFrame, ledger: str, key: Column, rules: list[tuple[str
         F.lit(ledger).alias("ledger"), key.cast("string").alias("record_key"),
         v.alias("violations"), (F.size(v) == 0).alias("valid"),
     )
+
+
+def require_sound(df: DataFrame, ledger: str, key: Column, rules: list[tuple[str, Column]]) -> None:
+    """Refuse records about to be written when any breaks a rule (shows a sample)."""
+    bad = check_records(df, ledger, key, rules).where(~F.col("valid")).limit(5).collect()
+    if bad:
+        raise ValueError(f"{ledger}: records break their contract: {[(r.record_key, r.violations) for r in bad]}")

@@ -64,8 +64,8 @@ def file_facts(source_files: DataFrame, history_lines: DataFrame) -> DataFrame:
 def typed_lines(source_files: DataFrame, history_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Every data line of files that did not fail, typed and judged.
 
-    Returns ``(lines, facts)``.  ``lines`` (materialized) carries valid and
-    reason.
+    Returns ``(lines, facts)``.  ``lines`` carries valid and reason, and
+    raw_row_json of rejected lines (the row as key-sorted JSON).
     """
     facts = file_facts(source_files, history_lines)
     good = facts.where(F.col("error").isNull()).select("file_name", "source_symbol", "symbol")
@@ -75,7 +75,7 @@ def typed_lines(source_files: DataFrame, history_lines: DataFrame) -> tuple[Data
     has_offset = F.coalesce(date_text.rlike(OFFSET_PATTERN), F.lit(False))
     ts = F.when(has_offset, F.try_to_timestamp(date_text, F.lit(TIMESTAMP_FORMAT)))
     typed = rows.select(
-        "file_name", "line_number", "line_text", "hdr", "fields", "source_symbol", "symbol",
+        "file_name", "line_number", "hdr", "fields", "source_symbol", "symbol",
         ts.alias("source_timestamp"),
         local_date(ts).alias("trade_date"),
         to_decimal(field("Open")).alias("open_price"),
@@ -102,12 +102,20 @@ def typed_lines(source_files: DataFrame, history_lines: DataFrame) -> tuple[Data
         ((H >= O) & (H >= L) & (H >= C), "high is below open, low or close"),
         ((L <= O) & (L <= C), "low is above open or close"),
     ]
-    out = typed.withColumn("valid", all_hold(rules)).withColumn("reason", broken_reasons(rules))
-    # The typed lines feed the valid rows, the quarantine and the inventory,
-    # so they are computed once.  This also keeps each consumer's filter on
-    # ``valid`` a plain column test: left lazy, Catalyst would copy every
-    # field parse of the rules into the filter.
-    return materialize(out.drop("_offset", "_vol")), facts
+    reason = broken_reasons(rules)
+    out = typed.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
+    out = out.withColumn("raw_row_json", F.when(~F.col("valid"), _raw_row()))
+    return out.drop("_offset", "_vol", "hdr", "fields"), facts
+
+
+def _raw_row() -> Column:
+    pairs = F.transform(
+        F.array_sort(F.col("hdr")),
+        lambda k: F.struct(
+            k.alias("k"), F.trim(F.get(F.col("fields"), F.array_position(F.col("hdr"), k).cast("int") - 1)).alias("v")
+        ),
+    )
+    return F.to_json(F.map_from_entries(pairs), {"ignoreNullFields": "false"})
 
 
 VALID_COLUMNS = [
@@ -116,6 +124,21 @@ VALID_COLUMNS = [
 ]
 
 
+def judged_lines(source_files: DataFrame, history_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`typed_lines`, with the lines computed once and stored.
+
+    Left lazy, Catalyst would copy every field parse of the rules into each
+    filter on ``valid``.  Only typed columns are stored, not the raw text.
+    """
+    lines, facts = typed_lines(source_files, history_lines)
+    return materialize(lines), facts
+
+
+def valid_lines(lines: DataFrame) -> DataFrame:
+    """Valid rows of judged lines, as staged."""
+    return lines.where("valid").select(F.col("file_name").alias("source_file"), *VALID_COLUMNS[1:])
+
+
 def parse_symbol_history(source_files: DataFrame, history_lines: DataFrame) -> DataFrame:
     lines, _ = typed_lines(source_files, history_lines)
     return lines.select(
@@ -127,31 +150,44 @@ def parse_symbol_history(source_files: DataFrame, history_lines: DataFrame) -> D
 
 def stage_symbol_history(source_files: DataFrame, history_lines: DataFrame) -> DataFrame:
     """Valid history rows."""
-    lines, _ = typed_lines(source_files, history_lines)
-    return lines.where("valid").select(F.col("file_name").alias("source_file"), *VALID_COLUMNS[1:])
+    return valid_lines(judged_lines(source_files, history_lines)[0])
 
 
-def rejections(lines: DataFrame) -> DataFrame:
-    """Rejected lines with reason and the raw row as key-sorted JSON."""
-    bad = lines.where(~F.col("valid"))
-    keys = F.array_sort(F.col("hdr"))
-    pairs = F.transform(
-        keys,
-        lambda k: F.struct(
-            k.alias("k"), F.trim(F.get(F.col("fields"), F.array_position(F.col("hdr"), k).cast("int") - 1)).alias("v")
-        ),
+def load_strictly(source_files: DataFrame, history_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Load each history file whole or not at all.
+
+    Returns ``(files, rows)``.  ``files`` has one row per listed file: status
+    FAILED (its name, header or lack of lines), REFUSED (a data line would be
+    rejected) or LOADED; first_rejected_line; loaded_rows; reason.  ``rows``
+    are the price rows of LOADED files alone.
+    """
+    lines, facts = judged_lines(source_files, history_lines)
+    first = F.min(F.when(~F.col("valid"), F.struct("line_number", "reason")))
+    per = lines.groupBy("file_name").agg(first.alias("first"), F.count(F.lit(1)).alias("n"))
+    refused = F.col("first").isNotNull()
+    loaded = F.col("error").isNull() & ~refused
+    files = facts.join(per, "file_name", "left").select(
+        "file_name",
+        F.when(F.col("error").isNotNull(), "FAILED").when(refused, "REFUSED").otherwise("LOADED").alias("status"),
+        F.col("first.line_number").alias("first_rejected_line"),
+        F.when(loaded, F.coalesce("n", F.lit(0))).otherwise(0).cast("long").alias("loaded_rows"),
+        F.coalesce("error", "first.reason").alias("reason"),
     )
-    raw = F.to_json(F.map_from_entries(pairs), {"ignoreNullFields": "false"})
-    return bad.select(
-        F.col("file_name").alias("source_file"), "source_symbol", "line_number", "reason",
-        raw.alias("raw_row_json"),
+    refusals = files.where("status = 'REFUSED'").select("file_name")
+    return files, valid_lines(lines.join(refusals, "file_name", "left_anti"))
+
+
+def rejections(lines: DataFrame) -> DataFrame:
+    """Rejected lines with reason and raw row."""
+    return lines.where(~F.col("valid")).select(
+        F.col("file_name").alias("source_file"), "source_symbol", "line_number", "reason", "raw_row_json"
     )
 
 
 def inventory(source_files: DataFrame, history_lines: DataFrame) -> DataFrame:
     """Per history file: symbol, valid and rejected rows, date range and
     error; plus one total row (file_name NULL)."""
-    lines, facts = typed_lines(source_files, history_lines)
+    lines, facts = judged_lines(source_files, history_lines)
     per = lines.groupBy("file_name").agg(
         F.count_if("valid").alias("valid_rows"),
         F.count_if(~F.col("valid")).alias("rejected_rows"),

@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickline.functions.decimals import PRICE, VALUE, exact_product
+from tickline.functions.decimals import PRICE, VALUE, exact_product, from_product_units, product_units
 from tickline.functions.rules import all_hold, broken_reasons
 from tickline.functions.text import norm_code
 from tickline.session import materialize
@@ -222,11 +222,10 @@ def value_history(
     live = (F.col("qty") > 0) & ~F.col("oversold")
     valued = live & usable
     out = j.groupBy("account_id", "month_end").agg(
-        F.coalesce(F.sum(F.when(valued, exact_product(F.col("qty"), F.col("close")))), F.lit(0).cast(VALUE))
-        .cast(VALUE)
-        .alias("total_value"),
+        F.sum(F.when(valued, product_units(F.col("qty"), F.col("close")))).cast("decimal(38,0)").alias("_units"),
         F.count_if(valued).cast("long").alias("valued_count"),
         F.count_if(live & ~usable).cast("long").alias("unpriced_count"),
         F.count_if(F.col("oversold")).cast("long").alias("oversold_count"),
     )
-    return out
+    total = F.coalesce(from_product_units(F.col("_units")), F.lit(0).cast(VALUE)).alias("total_value")
+    return out.select("account_id", "month_end", total, "valued_count", "unpriced_count", "oversold_count")

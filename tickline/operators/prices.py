@@ -27,23 +27,28 @@ def survivor_sort() -> list[Column]:
     return first + [F.col(c).asc_nulls_first() for c in rest]
 
 
-def _ranked(eod_prices: DataFrame) -> DataFrame:
-    w = Window.partitionBy(*PRICE_KEY).orderBy(*survivor_sort())
-    return eod_prices.withColumn("duplicate_rank", F.row_number().over(w).cast("long"))
-
-
 def dedupe_prices(eod_prices: DataFrame) -> DataFrame:
     """One survivor per price key, all 16 columns unchanged.
 
     ``row_number() = 1`` lets Spark limit each key before the shuffle
     (a partial window group limit), so repeated keys are thinned map-side.
     """
-    return _ranked(eod_prices).where(F.col("duplicate_rank") == 1).select(*PRICE_COLUMNS)
+    w = Window.partitionBy(*PRICE_KEY).orderBy(*survivor_sort())
+    first = eod_prices.withColumn("duplicate_rank", F.row_number().over(w)).where(F.col("duplicate_rank") == 1)
+    return first.select(*PRICE_COLUMNS)
 
 
 def dedupe_split(eod_prices: DataFrame) -> DataFrame:
-    """Every row labelled kept (the survivor) or dropped, with its rank."""
-    r = _ranked(eod_prices)
+    """Every row labelled kept (the survivor) or dropped, with its rank.
+
+    Equal rows are counted before the shuffle and numbered together, so a
+    row repeated any number of times is one row to sort.
+    """
+    rows = eod_prices.groupBy(*PRICE_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy(*PRICE_KEY).orderBy(*survivor_sort())
+    before = F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    copies = F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"))).alias("_copy")
+    r = rows.withColumn("_before", before).select("*", copies).withColumn("duplicate_rank", F.col("_before") + F.col("_copy"))
     return r.select(
         "dataset_version", "exchange", "symbol", "trade_date", "source_file", "ingested_at",
         "close_price", (F.col("duplicate_rank") == 1).alias("kept"), "duplicate_rank",
@@ -96,17 +101,23 @@ def require_valid(checked: DataFrame, sample: int = 5) -> None:
         raise ValueError(f"price rows break the contract, e.g. {[r.asDict() for r in bad]}")
 
 
+def valid_price_rows(eod_prices: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split canonical rows into those that keep the price contract and those
+    that don't, which carry their violations."""
+    ok = F.lit(True)
+    for _, rule in price_rules():
+        ok = ok & F.coalesce(rule, F.lit(False))
+    return eod_prices.where(ok), eod_prices.where(~ok).withColumn("violations", violations(price_rules()))
+
+
 def load_price_rows(eod_prices: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Validate canonical rows and keep one valid row per price key.
 
     Returns ``(kept, rejected)``; rejected rows carry their violations and
     are never written.  Exact repeated rows count once.
     """
-    ok = F.lit(True)
-    for _, rule in price_rules():
-        ok = ok & F.coalesce(rule, F.lit(False))
-    rejected = eod_prices.where(~ok).withColumn("violations", violations(price_rules()))
-    return dedupe_prices(eod_prices.where(ok)), rejected
+    valid, rejected = valid_price_rows(eod_prices)
+    return dedupe_prices(valid), rejected
 
 
 def price_coverage(eod_prices: DataFrame) -> DataFrame:

@@ -59,3 +59,27 @@ def rank_within(
     return out.withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("long")).drop(
         "_bucket", "_local", "_offset"
     )
+
+
+def share_below(df: DataFrame, group: list[str], value: str, share_col: str, bucket_width: float = 0.001) -> DataFrame:
+    """Add the share of a group's non-NULL ``value``s that are strictly lower; NULL where ``value`` is.
+
+    Equal values are counted together before anything is ordered, and the
+    counts are added up band by band, so neither a large group nor a value
+    that many rows share meets in one task.
+    """
+    df = materialize(df)
+    counts = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n"))
+    counts = counts.withColumn("_band", value_bucket(F.col(value), bucket_width, False))
+    before = Window.partitionBy(*group).orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
+    bands = counts.groupBy(*group, "_band").agg(F.sum("_n").alias("_size")).select(
+        *group, "_band",
+        F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_lower"),
+        F.sum("_size").over(Window.partitionBy(*group)).alias("_all"),
+    )
+    within = Window.partitionBy(*group, "_band").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    lower = F.col("_lower") + F.coalesce("_inside", F.lit(0))
+    shares = counts.withColumn("_inside", F.sum("_n").over(within)).join(bands, [*group, "_band"]).select(
+        *group, value, (lower / F.col("_all")).alias(share_col)
+    )
+    return df.join(shares, [*group, value], "left").select(*df.columns, share_col)

@@ -1,6 +1,6 @@
 """Daily exchange report files: parse, fingerprint, resolve, stage.
 
-Every listed file gets a verdict in one plan: lines are parsed by header
+Every listed file gets a verdict: lines are parsed by header
 name, per-file facts (validity, dates, fingerprint) come from one grouped
 aggregate, and the choice among copies of a (folder, trade date) is a
 window over those per-file facts only, which are tiny next to the rows.
@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickline.functions.decimals import PRICE
+from tickline.session import materialize
 from tickline.sources.lines import (
-    data_rows, field, file_lines, folder_of, has_columns, headers, listed_files, to_decimal, to_whole,
+    data_rows, field, file_heads, file_lines, folder_of, has_columns, listed_files, to_decimal, to_whole,
 )
 
 FEED = "daily_report"
@@ -30,11 +31,18 @@ def eq_rows(source_files: DataFrame, report_lines: DataFrame) -> tuple[DataFrame
     Returns ``(rows, files)``.  ``rows``: file_name, line_number, symbol,
     trade_date, the four prices, volume_qty and ``row_ok``.  ``files``: one
     row per listed file with ``line_count``, ``has_columns`` and the
-    content hash.
+    content hash.  Both are stored, so the lines are read twice however many
+    uses follow: once for the headers and counts, once for the rows.
     """
     files = listed_files(source_files, FEED)
-    lines = file_lines(files, report_lines)
-    rows = data_rows(lines)
+    found = materialize(files.join(file_heads(report_lines), "file_name", "left"))
+    facts = found.select(
+        "file_name", "content_sha256", "modified_at",
+        F.coalesce("line_count", F.lit(0)).cast("long").alias("line_count"),
+        has_columns(REQUIRED).alias("has_columns"),
+    )
+    data = report_lines.where(F.col("line_number") > 1).withColumn("fields", F.split("line_text", ","))
+    rows = data.join(found.select("file_name", "hdr"), "file_name")
     eq = rows.where(F.coalesce(field("SERIES") == "EQ", F.lit(False)))
     o, h, l, c = (to_decimal(field(x)) for x in ("OPEN_PRICE", "HIGH_PRICE", "LOW_PRICE", "CLOSE_PRICE"))
     typed = eq.select(
@@ -52,18 +60,7 @@ def eq_rows(source_files: DataFrame, report_lines: DataFrame) -> tuple[DataFrame
         & (H >= O) & (H >= L) & (H >= C) & (L <= O) & (L <= C)
     )
     typed = typed.withColumn("row_ok", F.coalesce(ok, F.lit(False)) & F.col("_cols")).drop("_cols")
-    counts = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("line_count"))
-    hdr = headers(lines).select("file_name", has_columns(REQUIRED).alias("has_columns"))
-    facts = (
-        files.join(counts, "file_name", "left")
-        .join(hdr, "file_name", "left")
-        .select(
-            "file_name", "content_sha256", "modified_at",
-            F.coalesce("line_count", F.lit(0)).cast("long").alias("line_count"),
-            F.coalesce("has_columns", F.lit(False)).alias("has_columns"),
-        )
-    )
-    return typed, facts
+    return materialize(typed), facts
 
 
 def content_line(prefix: str = EXCHANGE) -> Column:

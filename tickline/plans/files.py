@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tickline.operators import history as H
 from tickline.operators import reports as R
+from tickline.sinks.deliveries import write_delivery
+from tickline.sinks.prices import write_price_table
 from tickline.sources.lines import listed_files
 from tickline.sources.tables import read_table
 
@@ -95,15 +97,20 @@ def resolve_duplicate_files_job(spark: SparkSession, root: str) -> DataFrame:
 def stage_daily_reports_job(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
     """Validated EQ price rows of the kept daily reports; with
     ``table_path`` they are written to the price table."""
-    rows = R.stage_daily_reports(_t(spark, root, "source_files"), _t(spark, root, "report_lines"))
+    listing = _t(spark, root, "source_files")
+    rows = R.stage_daily_reports(listing, _t(spark, root, "report_lines"))
     if table_path is not None:
-        from tickline.sinks.prices import write_price_table
-
-        write_price_table(rows.withColumn("dataset_version", F.lit("staged")), table_path,
-                          ["exchange", "symbol", "trade_date"])
+        deliver_daily_prices(rows, listing, table_path)
     return rows
 
 
+def deliver_daily_prices(staged: DataFrame, source_files: DataFrame, table_path: str) -> None:
+    """Write staged rows to the price table; reports no longer kept lose theirs."""
+    version = F.lit("staged").alias("dataset_version")
+    reports = listed_files(source_files, R.FEED).select(version, F.col("file_name").alias("source_file"))
+    write_price_table(staged.select("*", version), table_path, reports)
+
+
 def staging_verdicts_job(spark: SparkSession, root: str) -> DataFrame:
     """Per-file verdict and reason of daily staging."""
     v, _ = R.staging_verdicts(_t(spark, root, "source_files"), _t(spark, root, "report_lines"))
@@ -132,22 +139,49 @@ def parse_symbol_history_job(spark: SparkSession, root: str) -> DataFrame:
     return H.parse_symbol_history(_t(spark, root, "source_files"), _t(spark, root, "history_lines"))
 
 
-def stage_symbol_history_job(spark: SparkSession, root: str, out_root: str | None = None,
-                             run_id: str = "history-staging") -> DataFrame:
-    """Valid history rows; with ``out_root`` they are written by trade year
-    and rejected rows are quarantined with line, reason and raw JSON."""
+def stage_symbol_history_job(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Valid history rows; with ``out_root`` they are delivered to the tables
+    there (see :func:`deliver_history`)."""
     sf, hl = _t(spark, root, "source_files"), _t(spark, root, "history_lines")
-    lines, facts = H.typed_lines(sf, hl)
-    valid = lines.where("valid").select(F.col("file_name").alias("source_file"), *H.VALID_COLUMNS[1:])
-    if out_root is not None:
-        (valid.withColumn("run_id", F.lit(run_id)).withColumn("trade_year", F.year("trade_date"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_id", "trade_year").parquet(f"{out_root}/history_staging"))
-        H.rejections(lines).write.mode("overwrite").parquet(f"{out_root}/history_rejections/run_id={run_id}")
-        facts.where(F.col("error").isNotNull()).write.mode("overwrite").parquet(f"{out_root}/history_failed_files/run_id={run_id}")
+    if out_root is None:
+        return H.stage_symbol_history(sf, hl)
+    return deliver_history(sf, hl, out_root)
+
+
+def deliver_history(source_files: DataFrame, history_lines: DataFrame, out_root: str) -> DataFrame:
+    """Stage delivered history files into the tables under ``out_root``.
+
+    ``prices`` has the valid rows by trade year, ``rejections`` the rejected
+    ones with line, reason and raw row, ``failed_files`` the files that could
+    not be read, with the reason.  A file delivered again replaces what it had
+    in any of them, and nothing of other files.  Returns the valid rows.
+    """
+    lines, facts = H.judged_lines(source_files, history_lines)
+    valid = H.valid_lines(lines)
+    named = facts.withColumnRenamed("file_name", "source_file")
+    tables = {
+        "prices": valid.withColumn("trade_year", F.year("trade_date")),
+        "rejections": H.rejections(lines),
+        "failed_files": named.where("error is not null"),
+    }
+    write_delivery(named.select("source_file"), tables, out_root, {"prices": ["trade_year"]})
     return valid
 
 
+def strict_symbol_history_job(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Outcome of loading each history file all or nothing.
+
+    With ``out_root`` the rows of loaded files are delivered to its table
+    ``prices``, and the reasons of failed and refused ones to ``refusals``.
+    """
+    files, rows = H.load_strictly(_t(spark, root, "source_files"), _t(spark, root, "history_lines"))
+    if out_root is not None:
+        named = files.withColumnRenamed("file_name", "source_file")
+        tables = {"prices": rows.withColumn("trade_year", F.year("trade_date")), "refusals": named.where("status != 'LOADED'")}
+        write_delivery(named.select("source_file"), tables, out_root, {"prices": ["trade_year"]})
+    return files.drop("reason")
+
+
 def inventory_symbol_history_job(spark: SparkSession, root: str, json_path: str | None = None) -> DataFrame:
     """Per-file inventory of the history folder plus a total row; with
     ``json_path`` the nested inventory (totals, files, rejections) is
@@ -155,7 +189,7 @@ def inventory_symbol_history_job(spark: SparkSession, root: str, json_path: str
     sf, hl = _t(spark, root, "source_files"), _t(spark, root, "history_lines")
     inv = H.inventory(sf, hl)
     if json_path is not None:
-        lines, _ = H.typed_lines(sf, hl)
+        lines, _ = H.judged_lines(sf, hl)
         files = inv.where(F.col("file_name").isNotNull())
         rej = H.rejections(lines).groupBy("source_file").agg(
             F.sort_array(F.collect_list(F.struct("line_number", "reason", "raw_row_json"))).alias("rejections")
@@ -342,6 +376,15 @@ SELECT file_name AS source_file, line_number, source_symbol, symbol, source_time
 FROM judged WHERE valid
 """
 
+STRICT_SYMBOL_HISTORY_SQL = "WITH " + _HISTORY_BASE_SQL + """,
+per AS (SELECT file_name, count(*) AS n, min(line_number) FILTER (WHERE NOT valid) AS bad FROM judged GROUP BY file_name)
+SELECT facts.file_name,
+       CASE WHEN error IS NOT NULL THEN 'FAILED' WHEN bad IS NOT NULL THEN 'REFUSED' ELSE 'LOADED' END AS status,
+       bad AS first_rejected_line,
+       CAST(CASE WHEN error IS NULL AND bad IS NULL THEN coalesce(n, 0) ELSE 0 END AS BIGINT) AS loaded_rows
+FROM facts LEFT JOIN per USING (file_name)
+"""
+
 INVENTORY_SYMBOL_HISTORY_SQL = "WITH " + _HISTORY_BASE_SQL + """,
 per AS (
   SELECT file_name, count(*) FILTER (WHERE valid) AS valid_rows, count(*) FILTER (WHERE NOT valid) AS rejected_rows,

@@ -170,15 +170,25 @@ def silver_symbol_history_job(spark: SparkSession, root: str, out_root: str | No
 
 def silver_equity_merge_job(spark: SparkSession, root: str, out_root: str | None = None,
                             run_id: str = "silver-equity", cutover: dt.date = L.CUTOVER) -> DataFrame:
-    """One equity row per symbol and trading day from both sources."""
-    daily = silver_daily_reports_job(spark, root, cutover=cutover)
-    hist = silver_symbol_history_job(spark, root, cutover=cutover)
+    """One equity row per symbol and trading day from both sources.
+
+    A failed check on either source gives no rows.  With ``out_root`` the
+    equity table is replaced; without rows it stays as it is, and a blocked
+    run is audited as FAILED.
+    """
+    sf = _t(spark, root, "source_files")
+    daily, daily_report = L.silver_daily(materialize(R.bronze_daily_rows(sf, _t(spark, root, "report_lines"))), cutover)
+    hist, hist_report = L.silver_history(materialize(H.bronze_history_rows(sf, _t(spark, root, "history_lines"))), cutover)
+    reports = {"daily": daily_report, "history": hist_report}
+    blocked = [f"{side} {r.check_name}" for side, report in reports.items() for r in report.where("status = 'FAIL'").collect()]
     rows = L.equity_merge(daily, hist)
+    if blocked:
+        rows = rows.limit(0)
     if out_root is None:
         return rows
 
     def body():
-        return rows, overwrite_unless_empty(rows, f"{out_root}/silver_equity", ["trade_year"])
+        return rows, overwrite_unless_empty(rows, f"{out_root}/silver_equity", ["trade_year"]), sorted(blocked)
 
     return _run_job(spark, out_root, "silver_equity", run_id, body)
 

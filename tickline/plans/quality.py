@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickline.operators import prices as P
 from tickline.operators import quality as Q
+from tickline.sinks.prices import write_price_table
 from tickline.sources.tables import PRICE_COLUMNS, TRADE_COLUMNS, read_table
 
 PRICE_KEY = ["dataset_version", "exchange", "symbol", "trade_date"]
@@ -51,14 +52,16 @@ def validate_prices_job(spark: SparkSession, root: str, strict: bool = False) ->
 
 
 def load_price_file_job(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
-    """Valid, de-duplicated canonical price rows; with ``table_path`` they
-    are also written to the year-partitioned price table."""
-    kept, _rejected = P.load_price_rows(_eod(spark, root))
-    if table_path is not None:
-        from tickline.sinks.prices import write_price_table
+    """Valid, de-duplicated canonical price rows.
 
-        write_price_table(kept, table_path)
-    return kept
+    With ``table_path`` the valid rows are also delivered to the price
+    table there (see :mod:`tickline.sinks.prices`); a file delivered again
+    without a valid row loses those it had.
+    """
+    prices = _eod(spark, root)
+    if table_path is not None:
+        write_price_table(P.valid_price_rows(prices)[0], table_path, prices)
+    return P.load_price_rows(prices)[0]
 
 
 def rejected_price_rows_job(spark: SparkSession, root: str) -> DataFrame:

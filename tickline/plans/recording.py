@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline.operators import reports as R
+from tickline.operators.contracts import refresh_rules, require_sound
+from tickline.plans.files import deliver_daily_prices
 from tickline.session import materialize
 from tickline.sinks.ledger import LedgerConflict, keyed_append, read_ledger
 from tickline.sinks.state import utc_now, write_run_state
@@ -32,11 +34,8 @@ def record_refresh(
     write_run_state(spark, runs, run_id=run_id, pipeline_name=PIPELINE, input_dataset_version="staged",
                     status="RUNNING", started_at=started)
     try:
-        from tickline.sinks.prices import write_price_table
-
         result = materialize(out)
-        write_price_table(staged.withColumn("dataset_version", F.lit("staged")), f"{state_root}/daily_prices",
-                          ["exchange", "symbol", "trade_date"])
+        deliver_daily_prices(staged, sf, f"{state_root}/daily_prices")
         tot = result.agg(*[F.sum(c).alias(c) for c in ("files_discovered", "files_processed", "files_failed", "valid_rows")]).first()
         write_run_state(
             spark, runs, run_id=run_id, pipeline_name=PIPELINE, input_dataset_version="staged",
@@ -52,6 +51,7 @@ def record_refresh(
             "valid_rows", "rejected_rows", "freshness_status", "quality_status",
             F.when(F.col("status") == "FAILED", F.lit("data not fresh or quality critical")).alias("error_message"),
         )
+        require_sound(ledger, "refresh ledger", F.col("run_id"), refresh_rules())
         keyed_append(ledger, f"{state_root}/refresh_log", ["run_id"], "refuse")
         return result
     except Exception as exc:

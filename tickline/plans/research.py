@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickline.operators import signals as S
 from tickline.operators import asof as A
+from tickline.operators.features import feature_table
 from tickline.sources.tables import read_table
 
 DEFAULT_VERSION = "nse_eod_v1"
@@ -151,6 +152,15 @@ def future_closes_job(spark: SparkSession, root: str, cutoff: dt.date = DEFAULT_
     return A.future_closes(read_table(spark, root, "advice_requests"), _eod(spark, root), cutoff)
 
 
+def feature_table_job(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+    """Research features of every observation; with ``table_path`` they are
+    written there, partitioned by the date as of which they were known."""
+    rows = feature_table(read_table(spark, root, "eod_prices"))
+    if table_path is not None:
+        rows.repartition("trade_date", "dataset_version").write.mode("overwrite").partitionBy("trade_date").parquet(table_path)
+    return rows
+
+
 # DuckDB SQL stating what some of these jobs return, over the stored tables
 # registered as views under their names; used by the tests.
 
@@ -437,3 +447,20 @@ FROM c
 
 
 RANKING_BACKTEST_SUMMARY_SQL = ranking_backtest_summary_sql()
+
+FEATURE_TABLE_SQL = "WITH " + PANEL_SQL + """,
+r AS (
+  SELECT *, CAST(close_price AS DOUBLE) / CAST(lag(close_price) OVER w AS DOUBLE) - 1 AS daily_return
+  FROM panel WINDOW w AS (PARTITION BY dataset_version, symbol ORDER BY trade_date)),
+v AS (
+  SELECT *, CASE WHEN count(daily_return) OVER w = 20 THEN stddev_samp(daily_return) OVER w END AS volatility
+  FROM r
+  WINDOW w AS (PARTITION BY dataset_version, symbol ORDER BY trade_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)),
+p AS (
+  SELECT dataset_version, symbol, trade_date, momentum_return AS momentum,
+         CAST(rank() OVER (PARTITION BY dataset_version, trade_date ORDER BY momentum_return) - 1 AS DOUBLE)
+           / count(*) OVER (PARTITION BY dataset_version, trade_date) AS momentum_percentile
+  FROM (""" + MOMENTUM_SIGNALS_SQL + """))
+SELECT dataset_version, symbol, trade_date, daily_return, volatility, momentum, momentum_percentile
+FROM v LEFT JOIN p USING (dataset_version, symbol, trade_date)
+"""

@@ -8,17 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline.session import scratch_path
-from tickline.sinks.state import write_run_state
+from tickline.sinks.state import utc_now, write_run_state
 from tickline.sources.tables import read_table, table_path
 from tickline.streaming import run_states as RS
 from tickline.streaming import staging as ST
 
-STAGED_COLUMNS = [
-    "exchange", "symbol", "trade_date", "open_price", "high_price", "low_price", "close_price",
-    "volume_qty", "source_file", "source_hash",
-]
-
-
 def _stream_of(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
     schema = read_table(spark, root, name).schema
     return (
@@ -37,12 +31,12 @@ def stream_run_states_job(spark: SparkSession, root: str, state_root: str | None
 
 
 def stream_daily_reports_job(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
-    """Stage report files as their listings arrive; return the current rows."""
+    """Stage report files as their listings and lines arrive; return the current rows."""
     base = state_root or scratch_path(spark, "report-stream")
-    q = ST.start_stream(_stream_of(spark, root, "source_files"), read_table(spark, root, "report_lines"),
+    q = ST.start_stream(_stream_of(spark, root, "source_files"), _stream_of(spark, root, "report_lines"),
                         f"{base}/state", f"{base}/checkpoint")
     q.awaitTermination()
-    return ST.current_rows(spark, f"{base}/state").select(*STAGED_COLUMNS)
+    return ST.current_rows(spark, f"{base}/state")
 
 
 def resume_daily_staging_job(
@@ -69,9 +63,9 @@ def resume_daily_staging_job(
         ST.stage_increment(spark, first, lines, state, 0)
     done = ST.staged_files(spark, state)
     rest = listing.join(done, "file_name", "left_anti")
-    n_prev = spark.read.parquet(f"{state}/facts").agg(F.max("increment_id")).first()[0]
-    added = ST.stage_increment(spark, rest, lines, state, int(n_prev or 0) + 1)
-    write_run_state(spark, f"{base}/run_log", run_id=f"resume-{int(n_prev or 0) + 1}",
+    number, started = ST.next_increment(spark, state), utc_now()
+    added = ST.stage_increment(spark, rest, lines, state, number)
+    write_run_state(spark, f"{base}/run_log", run_id=f"resume-{number}",
                     pipeline_name="daily_report_staging", input_dataset_version="staged",
-                    status="COMPLETED", files_discovered=added, files_processed=added)
-    return ST.current_rows(spark, state).select(*STAGED_COLUMNS)
+                    status="COMPLETED", started_at=started, finished_at=utc_now(), files_discovered=added, files_processed=added)
+    return ST.current_rows(spark, state)

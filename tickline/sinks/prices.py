@@ -1,61 +1,45 @@
-"""The year-partitioned daily price table.
-
-Rewriting a source file replaces only that file's rows (within its
-dataset version); other rows of the touched years are kept.  Parquet has
-no MERGE, so the merged years are first written to a staging folder under
-the shared checkpoint root and only then swapped in with a dynamic
-partition overwrite, which never reads and overwrites the same files in
-one job.
+"""The daily price table: rows of every delivered file, partitioned by trade year.
+
+A file delivered again replaces its own rows within its dataset version.
+Files may hold the same key; readers see one row of it, chosen by a total
+order, so the order of deliveries changes nothing, and a row that lost
+against another file's comes back when that file is delivered without it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickline.session import scratch_path
-from tickline.sinks.ledger import read_ledger
+from tickline.sinks.deliveries import current_rows, write_delivery
 
 PRICE_KEY = ["dataset_version", "exchange", "symbol", "trade_date"]
+FILE_KEY = ["dataset_version", "source_file"]
 
 
-def write_price_table(rows: DataFrame, path: str, key: list[str] | None = None) -> None:
-    """Merge ``rows`` into the price table at ``path``.
+def write_price_table(rows: DataFrame, path: str, files: DataFrame | None = None) -> int:
+    """Deliver price rows to the table at ``path``; returns the delivery's number.
 
-    Refuses a batch that repeats a business key.  A re-delivered
-    (dataset_version, source_file) loses its stored rows.  Where the batch and
-    another file hold the same key, one row survives: the latest ingested,
-    then the greater source file, then the greater close, whichever was loaded
-    first.  A year that would lose its last row keeps it, as an overwrite
-    replaces only years that have rows.
+    ``files`` (dataset_version, source_file) names the delivered files where
+    some may have no valid row left; by default those of ``rows``.
     """
-    key = key or PRICE_KEY
-    spark = rows.sparkSession
-    dup = rows.groupBy(*key).count().where(F.col("count") > 1).limit(5).collect()
-    if dup:
-        raise ValueError(f"duplicate price keys in the batch: {[tuple(r[k] for k in key) for r in dup]}")
-    batch = rows.withColumn("trade_year", F.year("trade_date"))
-    stored = read_ledger(spark, path)
-    merged = batch
-    if stored is not None:
-        files = batch.select("dataset_version", "source_file").distinct()
-        held = stored.join(files, ["dataset_version", "source_file"], "left_semi").select("trade_year")
-        years = batch.select("trade_year").union(held).distinct()
-        keep = (
-            stored.join(years, "trade_year", "left_semi")
-            .join(files, ["dataset_version", "source_file"], "left_anti")
-        )
-        merged = keep.unionByName(batch, allowMissingColumns=True)
-        order = [F.col(c).desc_nulls_last() for c in ("ingested_at", "source_file", "close_price") if c in merged.columns]
-        place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-        merged = merged.withColumn("_place", place).where("_place = 1").drop("_place")
-    staging = scratch_path(spark, "price-table-staging")
+    files = rows if files is None else files
+    dated = rows.withColumn("trade_year", F.year("trade_date"))
     # spread each year over its symbols: a year alone would be one task
-    merged.repartition("trade_year", "symbol").write.partitionBy("trade_year").parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("trade_year")
-        .parquet(path)
-    )
+    dated = dated.repartition("trade_year", "symbol")
+    return write_delivery(files.select(*FILE_KEY), {"prices": dated}, path, {"prices": ["trade_year"]})
+
+
+def read_price_table(spark: SparkSession, path: str, key: list[str] | None = None) -> DataFrame | None:
+    """One row for each ``key`` of the table; ``None`` if nothing was delivered yet.
+
+    Of several rows the latest ingested survives, then the greater source
+    file, then the greater close.
+    """
+    rows = current_rows(spark, path, "prices")
+    if rows is None:
+        return None
+    order = [F.col(c).desc_nulls_last() for c in ("ingested_at", "source_file", "close_price") if c in rows.columns]
+    order += [F.col(c).asc_nulls_first() for c in sorted(rows.columns) if c not in ("ingested_at", "source_file", "close_price", "delivery")]
+    place = F.row_number().over(Window.partitionBy(*(key or PRICE_KEY)).orderBy(*order))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place", "delivery")

@@ -10,12 +10,16 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from tickline.operators.contracts import require_sound, run_rules
 
 RUN_LOG_SCHEMA = (
     "run_id string, pipeline_name string, input_dataset_version string, status string, "
     "started_at timestamp, finished_at timestamp, files_discovered bigint, files_processed bigint, "
     "valid_rows bigint, rejected_rows bigint, error_message string, written_at timestamp"
 )
+COUNTS = ("files_discovered", "files_processed", "valid_rows", "rejected_rows")
 JOB_EVENT_SCHEMA = (
     "job_name string, run_id string, load_type string, status string, event_at timestamp, "
     "max_trade_date date, rows_written bigint, error_message string"
@@ -27,11 +31,17 @@ def utc_now() -> dt.datetime:
 
 
 def write_run_state(spark: SparkSession, path: str, **state) -> None:
-    """Append one run state write (a row of the run log)."""
-    state.setdefault("written_at", utc_now())
+    """Append one run state write (a row of the run log); counts not given are 0.
+
+    A state that breaks the contract of run records, such as an end without
+    its time, is refused.
+    """
+    state = dict.fromkeys(COUNTS, 0) | {"written_at": utc_now()} | state
     cols = [c.split()[0] for c in RUN_LOG_SCHEMA.split(", ")]
     row = tuple(state.get(c) for c in cols)
-    spark.createDataFrame([row], RUN_LOG_SCHEMA).write.mode("append").parquet(path)
+    record = spark.createDataFrame([row], RUN_LOG_SCHEMA)
+    require_sound(record, "run log", F.col("run_id"), run_rules())
+    record.write.mode("append").parquet(path)
 
 
 def write_job_event(spark: SparkSession, path: str, **event) -> None:

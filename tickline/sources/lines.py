@@ -46,6 +46,13 @@ def headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def file_heads(lines: DataFrame) -> DataFrame:
+    """Per file: its header fields (``hdr``, NULL without a first line) and
+    ``line_count``, in one scan of which little is shuffled."""
+    header = F.when(F.col("line_number") == 1, split_fields(F.col("line_text")))
+    return lines.groupBy("file_name").agg(F.max(header).alias("hdr"), F.count(F.lit(1)).alias("line_count"))
+
+
 def data_rows(lines: DataFrame) -> DataFrame:
     """Data lines joined to their file's header, with raw ``fields``.
 
