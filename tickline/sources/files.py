@@ -5,15 +5,13 @@ file) are turned into the two shapes every parsing operator works on: a
 listing (one row per file: name, feed, size, SHA-256 of the stored bytes,
 modification time) and a line table (file name, line number, text).
 
-* Each file is read whole (``wholetext``), so one header applies to one
-  file only, line numbers are exact, and a header-only file still yields
-  its header line.  A corrupt or truncated gzip yields no text at all
-  (``ignoreCorruptFiles``), so the file is listed with no lines and fails
-  as a whole instead of being half-read.
+* Each file is read whole and unpacked in the task, so one header applies to
+  one file only, line numbers are exact, and a header-only file still yields
+  its header line.  A corrupt or truncated gzip yields no text at all, so the
+  file is listed with no lines and fails as a whole instead of being
+  half-read.
 * The listing comes from the file index, so zero-byte files, which the
   binary reader skips, are listed too.  Hashes are of the compressed bytes.
-* Files are joined on ``_metadata.file_path``, which every reader renders
-  the same way.
 
 Canonical CSV tables (prices, transactions, symbol lists) are read with a
 declared all-string schema and typed with ``try_cast``, so a bad value is
@@ -23,8 +21,12 @@ job.
 
 from __future__ import annotations
 
+import gzip
 import re
+import zlib
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,46 +62,50 @@ def _root_plain(spark: SparkSession, p: str) -> str:
     return re.sub(_SCHEME, "", path.getFileSystem(conf).makeQualified(path).toString())
 
 
+def _unpacked(content: bytes) -> str:
+    """The text of a delivered file; empty when its compressed data is damaged."""
+    if content[:2] == b"\x1f\x8b":
+        try:
+            content = gzip.decompress(content)
+        except (EOFError, OSError, zlib.error):
+            return ""
+    return content.decode("utf-8", "replace").replace("\r\n", "\n").removesuffix("\n")
+
+
+def _file_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, content in zip(batch.column(0), batch.column(1), strict=True):
+            text = _unpacked(content.as_py())
+            lines = text.split("\n") if text else []
+            columns = [pa.array([path.as_py()] * len(lines), pa.string()), pa.array(range(1, len(lines) + 1), pa.int64()), pa.array(lines, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, ["path", "line_number", "line_text"])
+
+
 def delivered_files(
     spark: SparkSession, root: str, pattern: str, feed: str
 ) -> tuple[DataFrame, DataFrame]:
     """Listing and line table of the files matching ``root/pattern``.
 
-    ``file_name`` is the path relative to ``root``.
+    ``file_name`` is the path relative to ``root``.  An empty file and one
+    whose compressed data is damaged are listed without lines.  A read that
+    fails is retried and then fails the job: it never makes a sound file look
+    empty.
     """
     glob = f"{root.rstrip('/')}/{pattern}"
     base = _root_plain(spark, root)
-    binary = (
-        spark.read.format("binaryFile").option("ignoreCorruptFiles", "true").load(glob)
-        .select(
-            _plain(F.col("_metadata.file_path")).alias("path"),
-            F.col("length").alias("size_bytes"),
-            F.sha2(F.col("content"), 256).alias("content_sha256"),
-            F.col("modificationTime").alias("modified_at"),
-        )
-    )
-    index = spark.read.format("binaryFile").load(glob)
-    paths = spark.createDataFrame([(p,) for p in index.inputFiles()], "path string").select(
-        _plain(F.col("path")).alias("path")
-    )
-    listing = paths.join(binary, "path", "left").select(
-        _relative(F.col("path"), base).alias("file_name"),
+    files = spark.read.format("binaryFile").load(glob)
+    named = _relative(F.col("_metadata.file_path"), base).alias("file_name")
+    read = files.select(named, F.col("length").alias("size_bytes"), F.sha2("content", 256).alias("content_sha256"), F.col("modificationTime").alias("modified_at"))
+    paths = spark.createDataFrame([(p,) for p in files.inputFiles()], "path string").select(_relative(F.col("path"), base).alias("file_name"))
+    listing = paths.join(read, "file_name", "left").select(
+        "file_name",
         F.lit(feed).alias("feed"),
         F.coalesce("size_bytes", F.lit(0)).cast("long").alias("size_bytes"),
         F.coalesce("content_sha256", F.sha2(F.lit(""), 256)).alias("content_sha256"),
         "modified_at",
     )
-    text = (
-        spark.read.option("ignoreCorruptFiles", "true").text(glob, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("path"), "value")
-    )
-    body = F.regexp_replace(F.col("value"), "\r\n", "\n")
-    body = F.regexp_replace(body, "\n$", "")
-    lines = text.where(F.length("value") > 0).select(
-        _relative(F.col("path"), base).alias("file_name"),
-        F.posexplode(F.split(body, "\n")).alias("pos", "line_text"),
-    ).select("file_name", (F.col("pos") + 1).cast("long").alias("line_number"), "line_text")
-    return listing, lines
+    lines = files.select(named.alias("path"), "content").mapInArrow(_file_lines, "path string, line_number long, line_text string")
+    return listing, lines.withColumnRenamed("path", "file_name")
 
 
 def _typed_csv(spark: SparkSession, path: str, columns, types: dict[str, str]) -> DataFrame:
