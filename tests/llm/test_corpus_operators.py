@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickline.llm import components, decontamination, languages, mixing, quality, shingle_join, substrings, token_store, toxicity, units, url_filter
 from tickline.llm.sequences import viterbi
+from tickline.llm.text import pieces
 
 WORDS = r"[^\x20\x09-\x0D]+"
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string"
@@ -193,6 +194,23 @@ def test_stored_tokens_read_back(spark, docs, texts, tmp_path):
     assert token_store.read_document(spark, str(tmp_path / "store"), 10**6) is None
 
 
+def test_words_keep_their_case_where_the_tokenizer_does(tmp_path, monkeypatch):
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    exact = Tokenizer(models.WordLevel({"?": 0, "a": 1, "A": 2, "b": 3}, unk_token="?"))
+    exact.pre_tokenizer = pre_tokenizers.Whitespace()
+    exact.save(str(tmp_path / "exact.json"))
+    monkeypatch.setattr(token_store, "CACHED_WORDS", 2)  # forget words between pieces
+    encoder = token_store.WordEncoder(str(tmp_path / "exact.json"))
+    for text, ids in (("a A a", [1, 2, 1]), ("b a", [3, 1]), ("A B b", [2, 0, 3])):
+        piece = next(text_pieces([text]))
+        assert encoder.encode(piece)[0].tolist() == ids
+
+
+def text_pieces(texts):
+    return pieces(iter([pa.RecordBatch.from_pydict({"text": texts})]))
+
+
 def test_checksum_of_stored_tokens(docs, empty):
     row = token_store.store_and_read(docs.where("doc_id = 11")).first()
     assert (row.start, row.n_tokens, row.ids_crc32) == (0, 1, zlib.crc32(b"\2\0\0\0"))
@@ -314,6 +332,21 @@ def test_pairs_of_terms_count(spark, docs, empty):
     assert toxicity.score_toxicity(empty, toxicity.learn_toxicity(empty, frame.limit(0))).count() == 0
 
 
+def test_terms_that_only_tell_together():
+    """Either of two invented words is toxic, both or none are not: no sum of weights can tell."""
+    draw = np.random.default_rng(1)
+    first, second = draw.random((2, 900)) < 0.5
+    texts = [" ".join(["grumpf"] * a + ["zorbling"] * b + [f"w{k}" for k in draw.integers(0, 300, 12)]) for a, b in zip(first.tolist(), second.tolist())]
+    piece = next(text_pieces(texts))
+    terms, rows = toxicity.terms_of(piece)
+    edges = np.searchsorted(rows, np.arange(len(texts) + 1))
+    each, toxic = [terms[a:b] for a, b in zip(edges[:-1], edges[1:])], first ^ second
+    model = toxicity.fit_toxicity(each[:600], toxic[:600])
+    right = lambda m: ((m.score(terms, rows, len(texts)) > 0.5) == toxic)[600:].mean()
+    assert right(model) > 0.95
+    assert right(toxicity.fit_toxicity(each[:600], toxic[:600], most_paired=0)) < 0.65
+
+
 def test_urls_get_verdicts(spark):
     urls = ["http://Example.com/en/1?x", "https://www.example.com/en/2", "http://a.net/es/3", "http://a.net/it/3", None, "no url", "http://com", "http://x.org/es/7#t", "x://b.net/fr/"]
     rows = [(k, u, "clash") for k, u in enumerate(urls)] + [(9, urls[0], "clash")]

@@ -21,6 +21,12 @@ TRAINING_DOCUMENTS = 20_000
 TERM_BITS = 20
 STEM_BYTES = 5
 MOST_TERMS = 4096
+MOST_PAIRED = 1500
+#: A pair of terms counts if each of its four cases has so many documents.
+LEAST_COUNT = 10
+#: Standard errors by which a pair departs from adding up: chance hardly gives as many among a million pairs.
+CERTAIN = 6.0
+DOCUMENTS_AT_ONCE = 1024
 FACTORS = 4
 THRESHOLD = 0.7
 
@@ -66,45 +72,91 @@ def terms_of(piece: T.Texts) -> tuple[np.ndarray, np.ndarray]:
     return (both & np.uint64((1 << TERM_BITS) - 1)).astype(np.int64), (both >> np.uint64(TERM_BITS)).astype(np.int64)
 
 
-def fit_toxicity(terms: list[np.ndarray], toxic: np.ndarray, steps: int = 150) -> Toxicity:
+def _interacting(flat: np.ndarray, rows: np.ndarray, toxic: np.ndarray, seen: np.ndarray, most: int) -> np.ndarray:
+    """Terms that tell more together with another term than both do alone.
+
+    For each pair of the ``most`` most frequent terms, the toxic shares of
+    documents with both, one or none of them are compared: where terms only
+    add up, the share with both exceeds that with one as much as that with
+    the other exceeds that with none.  Pairs that depart from this by far
+    more than chance would are taken.
+    """
+    n, n_toxic = len(toxic), float(toxic.sum())
+    terms = np.sort(np.argsort(-np.where(seen < n, seen, 0), kind="stable")[:most])
+    terms = terms[seen[terms] >= LEAST_COUNT]
+    place = np.minimum(np.searchsorted(terms, flat), max(len(terms) - 1, 0))
+    known = terms[place] == flat if len(terms) else np.zeros(len(flat), bool)
+    place, rows = place[known], rows[known]
+    both, both_toxic = np.zeros((2, len(terms), len(terms)), np.float32)
+    edges = np.searchsorted(rows, np.arange(0, n + DOCUMENTS_AT_ONCE, DOCUMENTS_AT_ONCE))
+    for k, (low, high) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
+        first = k * DOCUMENTS_AT_ONCE
+        present = np.zeros((min(DOCUMENTS_AT_ONCE, n - first), len(terms)), np.float32)
+        present[rows[low:high] - first, place[low:high]] = 1
+        both += present.T @ present
+        marked = present[toxic[first : first + DOCUMENTS_AT_ONCE]]
+        both_toxic += marked.T @ marked
+    found = np.zeros(len(terms), bool)
+    alone, alone_toxic = both.diagonal().copy(), both_toxic.diagonal().copy()
+    for k in range(len(terms)):
+        counts = [both[k], alone[k] - both[k], alone - both[k], n - alone[k] - alone + both[k]]
+        hits = [both_toxic[k], alone_toxic[k] - both_toxic[k], alone_toxic - both_toxic[k], n_toxic - alone_toxic[k] - alone_toxic + both_toxic[k]]
+        shares = [(h + 0.5) / (c + 1) for h, c in zip(hits, counts, strict=True)]
+        spread = sum(p * (1 - p) / (c + 1) for p, c in zip(shares, counts, strict=True))
+        apart = np.abs(shares[0] - shares[1] - shares[2] + shares[3]) / np.sqrt(spread)
+        certain = (apart > CERTAIN) & (np.min(counts, axis=0) >= LEAST_COUNT)
+        certain[k] = False
+        found |= certain
+    return terms[found]
+
+
+def fit_toxicity(terms: list[np.ndarray], toxic: np.ndarray, steps: int = 300, most_terms: int = MOST_TERMS, most_paired: int = MOST_PAIRED) -> Toxicity:
     """Fit the machine on the terms of labelled documents.
 
-    Only the ``MOST_TERMS`` terms whose presence differs most clearly between
-    the classes take part.  With one class alone, or no documents, the score
-    is the smoothed share of toxic ones.
+    Terms take part if their presence differs clearly between the classes
+    (the ``most_terms`` clearest ones), or if they do so together with another
+    term (among the ``most_paired`` most frequent ones).  Only the latter have
+    factors; others just add their weight.  With one class alone, or no
+    documents, the score is the smoothed share of toxic ones.
     """
     n, n_toxic = len(toxic), int(toxic.sum())
     share = (n_toxic + 0.5) / (n + 10)
     bias = float(np.log(share / (1 - share)))
+    nothing = Toxicity(np.zeros(0, np.int64), bias, np.zeros(0), np.zeros((0, FACTORS)))
     if not n_toxic or n_toxic == n:
-        return Toxicity(np.zeros(0, np.int64), bias, np.zeros(0), np.zeros((0, FACTORS)))
+        return nothing
     flat, rows = np.concatenate(terms), np.repeat(np.arange(n), [len(t) for t in terms])
     seen = np.bincount(flat, minlength=1 << TERM_BITS)
     with_toxic = np.bincount(flat, toxic[rows], minlength=1 << TERM_BITS)
     expected = seen * n_toxic / n
     gain = np.where((seen >= 3) & (seen < n), np.abs(with_toxic - expected) / np.sqrt(expected * (1 - n_toxic / n) + 0.1), 0)
-    chosen = np.sort(np.argsort(-gain, kind="stable")[:MOST_TERMS])
-    chosen = chosen[gain[chosen] > 2.5]
+    clear = np.argsort(-gain, kind="stable")[:most_terms]
+    paired = _interacting(flat, rows, toxic, seen, most_paired)
+    chosen = np.union1d(clear[gain[clear] > 2.5], paired)
     if not len(chosen):
-        return Toxicity(np.zeros(0, np.int64), bias, np.zeros(0), np.zeros((0, FACTORS)))
+        return nothing
     place = np.minimum(np.searchsorted(chosen, flat), len(chosen) - 1)
     known = chosen[place] == flat
     place, rows = place[known], rows[known]
-    model = Toxicity(chosen, bias, np.zeros(len(chosen)), np.random.default_rng(0).normal(0, 0.01, (len(chosen), FACTORS)))
+    has_factors = np.isin(chosen, paired)
+    inner = has_factors[place]
+    pair_place, pair_rows = place[inner], rows[inner]
+    factors = np.where(has_factors[:, None], np.random.default_rng(0).normal(0, 0.3, (len(chosen), FACTORS)), 0)
+    model = Toxicity(chosen, bias, np.zeros(len(chosen)), factors)
     target, importance = toxic.astype(float), np.where(toxic, 0.5 / n_toxic, 0.5 / (n - n_toxic))
     moments = np.zeros((2, len(chosen), FACTORS + 1))
     for step in range(1, steps + 1):
         margin, total = _margin(model, place, rows, n)
         error = (1 / (1 + np.exp(-margin)) - target) * importance
-        at = error[rows]
-        slope = np.empty((len(chosen), FACTORS + 1))
-        slope[:, 0] = np.bincount(place, at, len(chosen)) + 1e-5 * model.weights
-        for k in range(FACTORS):
-            slope[:, k + 1] = np.bincount(place, at * (total[rows, k] - model.factors[place, k]), len(chosen)) + 1e-4 * model.factors[:, k]
+        slope = np.zeros((len(chosen), FACTORS + 1))
+        slope[:, 0] = np.bincount(place, error[rows], len(chosen)) + 1e-5 * model.weights
+        for k in range(FACTORS if len(paired) else 0):
+            pull = error[pair_rows] * (total[pair_rows, k] - model.factors[pair_place, k])
+            slope[:, k + 1] = np.bincount(pair_place, pull, len(chosen)) + 1e-4 * model.factors[:, k]
         moments[0] = 0.9 * moments[0] + 0.1 * slope
         moments[1] = 0.99 * moments[1] + 0.01 * slope**2
         move = 0.05 * (moments[0] / (1 - 0.9**step)) / (np.sqrt(moments[1] / (1 - 0.99**step)) + 1e-6)
-        model = Toxicity(chosen, model.bias - 2.0 * float(error.sum()), model.weights - move[:, 0], model.factors - 0.2 * move[:, 1:])
+        model = Toxicity(chosen, model.bias - 2.0 * float(error.sum()), model.weights - move[:, 0], model.factors - move[:, 1:] * has_factors[:, None])
     return model
 
 
