@@ -19,6 +19,7 @@ import hashlib
 import os
 import zlib
 from collections.abc import Iterator
+from string import ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,8 @@ END_ID = 2
 TRAINING_DOCUMENTS = 400
 DICTIONARY_BYTES = 64 << 10
 BLOCK_DOCUMENTS = 512
-CACHED_WORDS = 300_000
+#: A worker remembers the ids of so many different words, then starts anew.
+CACHED_WORDS = 2_000_000
 
 _BLOCKS = (
     "part int, block int, part_start long, doc_ids array<long>, n_tokens array<int>, frame_ends array<int>, id_bytes int, dictionary string, payload binary"
@@ -58,19 +60,30 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.specials = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.id_type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[bytes, int] = {}
+        self.folds = all(self.tokenizer.encode(c).ids == self.tokenizer.encode(c.lower()).ids for c in ascii_uppercase)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes, self.numbers = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.ids, self.starts = np.zeros(0, self.id_type), np.zeros(1, np.int64)
 
-    def _learn(self, new: list[bytes]) -> None:
-        if len(self.known) + len(new) > CACHED_WORDS:
-            raise OverflowError
-        found = self.tokenizer.encode([w.decode() for w in new], is_pretokenized=True, add_special_tokens=False)
+    def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
+        """Encode words not met before; ``hashes``, in ascending order, are theirs."""
+        found = self.tokenizer.encode([w.decode() for w in words], is_pretokenized=True, add_special_tokens=False)
         owner = np.array([-1 if w is None else w for w in found.word_ids], np.int64)
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
-        ends = np.searchsorted(owner, np.arange(len(new)), side="right")
+        ends = np.searchsorted(owner, np.arange(len(words)), side="right")
+        place = np.searchsorted(self.hashes, hashes)
+        self.numbers = np.insert(self.numbers, place, len(self.hashes) + np.arange(len(words)))
+        self.hashes = np.insert(self.hashes, place, hashes)
         self.starts = np.concatenate([self.starts, self.starts[-1] + ends])
         self.ids = np.concatenate([self.ids, np.array(found.ids, self.id_type)])
 
+    def _missing(self, hashes: np.ndarray) -> np.ndarray:
+        if not len(self.hashes):
+            return np.arange(len(hashes))
+        place = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.flatnonzero(self.hashes[place] != hashes)
+
     def encode(self, piece: T.Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a piece end to end, and where each row's begin (one more than rows)."""
         data = piece.data.tobytes()
@@ -78,38 +91,41 @@ class WordEncoder:
             rows = [np.array(self.tokenizer.encode(data[a:b].decode(), add_special_tokens=False).ids, self.id_type) for a, b in zip(piece.offsets[:-1], piece.offsets[1:], strict=True)]
             return np.concatenate(rows), np.concatenate([[0], np.cumsum([len(r) for r in rows])])
         parts = _parts(piece)
-        folded = T.Hasher(piece.data, fold_case=True).spans(parts.starts, parts.ends)
-        _, example, which = np.unique(folded, return_index=True, return_inverse=True)
-        distinct = [data[a:b].lower() for a, b in zip(parts.starts[example].tolist(), parts.ends[example].tolist(), strict=True)]
-        try:
-            self._learn([w for w in distinct if w not in self.known])
-        except OverflowError:
-            self.known, self.ids, self.starts = {}, np.zeros(0, self.id_type), np.zeros(1, np.int64)
-            self._learn(distinct)
-        number = np.array([self.known[w] for w in distinct], np.int64)[which]
+        hashes, example, which = np.unique(T.Hasher(piece.data, fold_case=self.folds).spans(parts.starts, parts.ends), return_index=True, return_inverse=True)
+        new = self._missing(hashes)
+        if len(self.hashes) + len(new) > CACHED_WORDS:
+            self._forget()
+            new = np.arange(len(hashes))
+        if len(new):
+            self._learn(hashes[new], [data[a:b] for a, b in zip(parts.starts[example[new]].tolist(), parts.ends[example[new]].tolist(), strict=True)])
+        number = self.numbers[np.searchsorted(self.hashes, hashes)][which]
         low, size = self.starts[number], self.starts[number + 1] - self.starts[number]
         ends = np.concatenate([[0], np.cumsum(size)])
         return self.ids[np.arange(ends[-1]) + np.repeat(low - ends[:-1], size)], ends[parts.first]
 
 
-_LETTER = T.byte_class((0x41, 0x5A), (0x61, 0x7A))
-_PUNCTUATION = T.byte_class((0x21, 0x26), (0x28, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7E))
-_BREAK = T.byte_class((0x20, 0x20), (0x0A, 0x0A))
+_BREAK, _OTHER, _LETTER, _PUNCTUATION = range(4)
+_KINDS = np.full(256, _OTHER, np.int8)
+for _kind, _ranges in {
+    _BREAK: [(0x20, 0x20), (0x0A, 0x0A)],
+    _LETTER: [(0x41, 0x5A), (0x61, 0x7A)],
+    _PUNCTUATION: [(0x21, 0x26), (0x28, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7E)],
+}.items():
+    _KINDS[T.byte_class(*_ranges)] = _kind
 
 
 def _parts(piece: T.Texts) -> T.Words:
     """Parts of texts that the tokenizer treats independently of each other."""
     data = piece.data
-    letter = _LETTER[data]
-    if len(data) > 1:  # Latin letters of two bytes, U+00C0 to U+023F but for the two signs among them
-        lead = (data[:-1] >= 0xC3) & (data[:-1] <= 0xC8) & ~((data[:-1] == 0xC3) & ((data[1:] == 0x97) | (data[1:] == 0xB7)))
-        letter[:-1] |= lead
-        letter[1:] |= lead
-    kind = np.where(_BREAK[data], 0, np.where(letter, 2, np.where(_PUNCTUATION[data], 3, 1))).astype(np.int8)
+    kind = _KINDS[data]
+    # Latin letters of two bytes, U+00C0 to U+023F but for the two signs among them
+    lead = np.flatnonzero((data[:-1] >= 0xC3) & (data[:-1] <= 0xC8))
+    lead = lead[(data[lead] != 0xC3) | (data[lead + 1] != 0x97) & (data[lead + 1] != 0xB7)]
+    kind[lead] = kind[lead + 1] = _LETTER
     cut = np.ones(len(data) + 1, bool)
     if len(data) > 1:
         a, b = kind[:-1], kind[1:]
-        cut[1:-1] = ((a == 0) != (b == 0)) | (a + b == 5) & (a != b)
+        cut[1:-1] = (a != b) & ((a == _BREAK) | (b == _BREAK) | (a + b == _LETTER + _PUNCTUATION))
     cut[piece.offsets] = True
     edges = np.flatnonzero(cut)
     if not len(data):
