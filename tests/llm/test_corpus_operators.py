@@ -97,6 +97,14 @@ def test_one_document_of_each_group_stays(docs, texts, empty):
     assert shingle_join.keep_representatives(empty).count() == 0
 
 
+def test_documents_without_own_ids_stay(spark):
+    base = made_up(5, 60, seed=4)
+    rows = [(None, base[0]), (7, base[1]), (7, base[2]), (3, base[3]), (None, base[3] + " more"), (None, base[4]), (None, base[4]), (9, None), (8, None), (8, None)]
+    kept = shingle_join.keep_representatives(spark.createDataFrame(rows, "doc_id long, text string"))
+    want = [(None, base[0]), (7, base[1]), (7, base[2]), (3, base[3]), (None, base[4]), (9, None), (8, None)]
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted(want, key=repr)
+
+
 @pytest.mark.parametrize("few", [1_000_000, 0])
 def test_components_of_a_long_chain(spark, monkeypatch, few):
     monkeypatch.setattr(components, "FEW_EDGES", few)

@@ -196,4 +196,5 @@ def judge_quality(docs: DataFrame, model: LineModel = PLAIN, *, content_share: f
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Counts and verdict of every document."""
     docs, labels = (spark.read.parquet(f"{root}/{name}.parquet") for name in ("documents", "labels"))
-    return judge_quality(docs, learn_line_model(docs, labels), keep=["doc_id"])
+    judged = judge_quality(docs, learn_line_model(docs, labels), keep=["doc_id"])
+    return judged.select(*[c for c in judged.columns if c != "content_words"], "content_words")

@@ -400,11 +400,22 @@ def similar_documents(docs: DataFrame, *, width: int = 5, percent: int = 80) ->
 
 
 def keep_representatives(docs: DataFrame, *, width: int = 5, percent: int = 80) -> DataFrame:
-    """Keep the document with the lowest id of each group of near copies, and one row of it; columns stay as they are."""
-    first = similar_documents(docs, width=width, percent=percent).where("doc_id = component_id").groupBy(F.col("doc_id").alias("kept_id")).agg(F.count(F.lit(1)).alias("rows"))
-    first = materialize(first)
-    kept = docs.join(first, F.col("doc_id") == F.col("kept_id")).select(*[docs[c] for c in docs.columns])
-    return kept if first.where("rows > 1").isEmpty() else kept.dropDuplicates(["doc_id"])
+    """Keep one document of each group of near copies, that with the lowest id; columns stay as they are.
+
+    Documents are told apart by id and text together, so none is lost where
+    ids are null or shared: different texts under one id are documents of
+    their own, and a null id comes last in its group.  Of rows that repeat
+    both, one stays.
+    """
+    key = F.xxhash64("doc_id", "text").alias("row_key")
+    groups = similar_documents(docs.select(key.alias("doc_id"), "text"), width=width, percent=percent).select(F.col("doc_id").alias("row_key"), "component_id").distinct()
+    ids = docs.select(key, "doc_id").groupBy("row_key").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("rows"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key", "rows")
+    first = materialize(groups.join(ids, "row_key").groupBy("component_id").agg(F.min(order).alias("first")).select("first.row_key", "first.rows"))
+    kept = docs.select("*", key.alias("__row_key")).join(first, F.col("__row_key") == F.col("row_key"))
+    if not first.where("rows > 1").isEmpty():
+        kept = kept.dropDuplicates(["__row_key"])
+    return kept.select(*docs.columns)
 
 
 def similarity_report(spark: SparkSession, root: str) -> DataFrame:

@@ -141,4 +141,5 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
 
 def url_report(spark: SparkSession, root: str) -> DataFrame:
     """The verdict on every crawled page's url."""
-    return judge_urls(spark.read.parquet(f"{root}/pages.parquet").select("page_id", "url"))
+    judged = judge_urls(spark.read.parquet(f"{root}/pages.parquet").select("page_id", "url"))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity", "url")
