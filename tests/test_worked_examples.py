@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickline.functions.decimals import exact_product
 from tickline.operators import portfolio
 from tickline.session import checkpoint_root
-from tickline.sinks.prices import write_price_table
+from tickline.sinks.prices import read_price_table, write_price_table
 from tickline.sources.lines import to_whole
 
 TRADES = "transaction_id string, account_id string, symbol string, trade_date date, side string, quantity decimal(20,8), unit_price decimal(20,8), fees decimal(20,8)"
@@ -49,7 +49,7 @@ def test_price_keys_stay_unique_in_either_order(spark, tmp_path):
     for k, order in enumerate(((one, two), (two, one))):
         for rows in order:
             write_price_table(rows, str(tmp_path / str(k)))
-        got = spark.read.parquet(str(tmp_path / str(k))).orderBy("trade_date").collect()
+        got = read_price_table(spark, str(tmp_path / str(k))).orderBy("trade_date").collect()
         assert [(r.trade_date.year, r.source_file) for r in got] == [(2022, "a.csv"), (2023, "b.csv"), (2024, "b.csv")]
 
 

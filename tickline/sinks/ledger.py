@@ -12,24 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickline.session import checkpoint_root
+from tickline.session import checkpoint_root, path_exists
 
 
 class LedgerConflict(ValueError):
     """A key of the batch is repeated or already stored."""
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
-
-
 def read_ledger(spark: SparkSession, path: str, like: DataFrame | None = None) -> DataFrame | None:
     """Stored rows, or ``None`` (or an empty frame shaped ``like``) when the
     ledger does not exist yet."""
-    if _exists(spark, path):
+    if path_exists(spark, path):
         return spark.read.parquet(path)
     if like is not None:
         return like.limit(0)
