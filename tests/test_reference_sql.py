@@ -84,6 +84,7 @@ CASES = [
     (advice.import_ledgers_job, advice.IMPORT_LEDGERS_SQL),
     (advice.advise_holdings_job, advice.ADVISE_HOLDINGS_SQL),
     (research.feature_table_job, research.FEATURE_TABLE_SQL),
+    (quality.volume_anomalies_job, quality.VOLUME_ANOMALIES_SQL),
 ]
 
 

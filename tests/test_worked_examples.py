@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tickline.functions.decimals import exact_product
 from tickline.operators import portfolio
+from tickline.operators.prices import volume_anomalies
 from tickline.session import checkpoint_root
 from tickline.sinks.prices import read_price_table, write_price_table
 from tickline.sources.lines import to_whole
@@ -53,6 +54,18 @@ def test_price_keys_stay_unique_in_either_order(spark, tmp_path):
         assert [(r.trade_date.year, r.source_file) for r in got] == [(2022, "a.csv"), (2023, "b.csv"), (2024, "b.csv")]
 
 
+def test_volumes_far_from_usual(spark):
+    """Twenty bars of 10 or 20 shares, then one each of made-up volumes; the median before them stays 15."""
+    volumes = [10, 20] * 10 + [151, 1, 150, 2]
+    rows = [(dt.date(2024, 1, 1) + dt.timedelta(k), v) for k, v in enumerate(volumes)]
+    one = {c: F.lit(D(1)).cast("decimal(20,8)") for c in ("open_price", "high_price", "low_price", "close_price")}
+    text = {c: F.lit("x") for c in ("exchange", "symbol", "source_name", "source_file", "source_hash", "run_id", "dataset_version")}
+    fixed = one | text | {"currency": F.lit("INR"), "price_basis": F.lit("raw"), "ingested_at": F.current_timestamp()}
+    bars = spark.createDataFrame(rows, "trade_date date, volume_qty long").withColumns(fixed)
+    found = volume_anomalies(bars.union(bars)).orderBy("trade_date").collect()
+    assert [(r.volume_qty, r.usual_volume, r.kind) for r in found] == [(151, 15.0, "HIGH"), (1, 20.0, "LOW")]
+
+
 def test_checkpoint_folder_of_the_application_counts(spark):
     assert checkpoint_root(spark) == checkpoint_root(spark)
     assert spark.sparkContext.getCheckpointDir().startswith(checkpoint_root(spark))

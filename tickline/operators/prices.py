@@ -120,6 +120,23 @@ def load_price_rows(eod_prices: DataFrame) -> tuple[DataFrame, DataFrame]:
     return dedupe_prices(valid), rejected
 
 
+def volume_anomalies(eod_prices: DataFrame, factor: int = 10, lookback: int = 20) -> DataFrame:
+    """Valid bars traded ``factor`` times more (HIGH) or less (LOW) than usual.
+
+    Usual is the median volume of the symbol's ``lookback`` bars before, so
+    later bars change nothing; bars with fewer before them are not judged.
+    Both sides are compared as whole numbers, which no rounding can tip.
+    """
+    kept = load_price_rows(eod_prices)[0]
+    before = Window.partitionBy("dataset_version", "exchange", "symbol").orderBy("trade_date").rowsBetween(-lookback, -1)
+    recent = F.sort_array(F.collect_list("volume_qty").over(before))
+    rows = kept.select(*PRICE_KEY, "volume_qty", recent.alias("_recent")).where(F.size("_recent") == lookback)
+    middle = [F.element_at("_recent", k).cast("decimal(20,0)") for k in ((lookback + 1) // 2, lookback // 2 + 1)]
+    volume, twice = F.col("volume_qty").cast("decimal(20,0)"), middle[0] + middle[1]
+    kind = F.when(2 * volume > factor * twice, "HIGH").when(2 * factor * volume < twice, "LOW")
+    return rows.select(*PRICE_KEY, "volume_qty", (twice.cast("double") / 2).alias("usual_volume"), kind.alias("kind")).where("kind is not null")
+
+
 def price_coverage(eod_prices: DataFrame) -> DataFrame:
     """Rows, symbols, date range and duplicated keys per exchange and
     version.  Keys are counted first (map-side combined), then rolled up."""

@@ -69,6 +69,11 @@ def rejected_price_rows_job(spark: SparkSession, root: str) -> DataFrame:
     return P.load_price_rows(_eod(spark, root))[1]
 
 
+def volume_anomalies_job(spark: SparkSession, root: str, factor: int = 10) -> DataFrame:
+    """Bars whose volume is far out of line with the symbol's recent volume."""
+    return P.volume_anomalies(_eod(spark, root), factor)
+
+
 def price_coverage_job(spark: SparkSession, root: str) -> DataFrame:
     """Coverage per exchange and dataset version."""
     return P.price_coverage(_eod(spark, root))
@@ -383,3 +388,13 @@ REJECTED_PRICE_ROWS_SQL = (
     + "], lambda x: x IS NOT NULL)) AS violations FROM eod_prices WHERE NOT ("
     + " AND ".join(f"coalesce({rule}, false)" for _, rule in _PRICE_RULES_SQL) + ")"
 )
+
+VOLUME_ANOMALIES_SQL = """
+WITH kept AS (""" + LOAD_PRICE_FILE_SQL + """),
+r AS (
+  SELECT *, count(*) OVER w AS n, median(volume_qty) OVER w AS usual_volume FROM kept
+  WINDOW w AS (PARTITION BY dataset_version, exchange, symbol ORDER BY trade_date ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING))
+SELECT dataset_version, exchange, symbol, trade_date, volume_qty, usual_volume,
+       CASE WHEN volume_qty > 10 * usual_volume THEN 'HIGH' ELSE 'LOW' END AS kind
+FROM r WHERE n = 20 AND (volume_qty > 10 * usual_volume OR 10 * volume_qty < usual_volume)
+"""
