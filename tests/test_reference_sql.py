@@ -85,6 +85,7 @@ CASES = [
     (advice.advise_holdings_job, advice.ADVISE_HOLDINGS_SQL),
     (research.feature_table_job, research.FEATURE_TABLE_SQL),
     (quality.volume_anomalies_job, quality.VOLUME_ANOMALIES_SQL),
+    (portfolio.realised_profit_job, portfolio.REALISED_PROFIT_SQL),
 ]
 
 

@@ -54,6 +54,16 @@ def test_price_keys_stay_unique_in_either_order(spark, tmp_path):
         assert [(r.trade_date.year, r.source_file) for r in got] == [(2022, "a.csv"), (2023, "b.csv"), (2024, "b.csv")]
 
 
+def test_sales_use_up_earliest_purchases(spark):
+    deals = [("BUY", 10, 5), ("BUY", 10, 7), ("SELL", 4, 9), ("SELL", 8, 9), ("SELL", 9, 9), ("BUY", 50, 1), ("SELL", 1, 9)]
+    rows = [(str(k), "a", "X", dt.date(2024, 1, 1 + k), side, D(q), D(price), D(0)) for k, (side, q, price) in enumerate(deals)]
+    got = portfolio.realised_profit(portfolio.parse_transactions(spark.createDataFrame(rows, TRADES))).orderBy("trade_date").collect()
+    # 4 at 5; then 6 at 5 and 2 at 7; the third sells 9 of the 8 left, which ends the account's matching
+    assert [(r.transaction_id, r.cost, r.profit, r.first_bought and r.first_bought.day) for r in got] == [
+        ("2", 20, 16, 1), ("3", 44, 28, 1), ("4", None, None, None), ("6", None, None, None)
+    ]
+
+
 def test_volumes_far_from_usual(spark):
     """Twenty bars of 10 or 20 shares, then one each of made-up volumes; the median before them stays 15."""
     volumes = [10, 20] * 10 + [151, 1, 150, 2]

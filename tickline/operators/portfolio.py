@@ -129,6 +129,52 @@ def first_oversells(parsed: DataFrame) -> DataFrame:
     )
 
 
+def realised_profit(parsed: DataFrame) -> DataFrame:
+    """Profit of every sale against the earliest purchases still held.
+
+    All units that an account buys of a symbol are numbered in order of
+    purchase, and so are those it sells.  A sale then uses up the units from
+    its first to its last number, and its cost is the difference of what was
+    spent up to either.  Both ends find the purchase they fall in by one sort
+    of purchases and ends, so no sale is paired with its purchases.
+
+    A sale of more than is held, and every later one of that account and
+    symbol, has no cost, profit or first_bought.  Fees don't count.
+    """
+    order = Window.partitionBy(*SERIES).orderBy("trade_date", "transaction_id")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    quantity, buys = F.col("quantity").cast(QTY), F.col("side") == "BUY"
+    value = product_units(F.col("quantity"), F.col("unit_price"))
+    so_far = lambda chosen, amount: F.coalesce(F.sum(F.when(chosen, amount)).over(before), F.lit(0))
+    trades = parsed.where("valid").select(
+        "transaction_id", *SERIES, "trade_date", "side", "quantity", "unit_price",
+        so_far(buys, quantity).cast(QTY).alias("bought"),
+        so_far(~buys, quantity).cast(QTY).alias("sold"),
+        so_far(buys, value).cast("decimal(38,0)").alias("spent"),
+    )
+    short = F.max(~buys & (F.col("sold") + quantity > F.col("bought"))).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    trades = materialize(trades.withColumn("short", short))
+    lot = F.struct("bought", "spent", "unit_price", "trade_date")
+    lots = trades.where(buys).select(*SERIES, F.col("bought").alias("unit"), F.lit(0).alias("kind"), lot.alias("lot"), F.lit(None).cast("string").alias("transaction_id"))
+    ends = F.explode(F.array(F.struct(F.col("sold").alias("unit"), F.lit(1).alias("kind")), F.struct((F.col("sold") + quantity).cast(QTY).alias("unit"), F.lit(2).alias("kind"))))
+    sales = trades.where(~buys & ~F.col("short")).select(*SERIES, "transaction_id", ends.alias("end"))
+    sweep = Window.partitionBy(*SERIES).orderBy("unit", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    placed = lots.unionByName(sales.select(*SERIES, "end.*", "transaction_id"), allowMissingColumns=True)
+    placed = placed.withColumn("lot", F.last("lot", ignorenulls=True).over(sweep)).where("kind > 0")
+    spent = F.col("lot.spent") + product_units(F.col("unit") - F.col("lot.bought"), F.col("lot.unit_price"))
+    costs = placed.groupBy("transaction_id").agg(
+        F.sum(F.when(F.col("kind") == 2, spent).otherwise(-spent)).cast("decimal(38,0)").alias("cost"),
+        F.min(F.when(F.col("kind") == 1, F.col("lot.trade_date"))).alias("first_bought"),
+    )
+    return trades.where(~buys).join(costs, "transaction_id", "left").select(
+        "transaction_id", *SERIES, "trade_date", "quantity",
+        from_product_units(value).alias("proceeds"),
+        from_product_units(F.col("cost")).alias("cost"),
+        from_product_units(value - F.col("cost")).alias("profit"),
+        "first_bought",
+    )
+
+
 def latest_prices(eod_prices: DataFrame, as_of: dt.date | str) -> DataFrame:
     """Latest positive close on or before ``as_of`` per symbol, any version
     (ties: latest ingested_at, greater source_file, greater close)."""

@@ -31,6 +31,11 @@ def oversold_report_job(spark: SparkSession, root: str) -> DataFrame:
     return P.first_oversells(_parsed(spark, root))
 
 
+def realised_profit_job(spark: SparkSession, root: str) -> DataFrame:
+    """Profit of every sale, matched with the earliest purchases still held."""
+    return P.realised_profit(_parsed(spark, root))
+
+
 def portfolio_valuation_job(
     spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, max_price_age_days: int = 7
 ) -> DataFrame:
@@ -159,3 +164,30 @@ FROM (SELECT *, row_number() OVER (PARTITION BY account_id, symbol ORDER BY trad
       FROM r WHERE run < 0)
 WHERE k = 1
 """
+
+# Every sale meets all purchases it overlaps (fine for a test, not for scale).
+REALISED_PROFIT_SQL = """
+WITH p AS (""" + PARSE_TRANSACTIONS_SQL + """),
+t AS (
+  SELECT *, coalesce(sum(quantity) FILTER (WHERE side = 'BUY') OVER w, 0) AS b1,
+         coalesce(sum(quantity) FILTER (WHERE side = 'SELL') OVER w, 0) AS s1
+  FROM p WHERE valid
+  WINDOW w AS (PARTITION BY account_id, symbol ORDER BY trade_date, transaction_id ROWS UNBOUNDED PRECEDING)),
+o AS (
+  SELECT *, bool_or(side = 'SELL' AND s1 > b1) OVER (
+    PARTITION BY account_id, symbol ORDER BY trade_date, transaction_id ROWS UNBOUNDED PRECEDING) AS short
+  FROM t),
+c AS (
+  SELECT s.transaction_id, min(b.trade_date) AS first_bought,
+         sum(CAST(least(b.b1, s.s1) - greatest(b.b1 - b.quantity, s.s1 - s.quantity) AS DECIMAL(20,8))
+             * CAST(b.unit_price AS DECIMAL(18,8))) AS cost
+  FROM o s JOIN o b ON s.account_id = b.account_id AND s.symbol = b.symbol AND b.side = 'BUY'
+                   AND b.b1 > s.s1 - s.quantity AND b.b1 - b.quantity < s.s1
+  WHERE s.side = 'SELL' AND NOT s.short GROUP BY 1)
+SELECT transaction_id, account_id, symbol, trade_date, quantity,
+       CAST(CAST(quantity AS DECIMAL(20,8)) * CAST(unit_price AS DECIMAL(18,8)) AS DECIMAL(38,16)) AS proceeds,
+       CAST(cost AS DECIMAL(38,16)) AS cost,
+       CAST(CAST(quantity AS DECIMAL(20,8)) * CAST(unit_price AS DECIMAL(18,8)) - cost AS DECIMAL(38,16)) AS profit,
+       first_bought
+FROM o LEFT JOIN c USING (transaction_id) WHERE side = 'SELL'
+"""
