@@ -86,6 +86,10 @@ CASES = [
     (research.feature_table_job, research.FEATURE_TABLE_SQL),
     (quality.volume_anomalies_job, quality.VOLUME_ANOMALIES_SQL),
     (portfolio.realised_profit_job, portfolio.REALISED_PROFIT_SQL),
+    (research.compare_factors_job, research.COMPARE_FACTORS_SQL),
+    (advice.recheck_advice_job, advice.RECHECK_ADVICE_SQL),
+    (files.publish_corrections_job, files.PUBLISH_CORRECTIONS_SQL),
+    (files.adjusted_history_job, files.ADJUSTED_HISTORY_SQL),
 ]
 
 

@@ -61,25 +61,41 @@ def rank_within(
     )
 
 
-def share_below(df: DataFrame, group: list[str], value: str, share_col: str, bucket_width: float = 0.001) -> DataFrame:
-    """Add the share of a group's non-NULL ``value``s that are strictly lower; NULL where ``value`` is.
+def _standings(df: DataFrame, group: list[str], value: str, bucket_width: float) -> DataFrame:
+    """Each group's distinct non-NULL ``value``s, with how many rows are lower (``_lower``), equal (``_n``) and in the group (``_all``).
 
     Equal values are counted together before anything is ordered, and the
     counts are added up band by band, so neither a large group nor a value
     that many rows share meets in one task.
     """
-    df = materialize(df)
     counts = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n"))
     counts = counts.withColumn("_band", value_bucket(F.col(value), bucket_width, False))
     before = Window.partitionBy(*group).orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
     bands = counts.groupBy(*group, "_band").agg(F.sum("_n").alias("_size")).select(
         *group, "_band",
-        F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_lower"),
+        F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_earlier"),
         F.sum("_size").over(Window.partitionBy(*group)).alias("_all"),
     )
     within = Window.partitionBy(*group, "_band").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    lower = F.col("_lower") + F.coalesce("_inside", F.lit(0))
-    shares = counts.withColumn("_inside", F.sum("_n").over(within)).join(bands, [*group, "_band"]).select(
-        *group, value, (lower / F.col("_all")).alias(share_col)
+    lower = F.col("_earlier") + F.coalesce("_inside", F.lit(0))
+    return counts.withColumn("_inside", F.sum("_n").over(within)).join(bands, [*group, "_band"]).select(
+        *group, value, lower.alias("_lower"), "_n", "_all"
     )
+
+
+def share_below(df: DataFrame, group: list[str], value: str, share_col: str, bucket_width: float = 0.001) -> DataFrame:
+    """Add the share of a group's non-NULL ``value``s that are strictly lower; NULL where ``value`` is."""
+    df = materialize(df)
+    shares = _standings(df, group, value, bucket_width).select(*group, value, (F.col("_lower") / F.col("_all")).alias(share_col))
     return df.join(shares, [*group, value], "left").select(*df.columns, share_col)
+
+
+def centred_rank(df: DataFrame, group: list[str], value: str, rank_col: str, bucket_width: float = 0.001) -> DataFrame:
+    """Add twice the distance of a row's rank from its group's mean rank; equal values share their average rank.
+
+    These are whole numbers that add up to 0 in each group, so sums of their
+    products are exact.  NULL where ``value`` is.
+    """
+    df = materialize(df)
+    ranks = _standings(df, group, value, bucket_width).select(*group, value, (2 * F.col("_lower") + F.col("_n") - F.col("_all")).alias(rank_col))
+    return df.join(ranks, [*group, value], "left").select(*df.columns, rank_col)

@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 
 from tickline.operators import history as H
 from tickline.operators import reports as R
-from tickline.sinks.deliveries import write_delivery
+from tickline.operators.adjusted import adjusted_history
+from tickline.operators.corrections import latest_revisions, price_revisions
+from tickline.session import materialize
+from tickline.sinks.deliveries import current_files, write_delivery
 from tickline.sinks.prices import write_price_table
 from tickline.sources.lines import listed_files
 from tickline.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.date(2025, 12, 31)
+HISTORY_AS_OF = dt.date(2023, 11, 1)
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -200,6 +204,43 @@ def inventory_symbol_history_job(spark: SparkSession, root: str, json_path: str
     return inv
 
 
+def adjusted_history_job(spark: SparkSession, root: str, as_of: dt.date = HISTORY_AS_OF, table_path: str | None = None) -> DataFrame:
+    """Closes adjusted for splits and dividends; with ``table_path`` they are
+    written to a table of their own there, apart from the raw prices."""
+    rows = adjusted_history(H.stage_symbol_history(_t(spark, root, "source_files"), _t(spark, root, "history_lines")), as_of)
+    if table_path is not None:
+        rows.withColumn("as_of_date", F.lit(as_of)).write.mode("overwrite").parquet(table_path)
+    return rows
+
+
+def publish_corrections_job(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Every revision of the daily prices with the period in which it was the latest known.
+
+    With ``out_root`` the latest revisions are delivered to the price table
+    there as a dataset version of their own (corrected_v1, then corrected_v2
+    and so on), and failed files with their reasons to ``failed_files``.
+    """
+    listing = _t(spark, root, "source_files")
+    revisions, failed = price_revisions(listing, _t(spark, root, "report_lines"))
+    if out_root is not None:
+        revisions = materialize(revisions)
+        deliver_corrections(revisions, failed, listing, out_root)
+    return revisions
+
+
+def deliver_corrections(revisions: DataFrame, failed: DataFrame, source_files: DataFrame, out_root: str) -> str:
+    """Publish the latest revisions as the next corrected dataset version and return its name; earlier versions stay as they are."""
+    stored = current_files(revisions.sparkSession, out_root)
+    number = F.regexp_extract("dataset_version", r"^corrected_v(\d+)$", 1).try_cast("long")
+    last = stored.agg(F.max(number)).first()[0] if stored is not None else None
+    name = f"corrected_v{(last or 0) + 1}"
+    version = F.lit(name).alias("dataset_version")
+    prices = latest_revisions(revisions).select("*", version, F.year("trade_date").alias("trade_year"))
+    files = listed_files(source_files, R.FEED).select(version, F.col("file_name").alias("source_file"))
+    write_delivery(files, {"prices": prices, "failed_files": failed.select("*", version)}, out_root, {"prices": ["trade_year"]})
+    return name
+
+
 # DuckDB SQL stating what the manifest job returns; used by the tests.
 
 FILE_MANIFEST_SQL = """
@@ -485,3 +526,37 @@ SELECT v.file_name, s.folder, v.trade_date, v.verdict,
             WHEN v.verdict = 'CONFLICT' THEN 'differs from the kept file of its date' END AS reason
 FROM v JOIN summary s USING (file_name)
 """
+
+PUBLISH_CORRECTIONS_SQL = _decided_sql("NOT file_ok OR date_count > 1 OR repeated > 0") + """,
+ordered AS (
+  SELECT d.file_name, modified_at,
+         row_number() OVER (PARTITION BY folder, trade_date, fingerprint ORDER BY modified_at, file_name) AS copy
+  FROM d JOIN source_files s USING (file_name) WHERE NOT failed AND row_count > 0 AND s.feed = 'daily_report'),
+records AS (
+  SELECT j.*, o.modified_at, lag((open_price, high_price, low_price, close_price, volume_qty)) OVER w AS before
+  FROM judged j JOIN ordered o USING (file_name) WHERE copy = 1
+  WINDOW w AS (PARTITION BY symbol, j.trade_date ORDER BY o.modified_at, j.file_name))
+SELECT 'NSE' AS exchange, symbol, trade_date, row_number() OVER w AS revision,
+       open_price, high_price, low_price, close_price, volume_qty, file_name AS source_file,
+       modified_at AS known_from, lead(modified_at) OVER w AS known_to
+FROM records WHERE before IS NULL OR before IS DISTINCT FROM (open_price, high_price, low_price, close_price, volume_qty)
+WINDOW w AS (PARTITION BY symbol, trade_date ORDER BY modified_at, file_name)
+"""
+
+ADJUSTED_HISTORY_SQL = "WITH staged AS (" + STAGE_SYMBOL_HISTORY_SQL + """),
+rows AS (
+  SELECT symbol, trade_date, close_price, CAST(close_price AS DOUBLE) AS c, CAST(dividends AS DOUBLE) AS d, CAST(stock_splits AS DOUBLE) AS s,
+         lag(CAST(close_price AS DOUBLE)) OVER (PARTITION BY symbol ORDER BY trade_date) AS p
+  FROM (SELECT *, row_number() OVER (PARTITION BY symbol, trade_date ORDER BY source_file, line_number) AS rn
+        FROM staged WHERE trade_date <= DATE '2023-11-01') WHERE rn = 1),
+judged_splits AS (
+  SELECT *, CASE WHEN s NOT IN (0, 1) AND p IS NOT NULL THEN
+              NOT CASE WHEN s > 1 THEN (p / c) * (p / c) > s ELSE (p / c) * (p / c) < s END END AS split_in_prices
+  FROM rows),
+factors AS (SELECT *, CASE WHEN NOT split_in_prices THEN 1 / s ELSE 1 END AS f FROM judged_splits),
+both_factors AS (SELECT *, CASE WHEN 1 - d / (p * f) > 0 THEN 1 - d / (p * f) ELSE 1 END AS g FROM factors)
+SELECT symbol, trade_date, close_price, split_in_prices, c * coalesce(product(f) OVER later, 1) AS split_adjusted_close,
+       c * coalesce(product(f) OVER later, 1) * coalesce(product(g) OVER later, 1) AS total_return_close
+FROM both_factors
+WINDOW later AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+"""

@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickline.operators import portfolio as P
+from tickline.operators.risk import account_risk
 from tickline.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.date(2025, 12, 31)
@@ -48,6 +50,13 @@ def portfolio_value_history_job(spark: SparkSession, root: str, max_price_age_da
     return P.value_history(_parsed(spark, root), read_table(spark, root, "eod_prices"), max_price_age_days)
 
 
+def account_risk_job(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, version: str = "nse_eod_v1") -> DataFrame:
+    """What each account could lose in a day, from the past year's price moves."""
+    trades = read_table(spark, root, "trades").where(F.col("trade_date") <= F.lit(str(as_of)).cast("date"))
+    held = P.positions(P.parse_transactions(trades)).where("quantity > 0 and not oversold")
+    return account_risk(held, read_table(spark, root, "eod_prices"), as_of, version)
+
+
 # DuckDB SQL stating what some of these jobs return; used by the tests.
 
 PARSE_TRANSACTIONS_SQL = """
@@ -191,3 +200,32 @@ SELECT transaction_id, account_id, symbol, trade_date, quantity,
        first_bought
 FROM o LEFT JOIN c USING (transaction_id) WHERE side = 'SELL'
 """
+
+ACCOUNT_RISK_SQL = """
+WITH known AS (SELECT * FROM trades WHERE trade_date <= DATE '2025-12-31'),
+held AS (SELECT account_id, symbol, quantity FROM (""" + PORTFOLIO_POSITIONS_SQL.replace("FROM trades", "FROM known") + """)
+         WHERE quantity > 0 AND NOT oversold),
+panel AS (
+  SELECT symbol, trade_date, close_price,
+         CAST(close_price AS DOUBLE) / CAST(lag(close_price) OVER (PARTITION BY symbol ORDER BY trade_date) AS DOUBLE) - 1 AS move,
+         row_number() OVER (PARTITION BY symbol ORDER BY trade_date DESC) AS back
+  FROM (SELECT *, row_number() OVER (PARTITION BY symbol, trade_date
+                                     ORDER BY ingested_at DESC, source_file DESC, close_price DESC) AS rn
+        FROM eod_prices WHERE close_price > 0 AND dataset_version = 'nse_eod_v1' AND trade_date <= DATE '2025-12-31')
+  WHERE rn = 1),
+days AS (SELECT DISTINCT trade_date FROM panel ORDER BY trade_date DESC LIMIT 250),
+counting AS (
+  SELECT account_id, symbol, CAST(quantity * close_price AS DECIMAL(38,16)) AS value
+  FROM held JOIN panel USING (symbol) WHERE back = 1 AND DATE '2025-12-31' - trade_date <= 7),
+losses AS (
+  SELECT account_id, d.trade_date, -sum(CAST(value AS DOUBLE) * coalesce(move, 0)) AS loss
+  FROM counting CROSS JOIN days d LEFT JOIN panel p ON p.symbol = counting.symbol AND p.trade_date = d.trade_date
+  GROUP BY account_id, d.trade_date),
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY loss DESC) AS k,
+         CAST(ceil((SELECT count(*) FROM days) * 5 / 100) AS BIGINT) AS n
+  FROM losses)
+SELECT account_id, (SELECT sum(value) FROM counting c WHERE c.account_id = ordered.account_id) AS market_value,
+       max(loss) FILTER (WHERE k = n) AS value_at_risk, avg(loss) FILTER (WHERE k <= n) AS expected_shortfall
+FROM ordered GROUP BY account_id
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickline.operators import signals as S
 from tickline.operators import asof as A
-from tickline.operators.features import feature_table
+from tickline.operators.features import compare_factors, factor_values, feature_table
 from tickline.sources.tables import read_table
 
 DEFAULT_VERSION = "nse_eod_v1"
@@ -161,6 +161,11 @@ def feature_table_job(spark: SparkSession, root: str, table_path: str | None = N
     return rows
 
 
+def compare_factors_job(spark: SparkSession, root: str) -> DataFrame:
+    """How well momentum and volatility order symbols by their later return."""
+    return compare_factors(factor_values(_eod(spark, root)))
+
+
 # DuckDB SQL stating what some of these jobs return, over the stored tables
 # registered as views under their names; used by the tests.
 
@@ -464,3 +469,35 @@ p AS (
 SELECT dataset_version, symbol, trade_date, daily_return, volatility, momentum, momentum_percentile
 FROM v LEFT JOIN p USING (dataset_version, symbol, trade_date)
 """
+
+
+def _change_sql(new: str, old: str) -> str:
+    n, o = f"CAST({new} * 100000000 AS HUGEINT)", f"CAST({old} * 100000000 AS HUGEINT)"
+    return f"CAST(sign({n} - {o}) * ((2 * abs({n} - {o}) * 100000000 + {o}) // (2 * {o})) AS DOUBLE)"
+
+
+COMPARE_FACTORS_SQL = "WITH features AS (" + FEATURE_TABLE_SQL + "), " + PANEL_SQL + """,
+obs AS (
+  SELECT *, lag(close_price, 20) OVER w AS p20, lag(close_price, 60) OVER w AS p60, lag(close_price, 240) OVER w AS p240,
+         lead(close_price, 20) OVER w AS later
+  FROM panel WINDOW w AS (PARTITION BY dataset_version, symbol ORDER BY trade_date)),
+long AS (
+  SELECT dataset_version, trade_date, factor, v, """ + _change_sql("later", "close_price") + """ AS r
+  FROM (
+    SELECT *, 'momentum_20' AS factor, """ + _change_sql("close_price", "p20") + """ AS v FROM obs UNION ALL
+    SELECT *, 'momentum_60', """ + _change_sql("close_price", "p60") + """ FROM obs UNION ALL
+    SELECT *, 'momentum_240', """ + _change_sql("close_price", "p240") + """ FROM obs UNION ALL
+    SELECT obs.*, 'volatility', volatility FROM obs JOIN features USING (dataset_version, symbol, trade_date))
+  WHERE v IS NOT NULL AND later IS NOT NULL),
+ranked AS (
+  SELECT *, 2 * rank() OVER (g ORDER BY v) + count(*) OVER (g, v) - count(*) OVER g AS x,
+         2 * rank() OVER (g ORDER BY r) + count(*) OVER (PARTITION BY dataset_version, factor, trade_date, r) - count(*) OVER g AS y
+  FROM long WINDOW g AS (PARTITION BY dataset_version, factor, trade_date)),
+days AS (
+  SELECT dataset_version, factor, sum((x - 2) * (y - 2)) AS xy, sum((x - 2) * (x - 2)) AS xx, sum((y - 2) * (y - 2)) AS yy
+  FROM ranked GROUP BY dataset_version, factor, trade_date)
+SELECT dataset_version, factor, count(*) AS date_count,
+       avg(CAST(xy AS DOUBLE) / sqrt(CAST(xx AS DOUBLE) * CAST(yy AS DOUBLE))) AS mean_score,
+       CAST(count(*) FILTER (WHERE xy > 0) AS DOUBLE) / count(*) AS positive_share
+FROM days WHERE xx > 0 AND yy > 0 GROUP BY dataset_version, factor
+""".replace("OVER (g, v)", "OVER (PARTITION BY dataset_version, factor, trade_date, v)")
