@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tickline.operators import signals as S
 from tickline.operators import asof as A
 from tickline.operators.features import compare_factors, factor_values, feature_table
+from tickline.operators.strategies import compare_strategies, strategy_values
+from tickline.session import materialize
 from tickline.sources.tables import read_table
 
 DEFAULT_VERSION = "nse_eod_v1"
@@ -166,6 +168,15 @@ def compare_factors_job(spark: SparkSession, root: str) -> DataFrame:
     return compare_factors(factor_values(_eod(spark, root)))
 
 
+def simulate_strategies_job(spark: SparkSession, root: str, version: str = DEFAULT_VERSION, table_path: str | None = None) -> DataFrame:
+    """Return and risk of momentum portfolios with trading costs; with
+    ``table_path`` the daily values of each setting are written there."""
+    values = materialize(strategy_values(_eod(spark, root), version))
+    if table_path is not None:
+        values.write.mode("overwrite").partitionBy("top_n", "step").parquet(table_path)
+    return compare_strategies(values)
+
+
 # DuckDB SQL stating what some of these jobs return, over the stored tables
 # registered as views under their names; used by the tests.
 
