@@ -74,7 +74,7 @@ def _numbers(most: Column, step: int = 1 << 16) -> tuple[Column, Column]:
 
 
 def mix_blocks(targets: DataFrame, *, block_words: int = BLOCK_WORDS, shard_blocks: int = SHARD_BLOCKS, seed: int = 0) -> DataFrame:
-    """The blocks that a mix takes: source_no, block, words (from the block's start), shard.
+    """The blocks that a mix takes: source_no, lap, slot, block, words (from the block's start), shard.
 
     Whole laps take every block of a source; the last, partial lap takes
     blocks in the permutation's order until the target is met, the final one
@@ -97,7 +97,7 @@ def mix_blocks(targets: DataFrame, *, block_words: int = BLOCK_WORDS, shard_bloc
     slots = laps.withColumn("base", F.explode(outer)).repartition("source_no", "lap", "base").withColumn("slot", F.explode(inner))
     drawn = _permuted(F.col("slot"), F.greatest("full", F.lit(1)), F.lit(seed), F.col("source_no"), F.col("lap"))
     return slots.select(
-        "source_no",
+        "source_no", "lap", "slot",
         F.when(F.col("slot") >= F.col("full"), F.col("slot")).otherwise(drawn).alias("block"),
         F.least(F.lit(block_words).cast("long"), wanted - F.col("slot") * block_words).alias("words"),
         F.pmod(F.xxhash64(F.lit(seed + 1), "source_no", "lap", "slot"), F.col("shards")).alias("shard"),
@@ -120,6 +120,50 @@ def pack(sized: DataFrame, *, seed: int = 0) -> DataFrame:
     return placed.withColumn("start", F.col("group_start") + F.coalesce(F.sum("size").over(inside), F.lit(0))).drop("pack_group", "group_start")
 
 
+def _placed(sized: DataFrame, weights: tuple[int, ...], most_passes: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Targets of the sources, and the documents (doc_id, source, size and any others) laid end to end in theirs."""
+    sized = materialize(sized)
+    targets = materialize(source_targets(sized, weights, most_passes))
+    known = targets.withColumnRenamed("source", "known_source")
+    return targets, materialize(pack(sized.join(known, F.col("source").eqNullSafe(F.col("known_source"))).drop("source", "known_source"), seed=seed))
+
+
+def _blocks_of(block_words: int) -> Column:
+    """Numbers of the blocks that a placed document reaches into."""
+    first, last = F.col("start"), F.col("start") + F.col("size") - 1
+    return F.sequence(F.floor(first / block_words).cast("long"), F.floor(last / block_words).cast("long"))
+
+
+def mixed_blocks(docs: DataFrame, *, weights: tuple[int, ...] = WEIGHTS, most_passes: int = MOST_PASSES, block_words: int = BLOCK_WORDS, shard_blocks: int = SHARD_BLOCKS, seed: int = 0) -> DataFrame:
+    """The mix itself: every block that it takes, with its words, under the shard that drew it.
+
+    ``docs`` has doc_id, text and source.  Returns shard, source_no, lap,
+    slot, n_words and text, the block's words with one space between them.
+    Each document is cut at block borders once and then joined to the drawn
+    blocks by number.  The words taken are those that :func:`words_taken`
+    counts; null and blank texts have none.  To write shards, partition by
+    ``shard``.
+    """
+    targets, placed = _placed(docs.select("doc_id", "source", "text", word_count().alias("size")), weights, most_passes, seed)
+
+    def cut(words: Column) -> Column:
+        def piece(block: Column) -> Column:
+            begin = F.greatest(F.lit(0), block * block_words - F.col("start"))
+            end = F.least(F.col("size"), (block + 1) * block_words - F.col("start"))
+            inside = F.slice(words, (begin + 1).cast("int"), (end - begin).cast("int"))
+            return F.struct(block.alias("block"), (F.col("start") + begin).alias("at"), inside.alias("words_here"))
+
+        return F.transform(_blocks_of(block_words), piece)
+
+    # an array of one array binds the words once, however many blocks a text reaches into
+    once = F.transform(F.array(F.regexp_extract_all("text", F.lit(r"([^\x20\x09-\x0D]+)"))), cut)
+    pieces = placed.where("size > 0").select("source_no", F.inline(F.flatten(once)))
+    packed = pieces.groupBy("source_no", "block").agg(F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("at", "words_here"))), lambda p: p["words_here"])).alias("packed"))
+    drawn = mix_blocks(targets, block_words=block_words, shard_blocks=shard_blocks, seed=seed).join(packed, ["source_no", "block"])
+    taken = F.slice("packed", 1, F.col("words").cast("int"))
+    return drawn.select("shard", "source_no", "lap", "slot", F.size(taken).cast("long").alias("n_words"), F.array_join(taken, " ").alias("text"))
+
+
 def words_taken(docs: DataFrame, *, weights: tuple[int, ...] = WEIGHTS, most_passes: int = MOST_PASSES, block_words: int = BLOCK_WORDS, seed: int = 0) -> DataFrame:
     """How many words a mix takes from each document, repeats counted.
 
@@ -128,13 +172,9 @@ def words_taken(docs: DataFrame, *, weights: tuple[int, ...] = WEIGHTS, most_pas
     most ``most_passes`` times the size.  A null source is a source of its
     own; documents without words are never taken.
     """
-    sized = materialize(docs.select("doc_id", "source", word_count().alias("size")))
-    targets = materialize(source_targets(sized, weights, most_passes))
-    known = targets.withColumnRenamed("source", "known_source")
-    placed = materialize(pack(sized.join(known, F.col("source").eqNullSafe(F.col("known_source"))).drop("source", "known_source"), seed=seed))
+    targets, placed = _placed(docs.select("doc_id", "source", word_count().alias("size")), weights, most_passes, seed)
     end = F.col("start") + F.col("size")
-    low = F.floor(F.col("start") / block_words).cast("long")
-    in_blocks = placed.where("size > 0").withColumn("block", F.explode(F.sequence(low, F.floor((end - 1) / block_words).cast("long"))))
+    in_blocks = placed.where("size > 0").withColumn("block", F.explode(_blocks_of(block_words)))
     border = F.col("block") * block_words
     shared = F.greatest(F.lit(0), F.least(end, border + F.col("words")) - F.greatest(F.col("start"), border))
     blocks = mix_blocks(targets, block_words=block_words, seed=seed)
