@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickline.operators import signals as S
 from tickline.operators import asof as A
 from tickline.operators.features import compare_factors, factor_values, feature_table
+from tickline.operators.regimes import market_days, market_regimes
 from tickline.operators.strategies import compare_strategies, strategy_values
 from tickline.session import materialize
 from tickline.sources.tables import read_table
@@ -177,6 +178,11 @@ def simulate_strategies_job(spark: SparkSession, root: str, version: str = DEFAU
     return compare_strategies(values)
 
 
+def market_regimes_job(spark: SparkSession, root: str, version: str = DEFAULT_VERSION) -> DataFrame:
+    """Regime of every trading day, learned from the market's returns and volatility."""
+    return market_regimes(market_days(_eod(spark, root), version))
+
+
 # DuckDB SQL stating what some of these jobs return, over the stored tables
 # registered as views under their names; used by the tests.
 
