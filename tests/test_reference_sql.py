@@ -2,7 +2,7 @@
 
 import pytest
 
-from tickline.plans import advice, files, lakehouse, monitoring, portfolio, quality, research
+from tickline.plans import advice, files, lakehouse, monitoring, portfolio, quality, research, stored
 
 from conftest import duckdb_rows, normalize_rows
 
@@ -86,6 +86,9 @@ CASES = [
     (research.feature_table_job, research.FEATURE_TABLE_SQL),
     (quality.volume_anomalies_job, quality.VOLUME_ANOMALIES_SQL),
     (portfolio.realised_profit_job, portfolio.REALISED_PROFIT_SQL),
+    (stored.price_gaps_job, stored.PRICE_GAPS_SQL),
+    (stored.compare_dataset_versions_job, stored.COMPARE_VERSIONS_SQL),
+    (stored.store_inventory_job, stored.STORE_INVENTORY_SQL),
     (research.compare_factors_job, research.COMPARE_FACTORS_SQL),
     (advice.recheck_advice_job, advice.RECHECK_ADVICE_SQL),
     (files.publish_corrections_job, files.PUBLISH_CORRECTIONS_SQL),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickline.functions.dates import local_date
 from tickline.operators import stored as S
+from tickline.plans.quality import LOAD_PRICE_FILE_SQL, VALIDATE_PRICES_SQL
 from tickline.sinks.ledger import read_ledger
 from tickline.sources.tables import read_table, table_path
 
@@ -88,3 +89,52 @@ WHERE (SELECT count(*) FROM ranking_runs x WHERE x.ranking_run_id = c.ranking_ru
   AND (SELECT count(*) FROM ranking_candidates x WHERE x.ranking_run_id = c.ranking_run_id) = r.eligible_candidate_count
 ORDER BY c.ranking_run_id, c.rank
 """
+
+PRICE_GAPS_SQL = """
+WITH days AS (
+  SELECT dataset_version, exchange, trade_date, row_number() OVER (PARTITION BY dataset_version, exchange ORDER BY trade_date) AS day
+  FROM (SELECT DISTINCT dataset_version, exchange, trade_date FROM eod_prices)),
+bars AS (
+  SELECT dataset_version, exchange, symbol, trade_date, max(len(violations)) FILTER (WHERE len(violations) = 0) IS NOT NULL AS good
+  FROM (""" + VALIDATE_PRICES_SQL + """) GROUP BY ALL),
+spans AS (SELECT dataset_version, exchange, symbol, min(trade_date) AS first, max(trade_date) AS last FROM bars GROUP BY ALL),
+followed AS (
+  SELECT s.dataset_version, s.exchange, s.symbol, d.trade_date, d.day, b.good
+  FROM spans s JOIN days d ON d.dataset_version = s.dataset_version AND d.exchange = s.exchange AND d.trade_date BETWEEN s.first AND s.last
+  LEFT JOIN bars b ON b.dataset_version = s.dataset_version AND b.exchange = s.exchange AND b.symbol = s.symbol AND b.trade_date = d.trade_date),
+runs AS (
+  SELECT *, day - row_number() OVER (PARTITION BY dataset_version, exchange, symbol ORDER BY day) AS run
+  FROM followed WHERE good IS DISTINCT FROM true)
+SELECT dataset_version, exchange, symbol, min(trade_date) AS first_day, max(trade_date) AS last_day,
+       count(*) FILTER (WHERE good IS NULL) AS missing_days, count(*) FILTER (WHERE NOT good) AS bad_days
+FROM runs GROUP BY dataset_version, exchange, symbol, run
+"""
+
+COMPARE_VERSIONS_SQL = """
+WITH kept AS (""" + LOAD_PRICE_FILE_SQL + """),
+o AS (SELECT * FROM kept WHERE dataset_version = 'nse_eod_v1'),
+n AS (SELECT * FROM kept WHERE dataset_version = 'nse_eod_v2'),
+sides AS (
+  SELECT exchange, symbol, trade_date, o.close_price AS old_close, n.close_price AS new_close,
+         CASE WHEN o.close_price IS NULL THEN 'ADDED' WHEN n.close_price IS NULL THEN 'REMOVED' ELSE 'CHANGED' END AS change,
+         list_filter([CASE WHEN o.close_price <> n.close_price THEN 'close_price' END, CASE WHEN o.high_price <> n.high_price THEN 'high_price' END,
+                      CASE WHEN o.low_price <> n.low_price THEN 'low_price' END, CASE WHEN o.open_price <> n.open_price THEN 'open_price' END,
+                      CASE WHEN o.volume_qty <> n.volume_qty THEN 'volume_qty' END], lambda c: c IS NOT NULL) AS changed_columns
+  FROM o FULL JOIN n USING (exchange, symbol, trade_date))
+SELECT exchange, symbol, trade_date, change, changed_columns, old_close, new_close
+FROM sides WHERE change <> 'CHANGED' OR len(changed_columns) > 0
+"""
+
+
+def _inventory_sql(name: str, keys: list[str], date: str) -> str:
+    return f"""
+SELECT '{name}' AS dataset, CAST(coalesce(sum(n), 0) AS BIGINT) AS row_count, count(*) AS key_count,
+       count(*) FILTER (WHERE n > 1) AS duplicated_keys, min(first) AS first_date, max(last) AS last_date
+FROM (SELECT count(*) AS n, CAST(min({date}) AS DATE) AS first, CAST(max({date}) AS DATE) AS last FROM {name} GROUP BY {", ".join(keys)})
+"""
+
+
+#: For a store in which recommendation_evaluations isn't written yet.
+STORE_INVENTORY_SQL = " UNION ALL ".join(
+    _inventory_sql(name, keys, date) for name, (keys, date) in DATASETS.items() if name != "recommendation_evaluations"
+) + " UNION ALL SELECT 'recommendation_evaluations', 0, 0, 0, NULL, NULL"
