@@ -129,6 +129,23 @@ def test_bronze_and_silver_tables_and_audit(spark, data_dir, tmp_path):
     assert audit.where(F.size("sample_rows") > 5).count() == 0
 
 
+def test_equity_table_from_stored_silver_tables(spark, data_dir, tmp_path):
+    from tickline.plans import lakehouse
+
+    root, out = os.path.join(data_dir, "sf0.01"), str(tmp_path / "lake")
+    lakehouse.silver_daily_reports_job(spark, root, out_root=out)
+    with pytest.raises(ValueError, match="silver_symbol_history"):
+        lakehouse.merge_stored_silver(spark, out, run_id="early")
+    lakehouse.silver_symbol_history_job(spark, root, out_root=out)
+    lakehouse.merge_stored_silver(spark, out)
+    want = lakehouse.silver_equity_merge_job(spark, root)
+    got = spark.read.parquet(f"{out}/silver_equity").select(*want.columns)
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).isEmpty()
+    failed = spark.read.parquet(f"{out}/job_events").where("status = 'FAILED'").collect()
+    assert [r.run_id for r in failed] == ["early"]
+
+
 @pytest.mark.parametrize("side", ["silver_daily", "silver_history"])
 def test_blocked_side_leaves_equity_table_alone(spark, tmp_path, monkeypatch, side):
     from tickline.plans import lakehouse

@@ -19,6 +19,7 @@ from tickline.operators import quality as Q
 from tickline.operators import reports as R
 from tickline.plans.files import dq_file_checks
 from tickline.session import materialize
+from tickline.sinks.ledger import read_ledger
 from tickline.sinks.state import utc_now, write_job_event
 from tickline.sinks.tables import append_quarantine_audit, overwrite_unless_empty
 from tickline.sources.tables import read_table
@@ -193,6 +194,27 @@ def silver_equity_merge_job(spark: SparkSession, root: str, out_root: str | None
     return _run_job(spark, out_root, "silver_equity", run_id, body)
 
 
+def merge_stored_silver(spark: SparkSession, out_root: str, run_id: str = "silver-equity") -> DataFrame:
+    """Replace the equity table from the silver tables stored under ``out_root``, without parsing any delivered line again.
+
+    Refuses, and audits the run as FAILED, unless both silver jobs succeeded in
+    their latest run and have written their table.
+    """
+    def body():
+        events = read_ledger(spark, f"{out_root}/job_events").where("status != 'STARTED'")
+        ended = {r.job_name: r.status for r in events.groupBy("job_name").agg(F.max_by("status", "event_at").alias("status")).collect()}
+        sides = []
+        for job in ("silver_daily_reports", "silver_symbol_history"):
+            table = read_ledger(spark, f"{out_root}/{job}") if ended.get(job) == "SUCCESS" else None
+            if table is None:
+                raise ValueError(f"{job} has no table from a successful latest run")
+            sides.append(table)
+        rows = L.equity_merge(*sides)
+        return rows, overwrite_unless_empty(rows, f"{out_root}/silver_equity", ["trade_year"])
+
+    return _run_job(spark, out_root, "silver_equity", run_id, body)
+
+
 # DuckDB statements of the bronze loads; used by the tests.
 
 _BRONZE_DAILY_NUMBERS = ["prev_close", "open_price", "high_price", "low_price", "last_price", "close_price",
