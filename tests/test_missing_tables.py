@@ -3,12 +3,17 @@
 import pytest
 from pyspark.errors import AnalysisException
 
-from tickline.plans import advice, files, lakehouse, portfolio, quality
+from tickline.plans import advice, files, lakehouse, portfolio, quality, research
 from tickline.sources.tables import SCHEMAS, read_table
 
 
 @pytest.mark.parametrize(
-    "job", [quality.price_coverage_job, files.stage_daily_reports_job, lakehouse.silver_equity_merge_job, advice.import_ledgers_job, advice.advise_holdings_job, portfolio.portfolio_value_history_job]
+    "job",
+    [
+        quality.price_coverage_job, files.stage_daily_reports_job, files.publish_corrections_job, files.adjusted_history_job, lakehouse.silver_equity_merge_job,
+        advice.import_ledgers_job, advice.advise_holdings_job, advice.recheck_advice_job, portfolio.portfolio_value_history_job, portfolio.account_risk_job,
+        research.compare_factors_job, research.simulate_strategies_job, research.market_regimes_job,
+    ],
 )
 def test_job_over_empty_store(spark, tmp_path, job):
     assert job(spark, str(tmp_path)).count() == 0
