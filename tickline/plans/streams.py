@@ -13,11 +13,17 @@ from tickline.sources.tables import read_table, table_path
 from tickline.streaming import run_states as RS
 from tickline.streaming import staging as ST
 
-def _stream_of(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
+
+def _stream_of(spark: SparkSession, root: str, name: str, batch_bytes: int = 1 << 30) -> DataFrame:
+    """Stream a stored table, at most ``batch_bytes`` of its files at a time.
+
+    Every batch goes through the state that the ones before left, so a batch
+    for each file would cost ever more as files add up.
+    """
     schema = read_table(spark, root, name).schema
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(table_path(root, name).replace(".parquet", "*.parquet"))
     )
 
