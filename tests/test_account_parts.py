@@ -36,3 +36,14 @@ def test_risk_adds_up_days_in_place(spark, prices, monkeypatch):
     compute = lambda: account_risk(held, prices, DAY + dt.timedelta(days=39), "v")
     assert not _moves_after_explode(compute())
     _in_one_part_and_many(monkeypatch, compute)
+
+
+def _trades(spark):
+    rows = [(f"t{k:02d}", f"a{k % 5}", "ABCD"[k % 4], DAY + dt.timedelta(days=k), "SELL" if k % 7 == 6 else "BUY", Decimal(k + 1), Decimal(3), Decimal(0)) for k in range(30)]
+    return spark.createDataFrame(rows + rows[:3], "transaction_id string, account_id string, symbol string, trade_date date, side string, quantity decimal(20,8), unit_price decimal(20,8), fees decimal(20,8)")
+
+
+def test_value_history_adds_up_months_in_place(spark, prices, monkeypatch):
+    compute = lambda: portfolio.value_history(portfolio.parse_transactions(_trades(spark)), prices)
+    assert not _moves_after_explode(compute())
+    _in_one_part_and_many(monkeypatch, compute)

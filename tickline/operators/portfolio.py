@@ -14,12 +14,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickline.functions.decimals import PRICE, VALUE, exact_product, from_product_units, product_units
 from tickline.functions.rules import all_hold, broken_reasons
 from tickline.functions.text import norm_code
+from tickline.llm.storage import stored
+from tickline.operators.symbol_facts import with_symbol_facts
 from tickline.session import materialize
 
 QTY = "decimal(28,8)"
@@ -215,8 +217,10 @@ def valuation(
     return rows.unionByName(total)
 
 
-def _month_grid(first_col: str, last_month: F.Column) -> F.Column:
-    return F.explode(F.sequence(F.trunc(F.col(first_col), "MM"), last_month, F.expr("INTERVAL 1 MONTH")))
+def _months(until: Column) -> Column:
+    """A row for each month from ``month`` to the one before ``next_month``, or to ``until``."""
+    last = F.least(F.coalesce(F.add_months("next_month", -1), until), until)
+    return F.explode(F.sequence(F.col("month"), last, F.expr("INTERVAL 1 MONTH")))
 
 
 def value_history(
@@ -225,17 +229,12 @@ def value_history(
     """Point-in-time value of every account at each month end.
 
     Holdings, oversold flags and prices at month end M use only trades and
-    prices dated on or before M.  Rows are (account, symbol) x months and
-    symbol x months grids, whose size is bounded by the month count, and
-    running sums over months per series.
+    prices dated on or before M.  A holding is one row for each month in
+    which it changed, a symbol's month-end closes are one short array.  They
+    are spread over all months only where an account's holdings lie together,
+    so the rows of single months never move.
     """
-    valid = parsed.where("valid")
-    b = balances(daily_flows(valid))
-    # monthly facts feed both the grid bounds and the grid itself
-    monthly = materialize(b.groupBy(*SERIES, F.trunc("trade_date", "MM").alias("month")).agg(
-        F.sum("day_net").cast(QTY).alias("m_net"), F.min("low").alias("m_low")
-    ))
-    # the last month is one scalar; fetching it keeps the grids free of joins
+    # the last month is one scalar; fetching it keeps the months free of joins
     # against a one-row frame
     last_day = eod_prices.agg(F.max("trade_date")).first()[0]
     if last_day is None:
@@ -244,33 +243,34 @@ def value_history(
             "valued_count bigint, unpriced_count bigint, oversold_count bigint"
         )
     last = F.trunc(F.lit(str(last_day)).cast("date"), "MM")
-    firsts = monthly.groupBy(*SERIES).agg(F.min("month").alias("_first"))
-    grid = firsts.where(F.col("_first") <= last).select(*SERIES, _month_grid("_first", last).alias("month"))
-    w = Window.partitionBy(*SERIES).orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    held = (
-        grid.join(monthly, [*SERIES, "month"], "left")
-        .withColumn("qty", F.sum(F.coalesce("m_net", F.lit(0))).over(w).cast(QTY))
-        .withColumn("oversold", F.coalesce(F.min("m_low").over(w) < 0, F.lit(False)))
+    series = Window.partitionBy(*SERIES).orderBy("trade_date")
+    so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = balances(daily_flows(parsed.where("valid"))).where("trade_date is not null").withColumn("month", F.trunc("trade_date", "MM"))
+    changed = days.select(
+        *SERIES, "month",
+        F.lead("month").over(series).alias("next_month"),
+        F.sum("day_net").over(so_far).cast(QTY).alias("qty"),
+        (F.min("low").over(so_far) < 0).alias("oversold"),
     )
-    rows = eod_prices.where(F.col("close_price") > 0).select(
-        "symbol", F.trunc("trade_date", "MM").alias("month"),
-        F.struct("trade_date", "ingested_at", "source_file", "close_price").alias("_p"),
-    )
-    pm = materialize(rows.groupBy("symbol", "month").agg(F.max("_p").alias("_p")))
-    pfirst = pm.groupBy("symbol").agg(F.min("month").alias("_first"))
-    pgrid = pfirst.select("symbol", _month_grid("_first", last).alias("month"))
-    pw = Window.partitionBy("symbol").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prices = pgrid.join(pm, ["symbol", "month"], "left").withColumn("_best", F.max("_p").over(pw)).select(
-        "symbol", "month", F.col("_best.trade_date").alias("price_date"), F.col("_best.close_price").alias("close")
+    held = stored(changed.where((F.col("month") <= last) & ~F.col("month").eqNullSafe(F.col("next_month"))))
+
+    best = F.max(F.struct("trade_date", "ingested_at", "source_file", "close_price")).alias("best")
+    monthly = eod_prices.where("close_price > 0").groupBy("symbol", F.trunc("trade_date", "MM").alias("month")).agg(best)
+    monthly = monthly.select(
+        "symbol", "month", F.col("best.trade_date").alias("price_date"), F.col("best.close_price").alias("close"),
+        F.lead("month").over(Window.partitionBy("symbol").orderBy("month")).alias("next_month"),
     )
-    j = held.join(prices, ["symbol", "month"], "left").withColumn("month_end", F.last_day("month"))
-    usable = F.col("price_date").isNotNull() & (F.datediff("month_end", "price_date") <= max_price_age_days)
+    closes = monthly.select("symbol", "price_date", "close", _months(last).alias("month"))
+    usable = closes.where(F.datediff(F.last_day("month"), "price_date") <= max_price_age_days)
+    closes = usable.groupBy("symbol").agg(F.map_from_entries(F.collect_list(F.struct("month", "close"))).alias("facts"))
+    rows = with_symbol_facts(held, stored(closes)).select("part", "account_id", "qty", "oversold", "facts", _months(last).alias("month"))
+    rows = rows.withColumn("close", F.try_element_at("facts", "month"))
     live = (F.col("qty") > 0) & ~F.col("oversold")
-    valued = live & usable
-    out = j.groupBy("account_id", "month_end").agg(
+    valued = live & F.col("close").isNotNull()
+    out = rows.groupBy("part", "account_id", F.last_day("month").alias("month_end")).agg(
         F.sum(F.when(valued, product_units(F.col("qty"), F.col("close")))).cast("decimal(38,0)").alias("_units"),
         F.count_if(valued).cast("long").alias("valued_count"),
-        F.count_if(live & ~usable).cast("long").alias("unpriced_count"),
+        F.count_if(live & F.col("close").isNull()).cast("long").alias("unpriced_count"),
         F.count_if(F.col("oversold")).cast("long").alias("oversold_count"),
     )
     total = F.coalesce(from_product_units(F.col("_units")), F.lit(0).cast(VALUE)).alias("total_value")
