@@ -47,3 +47,13 @@ def test_value_history_adds_up_months_in_place(spark, prices, monkeypatch):
     compute = lambda: portfolio.value_history(portfolio.parse_transactions(_trades(spark)), prices)
     assert not _moves_after_explode(compute())
     _in_one_part_and_many(monkeypatch, compute)
+
+
+def _steps(df, name):
+    return df._jdf.queryExecution().executedPlan().toString().count(name)
+
+
+def test_transactions_are_sorted_once(spark):
+    """No second copy of all trades is held in memory to find repeated ones."""
+    parsed = portfolio.parse_transactions(_trades(spark))
+    assert parsed.count() == 30 and not _steps(parsed, "HashAggregate") and _steps(parsed, "Exchange") == 1

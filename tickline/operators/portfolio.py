@@ -33,7 +33,7 @@ def parse_transactions(trades: DataFrame) -> DataFrame:
 
     Symbol and side are trimmed and upper-cased.  Exact repeated rows count
     once; a transaction id carried by differing rows invalidates all of
-    them.  Repeated rows are combined before the shuffle.
+    them.  One sort by transaction id finds both.
     """
     norm = trades.select(
         "transaction_id", "account_id",
@@ -42,8 +42,13 @@ def parse_transactions(trades: DataFrame) -> DataFrame:
         norm_code(F.col("side")).alias("side"),
         "quantity", "unit_price", "fees",
     )
-    rows = norm.distinct()
-    copies = F.count(F.lit(1)).over(Window.partitionBy("transaction_id"))
+    rest = norm.columns[1:]
+    ordered = Window.partitionBy("transaction_id").orderBy(*rest)
+    content = F.struct(*rest)
+    rows = norm.select(
+        "*", F.dense_rank().over(ordered).alias("_version"), F.lag(content).over(ordered).eqNullSafe(content).alias("_repeated")
+    )
+    copies = F.max("_version").over(Window.partitionBy("transaction_id"))
     rules = [
         (F.col("side").isin("BUY", "SELL"), "side must be BUY or SELL"),
         (F.col("quantity") > 0, "quantity must be > 0"),
@@ -52,7 +57,7 @@ def parse_transactions(trades: DataFrame) -> DataFrame:
         (F.length("symbol") > 0, "symbol is missing or blank"),
         (F.col("_copies") == 1, "transaction_id reused by differing rows"),
     ]
-    out = rows.withColumn("_copies", copies)
+    out = rows.withColumn("_copies", copies).where(~F.col("_repeated"))
     return out.select(
         "transaction_id", "account_id",
         "symbol",
