@@ -57,3 +57,8 @@ def test_transactions_are_sorted_once(spark):
     """No second copy of all trades is held in memory to find repeated ones."""
     parsed = portfolio.parse_transactions(_trades(spark))
     assert parsed.count() == 30 and not _steps(parsed, "HashAggregate") and _steps(parsed, "Exchange") == 1
+
+
+def test_daily_flows_hold_no_groups(spark):
+    flows = portfolio.daily_flows(portfolio.parse_transactions(_trades(spark)).where("valid"))
+    assert flows.count() == 30 and not _steps(flows, "HashAggregate")

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickline.functions.decimals import PRICE, VALUE, exact_product, from_product_units, product_units
@@ -75,19 +75,24 @@ def _signed(valid: DataFrame) -> DataFrame:
     )
 
 
+def _is_last(order: WindowSpec) -> Column:
+    """Whether no row follows: there running values are those of the whole group, without a second grouping."""
+    return F.lead(F.lit(True)).over(order).isNull()
+
+
 def daily_flows(valid: DataFrame) -> DataFrame:
     """Per (account, symbol, day): net quantity, trade count and the lowest
     running balance within the day (relative to its start)."""
-    s = _signed(valid)
-    w = Window.partitionBy(*SERIES, "trade_date").orderBy("transaction_id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    running = s.withColumn("_run", F.sum("_q").over(w))
-    return running.groupBy(*SERIES, "trade_date").agg(
-        F.sum("_q").cast(QTY).alias("day_net"),
-        F.min("_run").cast(QTY).alias("day_low"),
-        F.count(F.lit(1)).alias("day_trades"),
-    )
+    day = Window.partitionBy(*SERIES, "trade_date").orderBy("transaction_id")
+    so_far = day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = _signed(valid).withColumn("_run", F.sum("_q").over(so_far))
+    return running.select(
+        *SERIES, "trade_date",
+        F.col("_run").cast(QTY).alias("day_net"),
+        F.min("_run").over(so_far).cast(QTY).alias("day_low"),
+        F.row_number().over(day).cast("long").alias("day_trades"),
+        _is_last(day).alias("_last"),
+    ).where("_last").drop("_last")
 
 
 def balances(days: DataFrame) -> DataFrame:
