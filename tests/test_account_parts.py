@@ -62,3 +62,8 @@ def test_transactions_are_sorted_once(spark):
 def test_daily_flows_hold_no_groups(spark):
     flows = portfolio.daily_flows(portfolio.parse_transactions(_trades(spark)).where("valid"))
     assert flows.count() == 30 and not _steps(flows, "HashAggregate")
+
+
+def test_positions_hold_no_groups(spark):
+    held = portfolio.positions(portfolio.parse_transactions(_trades(spark)))
+    assert sum(r.trade_count for r in held.collect()) == 30 and not _steps(held, "HashAggregate")

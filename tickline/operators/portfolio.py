@@ -107,14 +107,16 @@ def balances(days: DataFrame) -> DataFrame:
 def positions(parsed: DataFrame) -> DataFrame:
     """Final holding, valid trade count and oversold flag per (account,
     symbol); flat series that were never oversold are left out."""
-    valid = parsed.where("valid")
-    b = balances(daily_flows(valid))
-    out = b.groupBy(*SERIES).agg(
-        F.sum("day_net").cast(QTY).alias("quantity"),
-        F.sum("day_trades").cast("long").alias("trade_count"),
-        (F.min("low") < 0).alias("oversold"),
+    series = Window.partitionBy(*SERIES).orderBy("trade_date")
+    so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = balances(daily_flows(parsed.where("valid"))).select(
+        *SERIES,
+        (F.col("before") + F.col("day_net")).cast(QTY).alias("quantity"),
+        F.sum("day_trades").over(so_far).alias("trade_count"),
+        (F.min("low").over(so_far) < 0).alias("oversold"),
+        _is_last(series).alias("_last"),
     )
-    return out.where((F.col("quantity") != 0) | F.col("oversold")).select(
+    return out.where(F.col("_last") & ((F.col("quantity") != 0) | F.col("oversold"))).select(
         "account_id", "symbol", F.col("quantity").cast(PRICE), "trade_count", "oversold"
     )
 
