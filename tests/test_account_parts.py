@@ -67,3 +67,7 @@ def test_daily_flows_hold_no_groups(spark):
 def test_positions_hold_no_groups(spark):
     held = portfolio.positions(portfolio.parse_transactions(_trades(spark)))
     assert sum(r.trade_count for r in held.collect()) == 30 and not _steps(held, "HashAggregate")
+
+
+def test_holdings_take_three_shuffles(spark):
+    assert _steps(portfolio.positions(portfolio.parse_transactions(_trades(spark))), "Exchange") == 3
