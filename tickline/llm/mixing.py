@@ -159,7 +159,7 @@ def mixed_blocks(docs: DataFrame, *, weights: tuple[int, ...] = WEIGHTS, most_pa
     once = F.transform(F.array(F.regexp_extract_all("text", F.lit(r"([^\x20\x09-\x0D]+)"))), cut)
     pieces = placed.where("size > 0").select("source_no", F.inline(F.flatten(once)))
     packed = pieces.groupBy("source_no", "block").agg(F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("at", "words_here"))), lambda p: p["words_here"])).alias("packed"))
-    drawn = mix_blocks(targets, block_words=block_words, shard_blocks=shard_blocks, seed=seed).join(packed, ["source_no", "block"])
+    drawn = mix_blocks(targets, block_words=block_words, shard_blocks=shard_blocks, seed=seed).hint("merge").join(packed, ["source_no", "block"])
     taken = F.slice("packed", 1, F.col("words").cast("int"))
     return drawn.select("shard", "source_no", "lap", "slot", F.size(taken).cast("long").alias("n_words"), F.array_join(taken, " ").alias("text"))
 
@@ -178,7 +178,8 @@ def words_taken(docs: DataFrame, *, weights: tuple[int, ...] = WEIGHTS, most_pas
     border = F.col("block") * block_words
     shared = F.greatest(F.lit(0), F.least(end, border + F.col("words")) - F.greatest(F.col("start"), border))
     blocks = mix_blocks(targets, block_words=block_words, seed=seed)
-    taken = in_blocks.join(blocks, ["source_no", "block"]).groupBy("source_no", "start").agg(F.sum(shared).alias("taken"))
+    # Spark takes the blocks for as few as the sources they are counted from, and would send them all through the driver
+    taken = in_blocks.join(blocks.hint("merge"), ["source_no", "block"]).groupBy("source_no", "start").agg(F.sum(shared).alias("taken"))
     sized_only = F.when(F.col("size") > 0, F.col("taken"))  # a document without words shares its start with the next
     return placed.join(taken, ["source_no", "start"], "left").select("doc_id", "size", "source_size", "target", F.coalesce(sized_only, F.lit(0)).cast("long").alias("taken"))
 
