@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from tickline.llm import text as T
 from tickline.llm.components import connected_components
+from tickline.llm.storage import stored
 from tickline.session import materialize
 
 REGION_SHINGLES = 4_000_000
@@ -411,9 +412,12 @@ def keep_representatives(docs: DataFrame, *, width: int = 5, percent: int = 80)
     groups = similar_documents(docs.select(key.alias("doc_id"), "text"), width=width, percent=percent).select(F.col("doc_id").alias("row_key"), "component_id").distinct()
     ids = docs.select(key, "doc_id").groupBy("row_key").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("rows"))
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key", "rows")
-    first = materialize(groups.join(ids, "row_key").groupBy("component_id").agg(F.min(order).alias("first")).select("first.row_key", "first.rows"))
-    kept = docs.select("*", key.alias("__row_key")).join(first, F.col("__row_key") == F.col("row_key"))
-    if not first.where("rows > 1").isEmpty():
+    named = materialize(groups.join(ids, "row_key").select("component_id", order.alias("named")))
+    first = named.groupBy("component_id").agg(F.min("named").alias("first"), F.count(F.lit(1)).alias("members"))
+    # the copies to drop are far fewer than the documents to keep; a stored table tells Spark how few, so that no text has to move
+    copies = named.join(first.where("members > 1"), "component_id").where("named.row_key != first.row_key")
+    kept = docs.select("*", key.alias("__row_key")).join(stored(copies.select(F.col("named.row_key").alias("__row_key"))), "__row_key", "left_anti")
+    if not first.where("first.rows > 1").isEmpty():
         kept = kept.dropDuplicates(["__row_key"])
     return kept.select(*docs.columns)
 
