@@ -20,12 +20,12 @@ def _tidy(edges: DataFrame) -> DataFrame:
     return edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
 
 
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label a graph that fits into one task: every node takes the lowest label among its neighbours until none changes."""
-    parts = [(np.asarray(batch.column(0)), np.asarray(batch.column(1))) for batch in batches]
-    if not sum(len(a) for a, _ in parts):
-        return
-    nodes, ends = np.unique(np.concatenate([x for pair in zip(*parts, strict=True) for x in pair]), return_inverse=True)
+def lowest_connected(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of a graph that fits into memory, and the lowest node that each is connected to.
+
+    Every node takes the lowest label among its neighbours until none changes.
+    """
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
     a, b = np.split(ends, 2)
     label = np.arange(len(nodes))
     while True:
@@ -35,9 +35,17 @@ def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.minimum.at(new, side, low)
         new = new[new]
         if (new == label).all():
-            break
+            return nodes, nodes[label]
         label = new
-    yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(nodes[label])], ["node", "component"])
+
+
+def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Label a graph that fits into one task."""
+    parts = [(np.asarray(batch.column(0)), np.asarray(batch.column(1))) for batch in batches]
+    if not sum(len(a) for a, _ in parts):
+        return
+    a, b = (np.concatenate(side) for side in zip(*parts, strict=True))
+    yield pa.RecordBatch.from_arrays([pa.array(x) for x in lowest_connected(a, b)], ["node", "component"])
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -126,16 +126,12 @@ def contaminated(share: int = 20) -> Column:
     return (F.col("n_hit") > 0) & (share * F.col("n_hit") >= F.col("n_words"))
 
 
-def _cut(piece: T.Texts) -> list:
-    spans = piece.rows.column(piece.rows.schema.get_field_index("hit_spans")).to_pylist()
-    out = []
-    for text, cuts in zip(piece.rows.column(piece.rows.schema.get_field_index("text")).to_pylist(), spans, strict=True):
-        if cuts:
-            data = text.encode()
-            edges = [0, *(x for s in cuts for x in (s["start"], s["end"])), len(data)]
-            text = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)).decode()
-        out.append(text)
-    return [out]
+def _without_hits() -> Column:
+    """The text without the byte ranges in hit_spans, which begin and end with whole characters."""
+    starts = F.concat(F.array(F.lit(0).cast("long")), F.col("hit_spans.end"))
+    ends = F.concat(F.col("hit_spans.start"), F.array(F.octet_length("text").cast("long")))
+    part = lambda start, end: F.substring(F.col("text").cast("binary"), (start + 1).cast("int"), (end - start).cast("int")).cast("string")
+    return F.when(F.size("hit_spans") > 0, F.array_join(F.zip_with(starts, ends, part), "")).otherwise(F.col("text"))
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -143,8 +139,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns the columns of ``docs``; documents without hits stay as they are.
     """
-    found = benchmark_hits(docs, benchmark).where(~contaminated())
-    return T.with_columns(found, _cut, "text string", keep=docs.columns, needs=["hit_spans"]).select(*docs.columns)
+    return benchmark_hits(docs, benchmark).where(~contaminated()).withColumn("text", _without_hits()).select(*docs.columns)
 
 
 def contamination_report(spark: SparkSession, root: str) -> DataFrame:

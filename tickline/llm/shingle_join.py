@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline.llm import text as T
-from tickline.llm.components import connected_components
+from tickline.llm.components import connected_components, lowest_connected
 from tickline.llm.storage import stored
 from tickline.session import materialize
 
@@ -312,24 +312,27 @@ def _links(percent: int):
         own, rows = _Rows(mine.combine_chunks()), _Rows(asking.combine_chunks())
         order = np.argsort(own.values, kind="stable")
         index = own.values[order], np.repeat(np.arange(len(own.ids)), own.size)[order], len(own.ids)
-        out: list[list[np.ndarray]] = [[], [], []]
+        # near copies have very many links, so only their numbers and one edge for each set are kept
+        asked, found = np.zeros(len(rows.ids), np.int64), np.zeros(len(own.ids), np.int64)
+        node = near = np.zeros(0, np.int64)
         for a, b, common in _overlaps(index, rows.values, rows.first):
             close = (100 * common >= percent * (rows.size[a] + own.size[b] - common)) & (rows.ids[a] != own.ids[b])
             a, b = a[close], b[close]
+            if not len(a):
+                continue
             once = own.ids[b] < rows.ids[a]  # a pair counts where its lower set belongs
-            firsts = np.unique(a, return_index=True)[1]
-            lowest = np.zeros(0, np.int64) if not len(a) else np.minimum.reduceat(own.ids[b], firsts)
-            out[0] += [rows.ids[a[firsts]], rows.ids[a[once]], own.ids[b[once]]]
-            out[1] += [lowest, rows.ids[a[once]], own.ids[b[once]]]
-            out[2] += [np.zeros(len(firsts), np.int64), own.copies[b[once]], rows.copies[a[once]]]
+            asked += np.bincount(a[once], own.copies[b[once]], len(asked)).astype(np.int64)
+            found += np.bincount(b[once], rows.copies[a[once]], len(found)).astype(np.int64)
             # every link must count for connection, also between sets of one asker's partners: these hang together through it
-            out[0].append(own.ids[b])
-            out[1].append(lowest[np.searchsorted(a[firsts], a)] if len(a) else lowest)
-            out[2].append(np.zeros(len(b), np.int64))
-        node, near, links = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in out)
-        edges, place = np.unique(np.stack([node, near], axis=1), axis=0, return_inverse=True)
-        total = np.bincount(place.reshape(-1), links, len(edges)).astype(np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(edges[:, 0]), pa.array(edges[:, 1]), pa.array(total)], ["a", "b", "links"])
+            starts = np.flatnonzero(np.append(True, a[1:] != a[:-1]))
+            edges = np.unique(np.repeat(b[starts], np.diff(np.append(starts, len(a)))) * len(found) + b)
+            node, near = lowest_connected(
+                np.concatenate([node, rows.ids[a[starts]], own.ids[edges % len(found)]]), np.concatenate([near, own.ids[b[starts]], own.ids[edges // len(found)]])
+            )
+        ids, links = np.concatenate([rows.ids, own.ids]), np.concatenate([asked, found])
+        linked = links > 0
+        ends = [np.concatenate([x, ids[linked]]) for x in (node, near)]
+        return pa.RecordBatch.from_arrays([*map(pa.array, ends), pa.array(np.concatenate([np.zeros(len(node), np.int64), links[linked]]))], ["a", "b", "links"])
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = asking = None  # own sets of the regions at hand; rows that still have to be compared with them
