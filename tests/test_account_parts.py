@@ -71,3 +71,10 @@ def test_positions_hold_no_groups(spark):
 
 def test_holdings_take_three_shuffles(spark):
     assert _steps(portfolio.positions(portfolio.parse_transactions(_trades(spark))), "Exchange") == 3
+
+
+def test_total_does_not_repeat_the_valuation(spark, prices):
+    valued = portfolio.valuation(portfolio.parse_transactions(_trades(spark)), prices, DAY + dt.timedelta(days=39))
+    assert not _steps(valued, "Window")
+    *_, total = rows = sorted(valued.collect(), key=lambda r: r.status == "TOTAL")
+    assert len(rows) > 1 and total.market_value == sum(r.market_value for r in rows[:-1] if r.status == "VALUED") > 0

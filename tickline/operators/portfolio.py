@@ -202,7 +202,10 @@ def latest_prices(eod_prices: DataFrame, as_of: dt.date | str) -> DataFrame:
 def valuation(
     parsed: DataFrame, eod_prices: DataFrame, as_of: dt.date | str, max_price_age_days: int = 7
 ) -> DataFrame:
-    """Holdings valued at ``as_of`` plus one TOTAL row over VALUED rows."""
+    """Holdings valued at ``as_of`` plus one TOTAL row over VALUED rows.
+
+    The valued holdings are stored, so that the total doesn't work them out again.
+    """
     held = positions(parsed).where((F.col("quantity") > 0) & ~F.col("oversold"))
     priced = held.join(latest_prices(eod_prices, as_of), "symbol", "left")
     age = F.datediff(F.lit(str(as_of)).cast("date"), F.col("price_date"))
@@ -211,12 +214,12 @@ def valuation(
         .when(age > max_price_age_days, "STALE_PRICE")
         .otherwise("VALUED")
     )
-    rows = priced.withColumn("status", status).select(
+    rows = stored(priced.withColumn("status", status).select(
         "account_id", "symbol", "quantity", "price_date", "close_price", "status",
         F.when(F.col("status") == "VALUED", exact_product(F.col("quantity"), F.col("close_price"))).alias(
             "market_value"
         ),
-    )
+    ))
     total = rows.agg(F.sum("market_value").cast(VALUE).alias("market_value")).select(
         F.lit(None).cast("string").alias("account_id"),
         F.lit(None).cast("string").alias("symbol"),
