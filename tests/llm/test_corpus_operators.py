@@ -161,6 +161,47 @@ def test_short_lines_and_lines_without_spaces_go(spark):
     assert got == {1: (rows[0][1], 0), 2: ("\n---\nnew\n", 3)}
 
 
+def test_later_copies_of_passages_go_and_common_sentences_stay(spark, tmp_path):
+    one, two, three, four = made_up(4, 120, vocabulary=4000, seed=12)
+    passage, short = " ".join(made_up(1, 51, vocabulary=4000, seed=13)), "A sentence that many texts share."
+    han = "".join(chr(0x4E00 + k * 37) for k in range(60))
+    rows = [
+        (1, f"{one} {passage}. And\n{two}"),
+        (2, f"{short}\n{three}, {passage.upper().replace(' ', '; ')}! {four}"),  # within a line, in other case and punctuation
+        (3, f"{short}\n\n{passage}.\n{short}"),
+        (4, f"Only {passage.rsplit(' ', 1)[0]} end"),  # one word short of a passage
+        (5, f"x {han}"), (6, f"y {han}。"), (7, None), (8, ""), (None, f"{four} null"),
+        (9, f"{short}\n" * 40),
+    ]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: (r.text, r.n_removed) for r in units.unit_report(spark, str(tmp_path)).collect()}
+    texts = dict(rows)
+    assert got == {
+        1: (texts[1], 0), 2: (f"{short}\n{three}, ", 171), 3: (f"{short}\n\n{short}", 51), 4: (texts[4], 0),
+        5: (texts[5], 0), 6: ("y 。", 60), 7: ("", 0), 8: ("", 0), None: (texts[None], 0), 9: (f"{short}\n", 234),
+    }
+
+
+def test_passages_equal_a_plain_search(spark, docs, texts, empty):
+    more = [(100 + k, " ".join(made_up(1, n, vocabulary=3, seed=5))) for k, n in enumerate((50, 51, 52, 300))] + [(110, "a b c " * 60)]
+    every = [(k, t) for k, t in texts + more]
+    both = docs.select("doc_id", "text").union(spark.createDataFrame(more, "doc_id long, text string"))
+    got = {r.doc_id: r for r in units.drop_repeated_passages(both).collect()}
+    seen = set()
+    for k, text in every:
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", fold(text))
+        gone = [False] * len(words)
+        for i in range(len(words) - 50):
+            window = tuple(words[i : i + 51])
+            if window in seen:
+                gone[i : i + 51] = [True] * 51
+            seen.add(window)
+        left = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", fold(got[k].text))
+        assert (left, got[k].n_removed) == ([w for w, g in zip(words, gone, strict=True) if not g], sum(gone)), k
+        assert b"".join((text or "").encode()[s.start : s.end] for s in got[k].kept_spans).decode() == got[k].text
+    assert units.drop_repeated_passages(empty).count() == 0
+
+
 @pytest.mark.parametrize("block_windows", [250_000, 20])
 def test_benchmark_windows_are_found(spark, docs, texts, block_windows):
     items = [(1, " ".join(texts[0][1].split()[5:30])), (2, "TWO words"), (3, None), (4, "!!"), (5, texts[4][1]), (6, "never seen before")]
